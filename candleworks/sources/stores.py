@@ -1,0 +1,171 @@
+"""Versioned Parquet stores that publish whole snapshots atomically.
+
+Plain Parquet has no transactions, so writers never overwrite what readers
+may be reading.  Every write goes to a folder no earlier run used; a small
+append-only manifest names what is current, and readers follow it.  A run
+that stops halfway leaves an unpublished folder that no reader sees, and a
+rerun publishes a fresh, identical one.  Nothing is ever deleted.
+
+* :class:`WarehouseStore` publishes a set of tables together (the star
+  schema): dimensions are written before facts, constraints can be checked
+  on the written data, and only then is the snapshot published.
+* :class:`CandleStore` keeps one candle dataset per (interval, symbol); a
+  write replaces only the groups it contains.
+"""
+
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _run_id() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Parquet data at ``path`` with the given schema, or None when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+class ConstraintViolation(RuntimeError):
+    """Raised when a snapshot's tables break a warehouse constraint; nothing is published."""
+
+
+class WarehouseStore:
+    """A folder of table snapshots with an append-only manifest."""
+
+    MANIFEST_SCHEMA = "snapshot string, seq long, published_at timestamp_ntz, tables map<string,string>"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/_manifest"
+
+    def _latest(self):
+        manifest = read_if_exists(self.spark, self.manifest_path, self.MANIFEST_SCHEMA)
+        if manifest is None:
+            return None
+        rows = manifest.orderBy(F.desc("seq"), F.desc("published_at"), F.desc("snapshot")).limit(1).collect()
+        return rows[0] if rows else None
+
+    def current(self) -> str | None:
+        """Id of the published snapshot readers see, or None before the first publish."""
+        latest = self._latest()
+        return latest["snapshot"] if latest else None
+
+    def table_path(self, snapshot: str, name: str) -> str:
+        return f"{self.root}/snapshots/{snapshot}/{name}"
+
+    def tables(self) -> dict[str, str]:
+        """Paths of the current snapshot's tables, by name."""
+        latest = self._latest()
+        return dict(latest["tables"]) if latest else {}
+
+    def read(self, name: str) -> DataFrame:
+        """Table ``name`` of the current snapshot."""
+        paths = self.tables()
+        if name not in paths:
+            raise FileNotFoundError(f"no published table {name!r} in {self.root}")
+        return self.spark.read.parquet(paths[name])
+
+    def begin(self) -> "Snapshot":
+        """Start a new snapshot; nothing is visible until :meth:`Snapshot.publish`."""
+        return Snapshot(self, _run_id())
+
+
+class Snapshot:
+    """Tables being written for one publish."""
+
+    def __init__(self, store: WarehouseStore, snapshot: str):
+        self.store = store
+        self.id = snapshot
+        self.paths: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write one table and return it read back, which also cuts its lineage."""
+        path = self.store.table_path(self.id, name)
+        df.write.mode("errorifexists").parquet(path)
+        self.paths[name] = path
+        return self.store.spark.read.parquet(path)
+
+    def keep(self, name: str, path: str) -> DataFrame:
+        """Carry an unchanged table into the snapshot by reference, without copying it."""
+        self.paths[name] = path
+        return self.store.spark.read.parquet(path)
+
+    def read(self, name: str) -> DataFrame:
+        return self.store.spark.read.parquet(self.paths[name])
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in self.paths}
+
+    def publish(self) -> None:
+        """Make this snapshot current with one appended manifest row."""
+        spark = self.store.spark
+        latest = self.store._latest()
+        seq = (latest["seq"] + 1) if latest else 1
+        row = spark.createDataFrame(
+            [(self.id, seq, self.paths)], "snapshot string, seq long, tables map<string,string>"
+        ).select("snapshot", "seq", F.localtimestamp().cast("timestamp_ntz").alias("published_at"), "tables")
+        row.coalesce(1).write.mode("append").parquet(self.store.manifest_path)
+
+
+class CandleStore:
+    """Candle datasets grouped by (interval, symbol), with per-group replacement.
+
+    Data lives in ``data/run=<id>/interval=<i>/symbol=<s>``; the manifest
+    records which run holds the current data of each group.  Reading joins
+    the data with the latest run per group, and Spark prunes the partitions
+    of superseded runs.
+    """
+
+    MANIFEST_SCHEMA = "interval string, symbol string, run string, seq long"
+    PARTITIONS = [("run", T.StringType()), ("interval", T.StringType()), ("symbol", T.StringType())]
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, candles: DataFrame) -> str:
+        """Write candles (with ``interval`` and ``symbol`` columns); replaces only their groups."""
+        run = _run_id()
+        path = f"{self.root}/data/run={run}"
+        (
+            candles.sortWithinPartitions("interval", "symbol", "open_time")
+            .write.mode("errorifexists")
+            .partitionBy("interval", "symbol")
+            .parquet(path)
+        )
+        written = self.spark.read.parquet(path).select("interval", "symbol").distinct()
+        manifest = read_if_exists(self.spark, f"{self.root}/_manifest", self.MANIFEST_SCHEMA)
+        prior = manifest.select(F.max("seq")).scalar() if manifest is not None else F.lit(0).cast("long")
+        (
+            written.select("interval", "symbol", F.lit(run).alias("run"), (F.coalesce(prior, F.lit(0)) + 1).cast("long").alias("seq"))
+            .coalesce(1)
+            .write.mode("append")
+            .parquet(f"{self.root}/_manifest")
+        )
+        return run
+
+    def read(self, body_schema: T.StructType) -> DataFrame:
+        """Current candles of every group, with ``interval`` and ``symbol`` columns."""
+        manifest = read_if_exists(self.spark, f"{self.root}/_manifest", self.MANIFEST_SCHEMA)
+        fields = [f for f in body_schema.fields if f.name not in ("run", "interval", "symbol")]
+        schema = T.StructType(fields + [T.StructField(n, t) for n, t in self.PARTITIONS])
+        if manifest is None:
+            return self.spark.createDataFrame([], schema).drop("run")
+        current = manifest.groupBy("interval", "symbol").agg(F.max_by("run", "seq").alias("run"))
+        data = self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
+        return data.join(current, ["run", "interval", "symbol"], "left_semi").drop("run")
