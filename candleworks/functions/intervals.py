@@ -21,7 +21,10 @@ UNIT_MICROS = {
 
 _INTERVAL = re.compile(r"^([0-9]+)([smhdw])$")
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def interval_micros(interval: str) -> int:
@@ -56,19 +59,19 @@ def file_interval(file_col="file_name") -> Column:
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", EPOCH, c)
+    return F.timestamp_diff("MICROSECOND", _epoch(), c)
 
 
 def from_epoch_micros(us) -> Column:
     """``timestamp_ntz`` for microseconds since 1970-01-01 00:00."""
     c = F.col(us) if isinstance(us, str) else us
-    return F.timestamp_add("MICROSECOND", c, EPOCH)
+    return F.timestamp_add("MICROSECOND", c, _epoch())
 
 
 def from_epoch_millis(ms) -> Column:
     """``timestamp_ntz`` for epoch milliseconds."""
     c = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_add("MILLISECOND", c, EPOCH)
+    return F.timestamp_add("MILLISECOND", c, _epoch())
 
 
 def floor_to_step(ts, step_us) -> Column:
