@@ -340,29 +340,31 @@ FOREIGN_KEYS = [
 ]
 
 
-def _extra_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    per_key = df.filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("violations"))
+def _table_checks(table: str, df: DataFrame) -> DataFrame:
+    """Primary-key, unique-key and not-null violations of one table in one aggregate.
+
+    Rows beyond the first per key equal the non-null keys minus the distinct
+    keys; ``count_distinct`` over several columns skips rows with a NULL in
+    any of them, as the unique constraint does.
+    """
+    pk = PRIMARY_KEYS[table]
+    uq = UNIQUE_KEYS[table]
+    nullable = NULLABLE.get(table, set())
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns if c not in nullable])
+    uq_present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in uq])
+    row = df.agg(
+        (F.count_if(F.col(pk).isNotNull()) - F.count_distinct(pk)).alias("pk"),
+        (F.count_if(uq_present) - F.count_distinct(*uq)).alias("uq"),
+        F.count_if(any_null).alias("nn"),
+    )
+    names = [(f"{table}.pk", "pk"), (f"{table}.unique.{','.join(uq)}", "uq"), (f"{table}.notnull", "nn")]
+    pairs = F.array(*[F.struct(F.lit(n).alias("constraint_name"), F.col(c).cast("long").alias("violations")) for n, c in names])
+    return row.select(F.inline(pairs))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Violation counts for every key, not-null and foreign-key constraint; 0 when clean."""
-    parts = []
-    for table, key in PRIMARY_KEYS.items():
-        parts.append(_extra_rows(tables[table], [key]).select(F.lit(f"{table}.pk").alias("constraint_name"), "violations"))
-    for table, keys in UNIQUE_KEYS.items():
-        name = f"{table}.unique.{','.join(keys)}"
-        parts.append(_extra_rows(tables[table], keys).select(F.lit(name).alias("constraint_name"), "violations"))
-    for table in PRIMARY_KEYS:
-        df = tables[table]
-        cols = [c for c in df.columns if c not in NULLABLE.get(table, set())]
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-        parts.append(
-            df.agg(F.count_if(any_null).cast("long").alias("violations")).select(
-                F.lit(f"{table}.notnull").alias("constraint_name"), "violations"
-            )
-        )
+    parts = [_table_checks(table, tables[table]) for table in PRIMARY_KEYS]
     for child, column, parent in FOREIGN_KEYS:
         parent_key = tables[parent].select(F.col(PRIMARY_KEYS[parent]).alias(column))
         orphans = tables[child].select(column).filter(F.col(column).isNotNull()).join(parent_key, column, "left_anti")
