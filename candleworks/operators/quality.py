@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions import epoch_micros, normalized_symbol, step_micros
 from candleworks.schemas import MARKET_COLUMNS, REQUIRED_COLUMNS
+from candleworks.sources.kline_pages import cell_number
 
 # Grid steps per gap-detection bucket: bounds the rows one window partition
 # sorts, independent of how long a series is.
@@ -127,21 +128,23 @@ def neighbour_gaps(times: DataFrame, keys: list[str], step_col: str = "step_us")
     distinct = times.filter(F.col("open_time").isNotNull() & F.col(step_col).isNotNull()).select(
         *keys, "bucket", "open_time", step_col
     ).distinct()
-    inside = distinct.select(
+    bucket = Window.partitionBy(*keys, "bucket")
+    ordered = distinct.select(
         *keys,
-        F.lag("open_time").over(Window.partitionBy(*keys, "bucket").orderBy("open_time")).alias("after"),
-        F.col("open_time").alias("before"),
+        "bucket",
+        "open_time",
         step_col,
+        F.lag("open_time").over(bucket.orderBy("open_time")).alias("prev"),
+        F.max("open_time").over(bucket).alias("bucket_last"),
     )
-    edges = distinct.groupBy(*keys, "bucket").agg(
-        F.min("open_time").alias("first_t"),
-        F.max("open_time").alias("last_t"),
-        F.max(step_col).alias(step_col),
+    inside = ordered.filter(F.col("prev").isNotNull()).select(
+        *keys, F.col("prev").alias("after"), F.col("open_time").alias("before"), step_col
     )
+    edges = ordered.filter(F.col("prev").isNull())
     across = edges.select(
         *keys,
-        F.lag("last_t").over(Window.partitionBy(*keys).orderBy("bucket")).alias("after"),
-        F.col("first_t").alias("before"),
+        F.lag("bucket_last").over(Window.partitionBy(*keys).orderBy("bucket")).alias("after"),
+        F.col("open_time").alias("before"),
         step_col,
     )
     pairs = inside.unionByName(across).filter(F.col("after").isNotNull())
@@ -302,3 +305,111 @@ def enforce_quality_gate(raw: DataFrame) -> DataFrame:
     return per_file.select(
         "file_name", (F.size(reasons) == 0).alias("passed"), reasons.alias("reasons")
     )
+
+
+class QualityError(ValueError):
+    """Raised by :func:`enforce_quality` and strict numeric coercion."""
+
+
+def coerce_numeric(df: DataFrame, columns: list[str], strict: bool = False) -> DataFrame:
+    """Convert text market fields to double (``num_trades`` to bigint).
+
+    Text that is not a finite decimal number becomes NULL and is counted in
+    ``numeric_parse_errors`` (together with cells that were NULL already).  In
+    strict mode a non-null cell that does not convert raises
+    :class:`QualityError`; the check is one aggregate over the input.
+    """
+    if strict:
+        bad = df.agg(
+            *[F.count_if(F.col(c).isNotNull() & cell_number(F.col(c).cast("string")).isNull()).alias(c) for c in columns]
+        ).first()
+        failing = [c for c in columns if bad[c]]
+        if failing:
+            raise QualityError(f"text that is not a number in {failing}")
+    out = df
+    errors = F.lit(0)
+    for c in columns:
+        value = cell_number(F.col(c).cast("string"))
+        value = value.cast("long") if c == "num_trades" else value
+        errors = errors + value.isNull().cast("int")
+        out = out.withColumn(c, value)
+    return out.withColumn("numeric_parse_errors", errors)
+
+
+# Candle fields a downloaded series must carry, in API order (close_time included).
+DOWNLOAD_FIELDS = [
+    "open_time",
+    "open",
+    "high",
+    "low",
+    "close",
+    "volume",
+    "close_time",
+    "quote_asset_volume",
+    "num_trades",
+    "taker_buy_base",
+    "taker_buy_quote",
+]
+
+# Reasons a downloaded series is rejected, in sorted order.
+FETCH_REASONS = ["duplicate_time", "invalid_ohlc", "missing_value", "negative_value", "no_rows"]
+
+
+def validate_series(candles: DataFrame, series: DataFrame) -> DataFrame:
+    """Per downloaded series (symbol, interval): passed flag and sorted reasons.
+
+    A series fails with no candle, a repeated open time, a NULL or
+    unconvertible value among the first eleven fields, an invalid high or low
+    or a negative market field.  ``series`` lists every series that was
+    requested, so one whose pages held no candle still gets a row.
+    """
+    missing = F.lit(False)
+    for c in DOWNLOAD_FIELDS:
+        missing = missing | F.col(c).isNull()
+    per_time = candles.groupBy("symbol", "interval", "open_time").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(missing).alias("missing"),
+        F.max(invalid_ohlc_flag()).alias("invalid"),
+        F.max(negative_flag()).alias("negative"),
+    )
+    per_series = per_time.groupBy("symbol", "interval").agg(
+        F.max(F.col("n") > 1).alias("duplicate_time"),
+        F.max("invalid").alias("invalid_ohlc"),
+        F.max("missing").alias("missing_value"),
+        F.max("negative").alias("negative_value"),
+        F.sum("n").alias("rows"),
+    )
+    joined = series.join(per_series, ["symbol", "interval"], "left").withColumn(
+        "no_rows", F.coalesce(F.col("rows"), F.lit(0)) == 0
+    )
+    flags = {r: F.coalesce(F.col(r), F.lit(False)) for r in FETCH_REASONS}
+    reasons = F.filter(F.array(*[F.when(flags[r], F.lit(r)) for r in FETCH_REASONS]), lambda x: x.isNotNull())
+    return joined.select("symbol", "interval", (F.size(reasons) == 0).alias("passed"), reasons.alias("reasons"))
+
+
+def enforce_quality(df: DataFrame, profile: str = "ingest", series: DataFrame | None = None) -> DataFrame:
+    """Gate candles by one of three profiles and raise when anything fails.
+
+    * ``ingest`` - raw candle files: :func:`enforce_quality_gate` per file.
+    * ``audit`` - normalized candles: :func:`quality_report` per file; a file
+      with any critical defect fails.
+    * ``fetch`` - decoded downloads with ``symbol`` and ``interval``:
+      :func:`validate_series` per series (``series`` lists the requested
+      series; by default the ones present).
+
+    Every failing unit is listed in the raised :class:`QualityError`; gaps
+    never fail.  Returns the decision table when everything passed.
+    """
+    if profile == "ingest":
+        table, key = enforce_quality_gate(df), "file_name"
+    elif profile == "audit":
+        table, key = audit_summary(quality_report(df)), "file"
+    elif profile == "fetch":
+        requested = series if series is not None else df.select("symbol", "interval").distinct()
+        table, key = validate_series(df, requested), "symbol"
+    else:
+        raise ValueError(f"unknown quality profile {profile!r}")
+    failed = [r[key] for r in table.filter(~F.col("passed")).select(key).collect()]
+    if failed:
+        raise QualityError(f"{len(failed)} failed the {profile} checks: {sorted(failed)}")
+    return table

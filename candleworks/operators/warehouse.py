@@ -20,6 +20,7 @@ from candleworks.functions import (
     to_warehouse_decimal,
 )
 from candleworks.operators.keys import next_id, number_rows
+from candleworks.session import materialize
 from candleworks.schemas import FACT_DECIMALS, MARKET_COLUMNS, PRICE_DECIMAL, VOLUME_DECIMAL
 
 DEFAULT_EXCHANGE = "Binance.US"
@@ -164,7 +165,9 @@ def upsert(
     groups of ``id_groups`` for large inputs).  Columns of the target that
     updates do not carry take ``defaults`` for new rows.  ``updates`` must
     be unique on ``keys``.  The choice is made on presence flags, never by
-    ``coalesce``, so an update can set a value to NULL.
+    ``coalesce``, so an update can set a value to NULL.  The merge is
+    checkpointed once, so the split into kept and new rows and the numbering
+    of new rows read it instead of repeating the join.
     """
     defaults = defaults or {}
     u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in update_columns]).withColumn("_in_u", F.lit(True))
@@ -183,10 +186,10 @@ def upsert(
             default = defaults.get(c)
             value = F.lit(default) if default is not None else F.lit(None)
             out.append(F.when(F.col("_in_t").isNotNull(), F.col(c)).otherwise(value.cast(field.dataType)).alias(c))
-    merged = joined.select(*out, F.col("_in_t"))
+    merged = materialize(joined.select(*out, F.col("_in_t")))
     existing = merged.filter(F.col("_in_t").isNotNull()).drop("_in_t")
     new = merged.filter(F.col("_in_t").isNull()).drop("_in_t", id_col)
-    numbered = number_rows(new, id_col, keys, next_id(target, id_col), id_groups)
+    numbered = number_rows(new, id_col, keys, next_id(existing, id_col), id_groups)
     numbered = numbered.withColumn(id_col, F.col(id_col).cast(target.schema[id_col].dataType))
     return existing.unionByName(numbered)
 

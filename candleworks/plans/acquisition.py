@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candleworks.operators.quality import find_gaps, invalid_ohlc_flag, negative_flag
+from candleworks.operators.quality import find_gaps, validate_series
 from candleworks.schemas import CANDLE_SCHEMA
 from candleworks.session import new_run_dir
 from candleworks.sources import kline_pages
@@ -16,9 +16,6 @@ from candleworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Series-level reasons a downloaded series is rejected, in sorted order.
-FETCH_REASONS = ["duplicate_time", "invalid_ohlc", "missing_value", "negative_value", "no_rows"]
-
 CANDLE_COLUMNS = [
     "open_time",
     "open",
@@ -71,38 +68,6 @@ def fetch_request_summary(spark: SparkSession, folder: str) -> DataFrame:
     return kline_pages.fetch_request_summary(_pages(spark, folder))
 
 
-def validate_series(candles: DataFrame, series: DataFrame) -> DataFrame:
-    """Per downloaded series (symbol, interval): passed flag and sorted reasons.
-
-    A series fails with no candle, a repeated open time, a NULL or
-    unconvertible value among the first eleven fields, an invalid high or low
-    or a negative market field.  ``series`` lists every series that was
-    requested, so one whose pages held no candle still gets a row.
-    """
-    missing = F.lit(False)
-    for c in CANDLE_COLUMNS:
-        missing = missing | F.col(c).isNull()
-    per_time = candles.groupBy("symbol", "interval", "open_time").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(missing).alias("missing"),
-        F.max(invalid_ohlc_flag()).alias("invalid"),
-        F.max(negative_flag()).alias("negative"),
-    )
-    per_series = per_time.groupBy("symbol", "interval").agg(
-        F.max(F.col("n") > 1).alias("duplicate_time"),
-        F.max("invalid").alias("invalid_ohlc"),
-        F.max("missing").alias("missing_value"),
-        F.max("negative").alias("negative_value"),
-        F.sum("n").alias("rows"),
-    )
-    joined = series.join(per_series, ["symbol", "interval"], "left").withColumn(
-        "no_rows", F.coalesce(F.col("rows"), F.lit(0)) == 0
-    )
-    flags = {r: F.coalesce(F.col(r), F.lit(False)) for r in FETCH_REASONS}
-    reasons = F.filter(F.array(*[F.when(flags[r], F.lit(r)) for r in FETCH_REASONS]), lambda x: x.isNotNull())
-    return joined.select("symbol", "interval", (F.size(reasons) == 0).alias("passed"), reasons.alias("reasons"))
-
-
 def fetch_candles(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Whole download job over landed pages: decode, validate each series, write candle files.
 

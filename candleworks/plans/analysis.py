@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candleworks.operators import calendar, quality, resample, risk
 from candleworks.plans.inputs import candles_of, raw_candles
-from candleworks.session import new_run_dir
+from candleworks.session import materialize, new_run_dir
 from candleworks.sources import candle_files
 from candleworks.sources.candle_files import normalize_candles, of_interval
 
@@ -20,9 +20,19 @@ def daily_close(spark: SparkSession, folder: str) -> DataFrame:
     return resample.daily_close(candles_of(spark, folder))
 
 
+def daily_closes_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily closes computed once and checkpointed, for jobs that read them several times."""
+    return materialize(resample.daily_close(candles_of(spark, folder)))
+
+
+def daily_bars_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete daily bars computed once and checkpointed, for jobs that read them several times."""
+    return materialize(resample.resample_daily_ohlc(candles_of(spark, folder)))
+
+
 def align_closes(spark: SparkSession, folder: str) -> DataFrame:
     """Daily closes on the dates where every symbol has one."""
-    return risk.align_closes(resample.daily_close(candles_of(spark, folder)))
+    return risk.align_closes(daily_closes_once(spark, folder))
 
 
 def align_closes_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +45,11 @@ def log_returns(spark: SparkSession, folder: str) -> DataFrame:
     return risk.log_returns(align_closes(spark, folder))
 
 
+def log_returns_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Aligned log returns computed once and checkpointed."""
+    return materialize(log_returns(spark, folder))
+
+
 def normalized_close(spark: SparkSession, folder: str) -> DataFrame:
     """Aligned closes divided by each symbol's first aligned close."""
     return risk.normalized_close(align_closes(spark, folder))
@@ -52,7 +67,7 @@ def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 def return_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of aligned log returns in 55 bins per symbol."""
-    return risk.return_histogram(log_returns(spark, folder))
+    return risk.return_histogram(log_returns_once(spark, folder))
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +92,11 @@ def intraday_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return risk.intraday_metrics(resample_daily_ohlc(spark, folder))
 
 
+def intraday_metrics_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Intraday metrics of checkpointed daily bars, for jobs that read them several times."""
+    return risk.intraday_metrics(daily_bars_once(spark, folder))
+
+
 def period_return(spark: SparkSession, folder: str) -> DataFrame:
     """Simple return of each daily close against the previous one (unaligned)."""
     return risk.period_return(daily_close(spark, folder))
@@ -94,12 +114,12 @@ def seasonal_risk_return(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekday_return_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Mean intraday return by weekday (rows) and symbol (columns)."""
-    return calendar.weekday_return_pivot(intraday_metrics(spark, folder))
+    return calendar.weekday_return_pivot(intraday_metrics_once(spark, folder))
 
 
 def headline_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol: growth, volatility, widest-range season, best weekday, summer return."""
-    metrics = intraday_metrics(spark, folder)
+    metrics = intraday_metrics_once(spark, folder)
     return calendar.headline_findings(
         risk_summary(spark, folder), calendar.seasonal_risk_return(metrics), metrics
     )

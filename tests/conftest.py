@@ -5,7 +5,12 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(__file__))
+HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path.insert(0, HERE)
+# Python workers start from the environment; let them import the tests' helpers.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in [HERE, os.path.dirname(HERE), os.environ.get("PYTHONPATH", "")] if p
+)
 
 
 @pytest.fixture(scope="session")
