@@ -156,6 +156,7 @@ def upsert(
     id_col: str,
     id_groups: list[str] | None = None,
     defaults: dict | None = None,
+    start_id=None,
 ) -> DataFrame:
     """Merge ``updates`` into ``target`` on ``keys`` without deleting anything.
 
@@ -165,7 +166,9 @@ def upsert(
     groups of ``id_groups`` for large inputs).  Columns of the target that
     updates do not carry take ``defaults`` for new rows.  ``updates`` must
     be unique on ``keys``.  The choice is made on presence flags, never by
-    ``coalesce``, so an update can set a value to NULL.  The merge is
+    ``coalesce``, so an update can set a value to NULL.  Pass ``start_id``
+    (a column or number) when ``target`` is only the part of a table the
+    updates can touch, so new ids still exceed every id of the table.  The merge is
     checkpointed once, so the split into kept and new rows and the numbering
     of new rows read it instead of repeating the join.
     """
@@ -189,7 +192,8 @@ def upsert(
     merged = materialize(joined.select(*out, F.col("_in_t")))
     existing = merged.filter(F.col("_in_t").isNotNull()).drop("_in_t")
     new = merged.filter(F.col("_in_t").isNull()).drop("_in_t", id_col)
-    numbered = number_rows(new, id_col, keys, next_id(existing, id_col), id_groups)
+    start = next_id(existing, id_col) if start_id is None else F.lit(start_id) if isinstance(start_id, int) else start_id
+    numbered = number_rows(new, id_col, keys, start, id_groups)
     numbered = numbered.withColumn(id_col, F.col(id_col).cast(target.schema[id_col].dataType))
     return existing.unionByName(numbered)
 
@@ -224,16 +228,24 @@ def fact_id_groups() -> list[str]:
     return ["symbol_id", "_day"]
 
 
-def upsert_fact_ohlcv(fact: DataFrame, updates: DataFrame) -> DataFrame:
+def fact_month(datetime_col: str = "datetime_id"):
+    """yyyyMM of a datetime id: the partition of the intraday fact a row belongs to."""
+    return F.floor(F.col(datetime_col) / 100_000_000_000).cast("long")
+
+
+def upsert_fact_ohlcv(fact: DataFrame, updates: DataFrame, start_id=None) -> DataFrame:
     """Merge intraday rows on (symbol_id, datetime_id, interval); matched rows keep ohlcv_id.
 
     Repeated keys among the updates collapse to one row first.  New rows are
-    numbered per symbol and day, after the largest existing id.
+    numbered per symbol and day, after the largest existing id (or from
+    ``start_id`` when ``fact`` is only the touched part of the table).
     """
     unique = unique_updates(updates, FACT_KEYS, MARKET_COLUMNS)
     target = fact.withColumn("_day", F.floor(F.col("datetime_id") / 1_000_000_000))
     unique = unique.withColumn("_day", F.floor(F.col("datetime_id") / 1_000_000_000))
-    merged = upsert(target, unique, FACT_KEYS, MARKET_COLUMNS + ["_day"], "ohlcv_id", ["symbol_id", "_day"])
+    merged = upsert(
+        target, unique, FACT_KEYS, MARKET_COLUMNS + ["_day"], "ohlcv_id", ["symbol_id", "_day"], start_id=start_id
+    )
     return merged.select(*fact.columns)
 
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from candleworks.operators import keys, resample, warehouse
 from candleworks.operators.quality import enforce_quality_gate
 from candleworks.plans.inputs import candles_of, raw_candles
-from candleworks.schemas import WAREHOUSE_TABLES
-from candleworks.session import new_run_dir
+from candleworks.schemas import MARKET_COLUMNS, WAREHOUSE_TABLES
+from candleworks.session import materialize, new_run_dir
 from candleworks.sources.candle_files import normalize_candles, of_interval
-from candleworks.sources.stores import ConstraintViolation, Snapshot, WarehouseStore
+from candleworks.sources.stores import ConstraintViolation, Snapshot, WarehouseStore, read_ref
 from candleworks.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -179,7 +179,7 @@ def publish_checked(snapshot: Snapshot) -> None:
     Raises :class:`ConstraintViolation` (and publishes nothing) when any
     constraint is broken.
     """
-    report = warehouse.check_constraints(snapshot.tables())
+    report = warehouse.check_constraints(snapshot.tables_to_check())
     broken = [(r["constraint_name"], r["violations"]) for r in report.filter(F.col("violations") > 0).collect()]
     if broken:
         raise ConstraintViolation(f"snapshot {snapshot.id} not published: {broken}")
@@ -202,18 +202,51 @@ def write_warehouse(spark: SparkSession, folder: str, target: str | None = None)
     return store.read("fact_ohlcv_daily")
 
 
+FACT_PARTITION = "part_month"
+
+
+def merge_fact(
+    snapshot: Snapshot, fact: DataFrame, updates: DataFrame, fact_parts: dict[str, str] | None
+) -> DataFrame:
+    """Upsert intraday rows into the fact, rewriting only the months they touch.
+
+    The fact is stored partitioned by month.  When the current fact is such a
+    partitioned table (``fact_parts`` maps months to folders), only the
+    months present in the updates are read, merged and written; every other
+    month is carried into the snapshot by reference.  A plain table is
+    merged whole and written partitioned.  New ids start above the largest
+    id of the whole fact.
+    """
+    updates = materialize(warehouse.unique_updates(updates, warehouse.FACT_KEYS, MARKET_COLUMNS))
+    start = keys.next_id(fact, "ohlcv_id")
+    if fact_parts is None:
+        target, carry = fact, {}
+    else:
+        touched = {str(r[0]) for r in updates.select(warehouse.fact_month()).distinct().collect()}
+        carry = {m: p for m, p in fact_parts.items() if m not in touched}
+        paths = [p for m, p in sorted(fact_parts.items()) if m in touched]
+        spark = fact.sparkSession
+        target = spark.read.schema(fact.schema).parquet(*paths) if paths else fact.limit(0)
+    merged = warehouse.upsert_fact_ohlcv(target, updates, start_id=start)
+    return snapshot.write_partitioned(
+        "fact_ohlcv", merged.withColumn(FACT_PARTITION, warehouse.fact_month()), FACT_PARTITION, carry
+    )
+
+
 def load_candle_files(
     raw: DataFrame,
     current: dict[str, DataFrame],
     snapshot: Snapshot,
     interval: str = "30m",
+    fact_parts: dict[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Gate the candle files of ``interval`` and merge the passing ones into the warehouse.
 
     Writes, in order, the gate report, the symbol, date and datetime
     dimensions and the intraday fact into ``snapshot`` (not published here)
     and returns the written tables.  Files the gate rejects are logged and
-    not loaded.
+    not loaded.  ``fact_parts`` (the month folders of a partitioned current
+    fact) limits the fact rewrite to the months the files touch.
     """
     files = of_interval(raw, interval)
     gate = snapshot.write("load_gate", enforce_quality_gate(files))
@@ -228,7 +261,7 @@ def load_candle_files(
     dim_date = snapshot.write("dim_date", dates)
     dim_datetime = snapshot.write("dim_datetime", datetimes)
     updates = warehouse.build_fact_ohlcv(candles, dim_symbol, interval)
-    fact = snapshot.write("fact_ohlcv", warehouse.upsert_fact_ohlcv(current["fact_ohlcv"], updates))
+    fact = merge_fact(snapshot, current["fact_ohlcv"], updates, fact_parts)
     return {
         "dim_symbol": dim_symbol,
         "dim_date": dim_date,
@@ -245,21 +278,36 @@ def refresh_daily_tables(tables: dict[str, DataFrame], snapshot: Snapshot) -> Da
     return snapshot.write("fact_ohlcv_daily", merged)
 
 
-def _start(spark: SparkSession, folder: str, target: str | None) -> tuple[WarehouseStore, Snapshot, dict]:
+class Current:
+    """The warehouse a job starts from: a published store snapshot, or a folder of tables."""
+
+    def __init__(self, spark: SparkSession, folder: str, store: WarehouseStore):
+        if store.current() is not None:
+            refs = store.tables()
+            self.fact_parts = store.parts("fact_ohlcv")
+        else:
+            refs = {name: table_path(folder, name) for name in WAREHOUSE_TABLES}
+            self.fact_parts = None
+        self.refs = refs
+        self.tables = {name: read_ref(spark, refs[name]) for name in WAREHOUSE_TABLES}
+
+
+def _start(spark: SparkSession, folder: str, target: str | None) -> tuple[WarehouseStore, Snapshot, Current]:
     store = WarehouseStore(spark, target or new_run_dir(spark, "warehouse"))
-    current = {name: _table(spark, folder, name) for name in WAREHOUSE_TABLES}
-    return store, store.begin(), current
+    return store, store.begin(), Current(spark, folder, store)
 
 
 def load_warehouse(spark: SparkSession, folder: str, target: str | None = None, interval: str = "30m") -> DataFrame:
     """Whole load job: gate the candle files, merge passing ones, check and publish.
 
-    Returns the published intraday fact with symbol names.
+    Starts from the warehouse published at ``target`` when there is one,
+    else from the folder's warehouse tables.  Returns the published intraday
+    fact with symbol names.
     """
     store, snapshot, current = _start(spark, folder, target)
-    load_candle_files(raw_candles(spark, folder), current, snapshot, interval)
-    snapshot.keep("dim_season", table_path(folder, "dim_season"))
-    snapshot.keep("fact_ohlcv_daily", table_path(folder, "fact_ohlcv_daily"))
+    load_candle_files(raw_candles(spark, folder), current.tables, snapshot, interval, current.fact_parts)
+    snapshot.keep("dim_season", current.refs["dim_season"])
+    snapshot.keep("fact_ohlcv_daily", current.refs["fact_ohlcv_daily"])
     publish_checked(snapshot)
     fact = store.read("fact_ohlcv")
     symbols = store.read("dim_symbol").select("symbol_id", "symbol")
@@ -293,8 +341,8 @@ def refresh_daily_fact(spark: SparkSession, folder: str, target: str | None = No
     """Whole rollup job: recompute daily bars, upsert them and publish the daily fact."""
     store, snapshot, current = _start(spark, folder, target)
     for name in ("dim_symbol", "dim_date", "dim_datetime", "dim_season", "fact_ohlcv"):
-        snapshot.keep(name, table_path(folder, name))
-    refresh_daily_tables(current, snapshot)
+        snapshot.keep(name, current.refs[name])
+    refresh_daily_tables(current.tables, snapshot)
     publish_checked(snapshot)
     return store.read("fact_ohlcv_daily")
 
@@ -307,9 +355,9 @@ def incremental_warehouse_load(
     Returns the published daily fact keyed by symbol and date.
     """
     store, snapshot, current = _start(spark, folder, target)
-    loaded = load_candle_files(raw_candles(spark, folder), current, snapshot, interval)
-    dim_season = snapshot.keep("dim_season", table_path(folder, "dim_season"))
-    tables = {**loaded, "dim_season": dim_season, "fact_ohlcv_daily": current["fact_ohlcv_daily"]}
+    loaded = load_candle_files(raw_candles(spark, folder), current.tables, snapshot, interval, current.fact_parts)
+    dim_season = snapshot.keep("dim_season", current.refs["dim_season"])
+    tables = {**loaded, "dim_season": dim_season, "fact_ohlcv_daily": current.tables["fact_ohlcv_daily"]}
     refresh_daily_tables(tables, snapshot)
     publish_checked(snapshot)
     daily = store.read("fact_ohlcv_daily")

@@ -36,6 +36,33 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | N
         raise
 
 
+# Prefix of a manifest entry that names a list of partition folders instead of one folder.
+PARTS_PREFIX = "parts:"
+
+
+def read_ref(spark: SparkSession, ref: str) -> DataFrame:
+    """Read a table reference: one folder, or a list of partition folders (``parts:<list>``)."""
+    if ref.startswith(PARTS_PREFIX):
+        paths = sorted(part_paths(spark, ref).values()) + [schema_path(ref)]
+        return spark.read.parquet(*paths)
+    return spark.read.parquet(ref)
+
+
+def schema_path(ref: str) -> str:
+    """The empty dataset that carries a partitioned table's schema."""
+    return f"{ref[len(PARTS_PREFIX):].rsplit('/', 1)[0]}/schema"
+
+
+def part_paths(spark: SparkSession, ref: str) -> dict[str, str]:
+    """Folder of each partition of a partitioned table reference.
+
+    The list has one row per partition (days or months, never rows), so it
+    is small enough to bring to the driver.
+    """
+    rows = spark.read.parquet(ref[len(PARTS_PREFIX):]).collect()
+    return {r["part"]: r["path"] for r in rows}
+
+
 class ConstraintViolation(RuntimeError):
     """Raised when a snapshot's tables break a warehouse constraint; nothing is published."""
 
@@ -78,7 +105,14 @@ class WarehouseStore:
         paths = self.tables()
         if name not in paths:
             raise FileNotFoundError(f"no published table {name!r} in {self.root}")
-        return self.spark.read.parquet(paths[name])
+        return read_ref(self.spark, paths[name])
+
+    def parts(self, name: str) -> dict[str, str] | None:
+        """Partition folders of a partitioned table of the current snapshot (None if not partitioned)."""
+        ref = self.tables().get(name)
+        if ref is None or not ref.startswith(PARTS_PREFIX):
+            return None
+        return part_paths(self.spark, ref)
 
     def begin(self) -> "Snapshot":
         """Start a new snapshot; nothing is visible until :meth:`Snapshot.publish`."""
@@ -92,6 +126,7 @@ class Snapshot:
         self.store = store
         self.id = snapshot
         self.paths: dict[str, str] = {}
+        self.changed: dict[str, DataFrame] = {}
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table and return it read back, which also cuts its lineage."""
@@ -100,17 +135,45 @@ class Snapshot:
         self.paths[name] = path
         return self.store.spark.read.parquet(path)
 
+    def write_partitioned(self, name: str, df: DataFrame, part_col: str, carry: dict[str, str]) -> DataFrame:
+        """Write the changed partitions of a table and carry the others by reference.
+
+        ``df`` holds the new contents of the partitions it touches, with the
+        partition value in ``part_col``; ``carry`` maps untouched partition
+        values to the folders of an earlier snapshot.  Returns the whole table.
+        """
+        spark = self.store.spark
+        base = self.store.table_path(self.id, name)
+        df.write.mode("errorifexists").partitionBy(part_col).parquet(f"{base}/data")
+        df.drop(part_col).limit(0).write.mode("errorifexists").parquet(f"{base}/schema")
+        written = spark.read.parquet(f"{base}/data").select(F.col(part_col).cast("string").alias("part")).distinct()
+        written = written.select("part", F.concat(F.lit(f"{base}/data/{part_col}="), "part").alias("path"))
+        carried = spark.createDataFrame(sorted(carry.items()), "part string, path string")
+        written.unionByName(carried).coalesce(1).write.mode("errorifexists").parquet(f"{base}/_parts")
+        self.paths[name] = f"{PARTS_PREFIX}{base}/_parts"
+        self.changed[name] = spark.read.schema(df.schema).parquet(f"{base}/data").drop(part_col)
+        return self.read(name)
+
     def keep(self, name: str, path: str) -> DataFrame:
         """Carry an unchanged table into the snapshot by reference, without copying it."""
         self.paths[name] = path
-        return self.store.spark.read.parquet(path)
+        return read_ref(self.store.spark, path)
 
     def read(self, name: str) -> DataFrame:
-        return self.store.spark.read.parquet(self.paths[name])
+        return read_ref(self.store.spark, self.paths[name])
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.paths}
 
+    def tables_to_check(self) -> dict[str, DataFrame]:
+        """Tables whose constraints a publish must check: only the rewritten part of a partitioned table.
+
+        Untouched partitions passed these checks when they were published; a
+        key lives in one partition, and new ids exceed every old one, so new
+        violations can only appear in rewritten partitions.
+        """
+        return {name: self.changed.get(name, df) for name, df in self.tables().items()}
+
     def publish(self) -> None:
         """Make this snapshot current with one appended manifest row."""
         spark = self.store.spark

@@ -35,8 +35,9 @@ def empty_warehouse(spark):
 
 def load_once(spark, raw, current, root):
     store = WarehouseStore(spark, root)
+    parts = store.parts("fact_ohlcv") if store.current() else None
     snapshot = store.begin()
-    loaded = jobs.load_candle_files(raw, current, snapshot)
+    loaded = jobs.load_candle_files(raw, current, snapshot, fact_parts=parts)
     season = snapshot.write("dim_season", current["dim_season"])
     tables = {**loaded, "dim_season": season, "fact_ohlcv_daily": current["fact_ohlcv_daily"]}
     jobs.refresh_daily_tables(tables, snapshot)
@@ -76,6 +77,21 @@ def test_a_correction_changes_one_daily_row(spark, scratch):
     assert len(changed) == 1 and after[changed[0]].close == Decimal("120.000000")
     assert before[changed[0]].daily_id == after[changed[0]].daily_id
     assert second["fact_ohlcv"].count() == 9
+    # Only the touched month was rewritten; February is carried from the first snapshot.
+    store = WarehouseStore(spark, f"{scratch}/w")
+    parts = store.parts("fact_ohlcv")
+    assert sorted(parts) == ["202302", "202303"]
+    assert store.current() not in parts["202302"] and store.current() in parts["202303"]
+
+
+def test_loading_into_an_existing_warehouse_rewrites_only_touched_months(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.01")
+    target = f"{scratch}/wh"
+    first = jobs.load_warehouse(spark, folder, target).orderBy("ohlcv_id").collect()
+    months_before = WarehouseStore(spark, target).parts("fact_ohlcv")
+    second = jobs.load_warehouse(spark, folder, target).orderBy("ohlcv_id").collect()
+    assert first == second
+    assert sorted(WarehouseStore(spark, target).parts("fact_ohlcv")) == sorted(months_before)
 
 
 def test_rejected_files_are_not_loaded(spark, scratch):
