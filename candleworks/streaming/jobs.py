@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candleworks.operators import keys as keys_module
 from candleworks.operators import warehouse
 from candleworks.operators.quality import invalid_ohlc_flag, negative_flag, with_defects
 from candleworks.operators.resample import first_value, last_value
 from candleworks.schemas import CANDLE_SCHEMA, MARKET_COLUMNS
-from candleworks.session import new_run_dir
+from candleworks.session import materialize, new_run_dir
 from candleworks.sources.candle_files import normalize_candles
+from candleworks.sources.stores import read_if_exists
 from candleworks.sources.tables import read_table
 from candleworks.streaming.changelog import EPOCH, ChangeLog
 
@@ -132,9 +134,12 @@ def stream_quality_counters(spark: SparkSession, folder: str, target: str | None
 class FactUpserter:
     """foreachBatch sink that upserts valid candles of known symbols into the intraday fact.
 
-    The fact is the base table plus a change log of upserted rows; every
-    batch merges into the current state and appends the rows it changed.
-    Reapplying a batch gives the same rows and ids.
+    The fact is the base table plus a change log of upserted rows.  Each
+    batch reads only the current rows of the keys it carries (a semi join
+    with the batch's keys, which Spark broadcasts when the batch is small),
+    merges into them, and appends the merged rows.  New ids start above the
+    largest id of base and log together.  Reapplying a batch gives the same
+    rows and ids.
     """
 
     def __init__(self, spark: SparkSession, base: DataFrame, dim_symbol: DataFrame, root: str, interval: str = "30m"):
@@ -144,22 +149,42 @@ class FactUpserter:
         self.interval = interval
         self.log = ChangeLog(spark, root, warehouse.FACT_KEYS)
 
-    def current(self) -> DataFrame:
-        changed = self.log.current(FACT_LOG)
+    def _latest(self, keys: DataFrame | None = None) -> DataFrame | None:
+        raw = read_if_exists(self.spark, self.log.root, FACT_LOG)
+        if raw is None:
+            return None
+        if keys is not None:
+            raw = raw.join(keys, warehouse.FACT_KEYS, "left_semi")
+        values = [c for c in raw.columns if c not in warehouse.FACT_KEYS and c != EPOCH]
+        latest = F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v")
+        return raw.groupBy(*warehouse.FACT_KEYS).agg(latest).select(
+            *warehouse.FACT_KEYS, *[F.col(f"_v.{c}").alias(c) for c in values]
+        )
+
+    def current(self, keys: DataFrame | None = None) -> DataFrame:
+        """The fact as it stands, or only the rows of ``keys``."""
+        base = self.base if keys is None else self.base.join(keys, warehouse.FACT_KEYS, "left_semi")
+        changed = self._latest(keys)
         if changed is None:
-            return self.base
-        kept = self.base.join(changed.select(*warehouse.FACT_KEYS), warehouse.FACT_KEYS, "left_anti")
+            return base
+        kept = base.join(changed.select(*warehouse.FACT_KEYS), warehouse.FACT_KEYS, "left_anti")
         return kept.unionByName(changed.select(*self.base.columns))
 
+    def _next_id(self):
+        ids = self.base.select("ohlcv_id")
+        logged = read_if_exists(self.spark, self.log.root, FACT_LOG)
+        if logged is not None:
+            ids = ids.unionByName(logged.select("ohlcv_id"))
+        return keys_module.next_id(ids, "ohlcv_id")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = normalize_candles(batch.filter(F.col("file_name").endswith(f"_{self.interval}.parquet")))
         rows = rows.filter(~negative_flag() & ~invalid_ohlc_flag())
         updates = warehouse.build_fact_ohlcv(rows, self.dim_symbol, self.interval)
-        unique = warehouse.unique_updates(updates, warehouse.FACT_KEYS, MARKET_COLUMNS)
-        state = self.current()
-        merged = warehouse.upsert_fact_ohlcv(state, unique)
-        touched = merged.join(unique.select(*warehouse.FACT_KEYS), warehouse.FACT_KEYS, "left_semi")
-        self.log.append(touched.select(*self.base.columns), batch_id)
+        unique = materialize(warehouse.unique_updates(updates, warehouse.FACT_KEYS, MARKET_COLUMNS))
+        state = self.current(unique.select(*warehouse.FACT_KEYS))
+        merged = warehouse.upsert_fact_ohlcv(state, unique, start_id=self._next_id())
+        self.log.append(merged.select(*self.base.columns), batch_id)
 
 
 def stream_fact_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
