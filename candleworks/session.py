@@ -46,3 +46,30 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cluster_settings(executors: int, cores_per_executor: int, input_bytes: int) -> dict[str, str]:
+    """Spark settings for running the jobs over ``input_bytes`` of candles on a cluster.
+
+    Shuffle partitions are sized for about 256 MB each, with adaptive
+    execution coalescing small ones and splitting skewed ones (a symbol or a
+    file may hold a third of all rows); scans read 256 MB splits; broadcast
+    joins stay at Spark's checked size threshold, so a dimension is only
+    broadcast when its measured size allows it.
+    """
+    target = 256 * 1024 * 1024
+    partitions = max(executors * cores_per_executor * 2, input_bytes // target)
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
