@@ -125,12 +125,6 @@ def headline_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_symbol_filter(df: DataFrame, symbols: list[str] | None) -> DataFrame:
-    if not symbols:
-        return df
-    return df.filter(F.col("symbol").isin([s.strip().upper() for s in symbols]))
-
-
 def notebook_market_analysis(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Whole analysis job over the 30-minute candle files.
 

@@ -22,14 +22,17 @@ def scan_candle_directory(spark: SparkSession, directory: str, interval: str = "
     """Read ``<symbol>_<interval>.parquet`` files of a directory with their file names.
 
     The glob narrows the listing to one interval, so other files are never
-    opened.  ``file_name`` comes from the Parquet reader's file metadata.
+    opened.  ``file_name`` comes from the Parquet reader's file metadata: the
+    file's own name, or the folder's name when the dataset is a folder of
+    part files.
     """
     pattern = f"{directory.rstrip('/')}/*_{interval}.parquet"
     file_schema = T.StructType([f for f in CANDLE_SCHEMA.fields if f.name != "file_name"])
     df = spark.read.schema(file_schema).parquet(pattern)
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"), *[f.name for f in file_schema.fields]
-    )
+    parts = F.split(F.col("_metadata.file_path"), "/")
+    parent = F.element_at(parts, -2)
+    name = F.when(parent.endswith(".parquet"), parent).otherwise(F.element_at(parts, -1))
+    return df.select(name.alias("file_name"), *[f.name for f in file_schema.fields])
 
 
 def of_interval(raw: DataFrame, interval: str) -> DataFrame:

@@ -70,3 +70,40 @@ def test_quality_profiles(spark):
         quality.enforce_quality(normalize_candles(dirty_candles(spark)), "audit")
     fetched = normalize_candles(clean_candles(spark))
     assert quality.enforce_quality(fetched, "fetch").count() == 2
+
+
+def test_request_summary_and_cursor_with_retries_and_errors(spark):
+    # Made-up pages: a retried page, a rate-limited request, and a final empty page.
+    body = json.dumps([[1000, "1", "2", "0.5", "1.5", "3", 1999, "4", 5, "1", "2", "0"]])
+    later = json.dumps([[1000, "1", "2", "0.5", "1.5", "3", 1999, "4", 5, "1", "2", "0"], [2000, "1", "2", "0.5", "1.5", "3", 2999, "4", 5, "1", "2", "0"]])
+    rows = [
+        (1, "AAAUSDT", "30m", 0, 5000, 1000, 200, "2025-01-01 00:00:00", body),
+        (2, "AAAUSDT", "30m", 0, 5000, 1000, 200, "2025-01-01 00:00:05", later),
+        (3, "aaausdt", "30m", 2001, 5000, 1000, 429, "2025-01-01 00:00:06", '{"code": -1003}'),
+        (4, "AAAUSDT", "30m", 2001, 5000, 1000, 200, "2025-01-01 00:00:07", "[]"),
+        (5, "BBBUSDT", "30m", 0, 5000, 1000, 200, "2025-01-01 00:00:08", "[]"),
+    ]
+    pages = spark.createDataFrame(
+        rows, "page_id long, symbol string, interval string, start_ms long, end_ms long, row_limit int, status int, fetched_at string, body string"
+    ).withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+    summary = {r.symbol: r for r in kline_pages.fetch_request_summary(pages).collect()}
+    a = summary["AAAUSDT"]
+    assert (a.requests, a.errors, a.retries, a.empty_pages, a.candles) == (4, 1, 1, 1, 2)
+    cursor = {r.symbol: r for r in kline_pages.resume_backfill_cursor(pages).collect()}
+    assert (cursor["AAAUSDT"].last_open_ms, cursor["AAAUSDT"].next_start_ms, cursor["AAAUSDT"].finished) == (2000, 2001, True)
+    assert (cursor["BBBUSDT"].last_open_ms, cursor["BBBUSDT"].next_start_ms, cursor["BBBUSDT"].finished) == (None, 0, True)
+    decoded = kline_pages.decode_kline_pages(pages)
+    assert decoded.count() == 3
+    latest = kline_pages.latest_pages(pages).select("page_id").collect()
+    assert sorted(r.page_id for r in latest) == [2, 4, 5]
+
+
+def test_scan_candle_directory_reads_one_interval(spark, scratch):
+    from candleworks.sources.candle_files import scan_candle_directory
+
+    for name in ["aaausdt_30m", "bbbusdt_30m", "zzzusdt_1s"]:
+        clean_candles(spark).drop("file_name").limit(2).coalesce(1).write.parquet(f"{scratch}/files/{name}.parquet")
+    got = scan_candle_directory(spark, f"{scratch}/files", "30m")
+    names = {r.file_name for r in got.select("file_name").distinct().collect()}
+    assert names == {"aaausdt_30m.parquet", "bbbusdt_30m.parquet"}
+    assert got.count() == 4
