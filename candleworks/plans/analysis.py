@@ -118,10 +118,17 @@ def weekday_return_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headline_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per symbol: growth, volatility, widest-range season, best weekday, summer return."""
-    metrics = intraday_metrics_once(spark, folder)
+    """Per symbol: growth, volatility, widest-range season, best weekday, summer return.
+
+    One scan of the candles gives daily bars (checkpointed); the daily closes
+    for the aligned risk and the complete bars for the calendar statistics
+    both come from them.
+    """
+    bars = materialize(resample.daily_bars(candles_of(spark, folder)))
+    closes = bars.filter(F.col("close").isNotNull()).select("symbol", "d", "close")
+    metrics = risk.intraday_metrics(bars.dropna(subset=["open", "high", "low", "close"]))
     return calendar.headline_findings(
-        risk_summary(spark, folder), calendar.seasonal_risk_return(metrics), metrics
+        risk.risk_summary(risk.align_closes(closes)), calendar.seasonal_risk_return(metrics), metrics
     )
 
 
