@@ -26,8 +26,8 @@ def number_rows(
 
     ``order_cols`` must be unique.  With ``group_cols`` (a coarse prefix of
     the order, such as symbol and day) rows are numbered inside each group
-    and shifted by the number of rows in all earlier groups; only the small
-    table of group counts is ordered globally.  Without it the rows are
+    and shifted by the number of rows in all earlier groups, computed from
+    the small table of group counts.  Without it the rows are
     numbered by one global window, which suits small inputs such as new
     dimension members.
     """
@@ -35,13 +35,34 @@ def number_rows(
         w = Window.orderBy(*order_cols)
         return df.withColumn(id_col, start + F.row_number().over(w) - 1)
     counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*group_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*group_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = _group_offsets(counts, group_cols)
     inside = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols))
     numbered = df.withColumn("_rn", inside).join(offsets, group_cols)
     return numbered.withColumn(id_col, start + F.col("_offset") + F.col("_rn") - 1).drop("_rn", "_offset")
 
 
+def _group_offsets(counts: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Rows in all earlier groups, for each group of ``counts`` (columns group_cols, _n).
+
+    With two or more grouping columns the offsets are built in two levels:
+    a running sum inside each value of the first column (a window partitioned
+    by it) plus the running sum of the first column's totals, so the only
+    unpartitioned window spans one row per first-column value (a symbol),
+    not one per group.
+    """
+    upto = Window.unboundedPreceding
+    if len(group_cols) == 1:
+        before = Window.orderBy(*group_cols).rowsBetween(upto, -1)
+        return counts.select(*group_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    outer, inner = group_cols[0], group_cols[1:]
+    within = Window.partitionBy(outer).orderBy(*inner).rowsBetween(upto, -1)
+    local = counts.select(*group_cols, "_n", F.coalesce(F.sum("_n").over(within), F.lit(0)).alias("_local"))
+    totals = counts.groupBy(outer).agg(F.sum("_n").alias("_total"))
+    earlier = Window.orderBy(outer).rowsBetween(upto, -1)
+    starts = totals.select(outer, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    return local.join(starts, outer).select(*group_cols, (F.col("_start") + F.col("_local")).alias("_offset"))
+
+
 def assign_surrogate_keys(existing: DataFrame, natural: DataFrame, key: str, id_col: str) -> DataFrame:
     """One row per key in ``existing`` or ``natural``: ``key``, ``id_col``, ``is_new``.
 
