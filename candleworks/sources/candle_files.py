@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candleworks.functions import clean_double, file_interval, normalized_symbol
+from candleworks.functions import clean_double, file_interval, from_epoch_micros, normalized_symbol
 from candleworks.schemas import CANDLE_SCHEMA, DOUBLE_MARKET_COLUMNS
 
 
@@ -18,17 +18,32 @@ class NoCandleFiles(ValueError):
     """Raised when no candle file of the requested interval exists."""
 
 
-def scan_candle_directory(spark: SparkSession, directory: str, interval: str = "*") -> DataFrame:
+def scan_candle_directory(
+    spark: SparkSession, directory: str, interval: str = "*", nanosecond_times: bool = False
+) -> DataFrame:
     """Read ``<symbol>_<interval>.parquet`` files of a directory with their file names.
 
     The glob narrows the listing to one interval, so other files are never
     opened.  ``file_name`` comes from the Parquet reader's file metadata: the
     file's own name, or the folder's name when the dataset is a folder of
     part files.
+
+    Files written by pandas store times as nanoseconds, which Spark's
+    timestamp types reject; with ``nanosecond_times`` the two time columns
+    are read as integers and converted to microsecond ``timestamp_ntz``.
     """
     pattern = f"{directory.rstrip('/')}/*_{interval}.parquet"
     file_schema = T.StructType([f for f in CANDLE_SCHEMA.fields if f.name != "file_name"])
-    df = spark.read.schema(file_schema).parquet(pattern)
+    times = ("open_time", "close_time")
+    if nanosecond_times:
+        read_schema = T.StructType(
+            [T.StructField(f.name, T.LongType()) if f.name in times else f for f in file_schema.fields]
+        )
+        df = spark.read.schema(read_schema).parquet(pattern)
+        for c in times:
+            df = df.withColumn(c, from_epoch_micros(F.floor(F.col(c) / 1000)))
+    else:
+        df = spark.read.schema(file_schema).parquet(pattern)
     parts = F.split(F.col("_metadata.file_path"), "/")
     parent = F.element_at(parts, -2)
     name = F.when(parent.endswith(".parquet"), parent).otherwise(F.element_at(parts, -1))

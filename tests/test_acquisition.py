@@ -1,13 +1,18 @@
 """Request planning, page fetching through an injected transport, and quality profiles."""
 
+import datetime as dt
 import json
+import os
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from candleworks.operators import quality
 from candleworks.sources import kline_pages
-from candleworks.sources.candle_files import normalize_candles
+from candleworks.sources.candle_files import normalize_candles, scan_candle_directory
 from fixtures import clean_candles, dirty_candles
 
 STEP_MS = 30 * 60 * 1000
@@ -99,11 +104,23 @@ def test_request_summary_and_cursor_with_retries_and_errors(spark):
 
 
 def test_scan_candle_directory_reads_one_interval(spark, scratch):
-    from candleworks.sources.candle_files import scan_candle_directory
-
     for name in ["aaausdt_30m", "bbbusdt_30m", "zzzusdt_1s"]:
         clean_candles(spark).drop("file_name").limit(2).coalesce(1).write.parquet(f"{scratch}/files/{name}.parquet")
     got = scan_candle_directory(spark, f"{scratch}/files", "30m")
     names = {r.file_name for r in got.select("file_name").distinct().collect()}
     assert names == {"aaausdt_30m.parquet", "bbbusdt_30m.parquet"}
     assert got.count() == 4
+
+
+def test_scan_reads_nanosecond_timestamps(spark, scratch):
+    # A made-up candle file as pandas writes it, with nanosecond times.
+    times = pd.to_datetime(["2023-02-06 04:30:00.123999", "2023-02-06 05:00:00.000000"])
+    frame = pd.DataFrame(
+        {"open_time": times, "open": [1.0, 2.0], "close_time": times + pd.Timedelta(minutes=30), "symbol": ["aaausdt"] * 2}
+    )
+    folder = f"{scratch}/ns"
+    os.makedirs(folder)
+    pq.write_table(pa.Table.from_pandas(frame), f"{folder}/aaausdt_30m.parquet")
+    got = scan_candle_directory(spark, folder, "30m", nanosecond_times=True).orderBy("open_time").collect()
+    assert got[0].open_time == dt.datetime(2023, 2, 6, 4, 30, 0, 123999)
+    assert got[0].file_name == "aaausdt_30m.parquet" and got[1].open == 2.0
