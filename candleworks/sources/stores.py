@@ -232,3 +232,30 @@ class CandleStore:
         current = manifest.groupBy("interval", "symbol").agg(F.max_by("run", "seq").alias("run"))
         data = self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
         return data.join(current, ["run", "interval", "symbol"], "left_semi").drop("run")
+
+
+def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str], batchsize: int = 2000) -> None:
+    """Copy already merged warehouse tables into a relational database, dimensions first.
+
+    Spark's JDBC writer has no upsert, so merging happens in Spark and each
+    table is replaced whole, in batches of ``batchsize`` rows per insert.
+    """
+    order = ["dim_symbol", "dim_date", "dim_datetime", "dim_season", "fact_ohlcv", "fact_ohlcv_daily"]
+    for name in [n for n in order if n in tables]:
+        (
+            tables[name]
+            .write.mode("overwrite")
+            .option("batchsize", batchsize)
+            .option("truncate", "true")
+            .jdbc(url, name, properties=properties)
+        )
+
+
+def read_jdbc_table(
+    spark: SparkSession, url: str, name: str, properties: dict[str, str], partition_column: str | None = None,
+    lower: int = 0, upper: int = 0, partitions: int = 1,
+) -> DataFrame:
+    """Read one warehouse table over JDBC, split on a numeric column (e.g. ``date_id``) when given."""
+    if partition_column:
+        return spark.read.jdbc(url, name, partition_column, lower, upper, partitions, properties=properties)
+    return spark.read.jdbc(url, name, properties=properties)

@@ -65,6 +65,18 @@ def test_loading_twice_changes_nothing(spark, scratch):
         assert sorted(first[name].collect()) == sorted(second[name].collect()), name
 
 
+def test_rollup_of_the_warehouse_equals_bars_from_files(spark, scratch):
+    from candleworks.operators import resample
+    from candleworks.sources.candle_files import read_candle_files
+
+    tables = load_once(spark, clean_candles(spark), empty_warehouse(spark), f"{scratch}/w")
+    rolled = resample.rollup_daily(tables["fact_ohlcv"], tables["dim_datetime"], tables["dim_date"])
+    named = jobs.named_daily_bars(rolled, tables["dim_symbol"], tables["dim_date"])
+    files = resample.resample_daily_ohlc(read_candle_files(clean_candles(spark)))
+    assert warehouse.compare_daily_bars(named, files).filter(~F.col("matches")).count() == 0
+    assert named.count() == files.count() == 7
+
+
 def test_a_correction_changes_one_daily_row(spark, scratch):
     first = load_once(spark, clean_candles(spark), empty_warehouse(spark), f"{scratch}/w")
     fixed = spark.createDataFrame(
