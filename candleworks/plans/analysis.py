@@ -150,7 +150,7 @@ def notebook_market_analysis(spark: SparkSession, folder: str, target: str | Non
     def save(name: str, df: DataFrame) -> DataFrame:
         path = f"{out}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path)
+        written[name] = spark.read.schema(df.schema).parquet(path)
         return written[name]
 
     save("overview", quality.series_overview(candles))

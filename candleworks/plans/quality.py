@@ -89,7 +89,7 @@ def audit_candle_files(
     summary = quality.audit_summary(report)
     path = target or f"{new_run_dir(spark, 'audit')}/audit"
     summary.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(summary.schema).parquet(path)
     stats = written.agg(F.count(F.lit(1)).alias("files"), F.count_if(~F.col("passed")).alias("failed")).first()
     if stats["files"] == 0:
         raise NoCandleFiles(f"no candle file of interval {interval!r}")

@@ -8,6 +8,7 @@ the current warehouse untouched, so rerunning it is always safe.
 """
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -254,12 +255,17 @@ def load_candle_files(
         log.warning("not loaded: %s (%s)", row["file_name"], ", ".join(row["reasons"]))
     passing = files.join(gate.filter(F.col("passed")).select("file_name"), "file_name", "left_semi")
     candles = normalize_candles(passing)
-    dim_symbol = snapshot.write(
-        "dim_symbol", warehouse.upsert_dim_symbol(current["dim_symbol"], warehouse.build_dim_symbol(candles))
-    )
     dates, datetimes = insert_missing_dimensions(current["dim_date"], current["dim_datetime"], candles)
-    dim_date = snapshot.write("dim_date", dates)
-    dim_datetime = snapshot.write("dim_datetime", datetimes)
+    dims = {
+        "dim_symbol": warehouse.upsert_dim_symbol(current["dim_symbol"], warehouse.build_dim_symbol(candles)),
+        "dim_date": dates,
+        "dim_datetime": datetimes,
+    }
+    # The three dimensions are independent: write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        futures = {name: pool.submit(snapshot.write, name, df) for name, df in dims.items()}
+        written = {name: f.result() for name, f in futures.items()}
+    dim_symbol, dim_date, dim_datetime = written["dim_symbol"], written["dim_date"], written["dim_datetime"]
     updates = warehouse.build_fact_ohlcv(candles, dim_symbol, interval)
     fact = merge_fact(snapshot, current["fact_ohlcv"], updates, fact_parts)
     return {

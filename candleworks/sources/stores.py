@@ -13,6 +13,7 @@ rerun publishes a fresh, identical one.  Nothing is ever deleted.
   write replaces only the groups it contains.
 """
 
+import threading
 import time
 import uuid
 
@@ -75,17 +76,25 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached = None
 
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
     def _latest(self):
+        if self._cached is not None:
+            return self._cached
         manifest = read_if_exists(self.spark, self.manifest_path, self.MANIFEST_SCHEMA)
         if manifest is None:
             return None
         rows = manifest.orderBy(F.desc("seq"), F.desc("published_at"), F.desc("snapshot")).limit(1).collect()
-        return rows[0] if rows else None
+        self._cached = rows[0] if rows else None
+        return self._cached
+
+    def refresh(self) -> None:
+        """Forget the manifest row read earlier, to see publishes made by other writers."""
+        self._cached = None
 
     def current(self) -> str | None:
         """Id of the published snapshot readers see, or None before the first publish."""
@@ -127,13 +136,15 @@ class Snapshot:
         self.id = snapshot
         self.paths: dict[str, str] = {}
         self.changed: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table and return it read back, which also cuts its lineage."""
         path = self.store.table_path(self.id, name)
         df.write.mode("errorifexists").parquet(path)
-        self.paths[name] = path
-        return self.store.spark.read.parquet(path)
+        with self._lock:
+            self.paths[name] = path
+        return self.store.spark.read.schema(df.schema).parquet(path)
 
     def write_partitioned(self, name: str, df: DataFrame, part_col: str, carry: dict[str, str]) -> DataFrame:
         """Write the changed partitions of a table and carry the others by reference.
@@ -183,6 +194,7 @@ class Snapshot:
             [(self.id, seq, self.paths)], "snapshot string, seq long, tables map<string,string>"
         ).select("snapshot", "seq", F.localtimestamp().cast("timestamp_ntz").alias("published_at"), "tables")
         row.coalesce(1).write.mode("append").parquet(self.store.manifest_path)
+        self.store.refresh()
 
 
 class CandleStore:
