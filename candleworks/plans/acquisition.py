@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candleworks.operators.quality import find_gaps, validate_series
+from candleworks.operators.quality import DOWNLOAD_FIELDS, find_gaps, validate_series
 from candleworks.schemas import CANDLE_SCHEMA
 from candleworks.session import new_run_dir
 from candleworks.sources import kline_pages
@@ -16,19 +16,8 @@ from candleworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-CANDLE_COLUMNS = [
-    "open_time",
-    "open",
-    "high",
-    "low",
-    "close",
-    "volume",
-    "close_time",
-    "quote_asset_volume",
-    "num_trades",
-    "taker_buy_base",
-    "taker_buy_quote",
-]
+# Candle fields of a downloaded series, in API order.
+CANDLE_COLUMNS = DOWNLOAD_FIELDS
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,10 +122,10 @@ def plan_kline_requests(
     step_ms = interval_micros(interval) // 1000
     start_ms = pd.Timestamp(start, tz="UTC").value // 1_000_000
     end_ms = pd.Timestamp(end, tz="UTC").value // 1_000_000
+    if end_ms <= start_ms:
+        raise ValueError(f"empty backfill range: {start} to {end}")
     span = page_size * step_ms
     names = symbols.select(F.upper(F.trim("symbol")).alias("symbol")).filter(F.col("symbol").isNotNull()).distinct()
-    if end_ms <= start_ms:
-        return names.select("symbol", F.lit(interval).alias("interval"), F.lit(0).cast("long").alias("page_start_ms"), F.lit(0).cast("long").alias("page_end_ms")).limit(0)
     pages = names.select(
         "symbol",
         F.explode(F.sequence(F.lit(start_ms), F.lit(end_ms - 1), F.lit(span))).alias("page_start_ms"),
