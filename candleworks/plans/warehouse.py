@@ -284,6 +284,10 @@ def refresh_daily_tables(tables: dict[str, DataFrame], snapshot: Snapshot) -> Da
     return snapshot.write("fact_ohlcv_daily", merged)
 
 
+# Mark naming the intraday fact a snapshot's daily fact was rolled up from.
+DAILY_SYNCED = "daily_rolled_from"
+
+
 class Current:
     """The warehouse a job starts from: a published store snapshot, or a folder of tables."""
 
@@ -291,9 +295,12 @@ class Current:
         if store.current() is not None:
             refs = store.tables()
             self.fact_parts = store.parts("fact_ohlcv")
+            # The daily fact is known to equal the rollup of this intraday fact.
+            self.daily_in_sync = store.marks().get(DAILY_SYNCED) == refs["fact_ohlcv"]
         else:
             refs = {name: table_path(folder, name) for name in WAREHOUSE_TABLES}
             self.fact_parts = None
+            self.daily_in_sync = False
         self.refs = refs
         self.tables = {name: read_ref(spark, refs[name]) for name in WAREHOUSE_TABLES}
 
@@ -349,6 +356,7 @@ def refresh_daily_fact(spark: SparkSession, folder: str, target: str | None = No
     for name in ("dim_symbol", "dim_date", "dim_datetime", "dim_season", "fact_ohlcv"):
         snapshot.keep(name, current.refs[name])
     refresh_daily_tables(current.tables, snapshot)
+    snapshot.mark(DAILY_SYNCED, snapshot.paths["fact_ohlcv"])
     publish_checked(snapshot)
     return store.read("fact_ohlcv_daily")
 
@@ -364,7 +372,11 @@ def incremental_warehouse_load(
     loaded = load_candle_files(raw_candles(spark, folder), current.tables, snapshot, interval, current.fact_parts)
     dim_season = snapshot.keep("dim_season", current.refs["dim_season"])
     tables = {**loaded, "dim_season": dim_season, "fact_ohlcv_daily": current.tables["fact_ohlcv_daily"]}
+    if current.daily_in_sync and "fact_ohlcv" in snapshot.changed:
+        # Daily rows of untouched months already equal their rollup; roll up only the rewritten months.
+        tables["fact_ohlcv"] = snapshot.changed["fact_ohlcv"]
     refresh_daily_tables(tables, snapshot)
+    snapshot.mark(DAILY_SYNCED, snapshot.paths["fact_ohlcv"])
     publish_checked(snapshot)
     daily = store.read("fact_ohlcv_daily")
     named = named_daily_bars(daily, store.read("dim_symbol"), store.read("dim_date"))

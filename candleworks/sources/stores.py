@@ -40,6 +40,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | N
 # Prefix of a manifest entry that names a list of partition folders instead of one folder.
 PARTS_PREFIX = "parts:"
 
+# Prefix of manifest keys that record facts about a snapshot rather than tables.
+MARK_PREFIX = "mark:"
+
 
 def read_ref(spark: SparkSession, ref: str) -> DataFrame:
     """Read a table reference: one folder, or a list of partition folders (``parts:<list>``)."""
@@ -107,7 +110,14 @@ class WarehouseStore:
     def tables(self) -> dict[str, str]:
         """Paths of the current snapshot's tables, by name."""
         latest = self._latest()
-        return dict(latest["tables"]) if latest else {}
+        entries = dict(latest["tables"]) if latest else {}
+        return {k: v for k, v in entries.items() if not k.startswith(MARK_PREFIX)}
+
+    def marks(self) -> dict[str, str]:
+        """Facts recorded about the current snapshot (see :meth:`Snapshot.mark`)."""
+        latest = self._latest()
+        entries = dict(latest["tables"]) if latest else {}
+        return {k[len(MARK_PREFIX):]: v for k, v in entries.items() if k.startswith(MARK_PREFIX)}
 
     def read(self, name: str) -> DataFrame:
         """Table ``name`` of the current snapshot."""
@@ -136,6 +146,7 @@ class Snapshot:
         self.id = snapshot
         self.paths: dict[str, str] = {}
         self.changed: dict[str, DataFrame] = {}
+        self.marks: dict[str, str] = {}
         self._lock = threading.Lock()
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
@@ -185,13 +196,17 @@ class Snapshot:
         """
         return {name: self.changed.get(name, df) for name, df in self.tables().items()}
 
+    def mark(self, key: str, value: str) -> None:
+        """Record a fact about the snapshot (not a table) in its manifest entry."""
+        self.marks[f"{MARK_PREFIX}{key}"] = value
+
     def publish(self) -> None:
         """Make this snapshot current with one appended manifest row."""
         spark = self.store.spark
         latest = self.store._latest()
         seq = (latest["seq"] + 1) if latest else 1
         row = spark.createDataFrame(
-            [(self.id, seq, self.paths)], "snapshot string, seq long, tables map<string,string>"
+            [(self.id, seq, {**self.paths, **self.marks})], "snapshot string, seq long, tables map<string,string>"
         ).select("snapshot", "seq", F.localtimestamp().cast("timestamp_ntz").alias("published_at"), "tables")
         row.coalesce(1).write.mode("append").parquet(self.store.manifest_path)
         self.store.refresh()

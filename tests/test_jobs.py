@@ -175,3 +175,17 @@ def test_stream_daily_bars_survive_a_restart(spark, data_root, scratch):
     batch = streaming.daily_bar_updates(read_table(spark, folder, "candles"))
     cols = ["symbol", "d", "open", "high", "low", "close", "candles"]
     assert sorted(bars.select(cols).collect()) == sorted(batch.select(cols).collect())
+
+
+def test_incremental_loads_keep_the_daily_fact_in_step_with_the_intraday_fact(spark, data_root, scratch):
+    from candleworks.operators import resample
+
+    folder = os.path.join(data_root, "sf0.01")
+    target = f"{scratch}/inc"
+    first = sorted(jobs.incremental_warehouse_load(spark, folder, target).collect())
+    second = sorted(jobs.incremental_warehouse_load(spark, folder, target).collect())
+    assert first == second
+    store = WarehouseStore(spark, target)
+    rolled = resample.rollup_daily(store.read("fact_ohlcv"), store.read("dim_datetime"), store.read("dim_date"))
+    daily = store.read("fact_ohlcv_daily").drop("daily_id")
+    assert rolled.exceptAll(daily.select(*rolled.columns)).count() == 0
