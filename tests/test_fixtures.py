@@ -136,3 +136,22 @@ def test_vwap(spark):
     )
     got = {r.ohlcv_id: r.vwap for r in warehouse.candle_vwap(fact).collect()}
     assert got == {1: Decimal("10.33333333"), 2: None}
+
+
+def test_reading_an_absent_interval_fails(spark):
+    from candleworks.sources.candle_files import NoCandleFiles
+
+    with pytest.raises(NoCandleFiles):
+        read_candle_files(clean_candles(spark), "1h")
+
+
+def test_an_empty_panel_when_histories_do_not_overlap(spark):
+    import datetime as dt_
+
+    closes = spark.createDataFrame(
+        [("A", dt_.date(2024, 1, 1), 1.0), ("A", dt_.date(2024, 1, 2), 2.0), ("B", dt_.date(2024, 1, 3), 3.0)],
+        "symbol string, d date, close double",
+    )
+    assert risk.align_closes(closes).count() == 0
+    summary = risk.risk_summary(risk.align_closes(closes))
+    assert summary.count() == 0
