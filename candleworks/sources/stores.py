@@ -167,14 +167,20 @@ class Snapshot:
         spark = self.store.spark
         base = self.store.table_path(self.id, name)
         df.write.mode("errorifexists").partitionBy(part_col).parquet(f"{base}/data")
-        df.drop(part_col).limit(0).write.mode("errorifexists").parquet(f"{base}/schema")
-        written = spark.read.parquet(f"{base}/data").select(F.col(part_col).cast("string").alias("part")).distinct()
-        written = written.select("part", F.concat(F.lit(f"{base}/data/{part_col}="), "part").alias("path"))
-        carried = spark.createDataFrame(sorted(carry.items()), "part string, path string")
-        written.unionByName(carried).coalesce(1).write.mode("errorifexists").parquet(f"{base}/_parts")
+        body = T.StructType([f for f in df.schema.fields if f.name != part_col])
+        spark.createDataFrame([], body).write.mode("errorifexists").parquet(f"{base}/schema")
+        written = spark.read.schema(df.schema).parquet(f"{base}/data")
+        # Partition folders come from the file listing Spark already holds; no job runs.
+        folders = {f.rsplit("/", 1)[0] for f in written.inputFiles()}
+        parts = {folder.rsplit(f"{part_col}=", 1)[1]: folder for folder in folders}
+        parts.update(carry)
+        spark.createDataFrame(sorted(parts.items()), "part string, path string").coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(f"{base}/_parts")
         self.paths[name] = f"{PARTS_PREFIX}{base}/_parts"
-        self.changed[name] = spark.read.schema(df.schema).parquet(f"{base}/data").drop(part_col)
-        return self.read(name)
+        self.changed[name] = written.drop(part_col)
+        paths = sorted(parts.values()) + [f"{base}/schema"]
+        return spark.read.schema(body).parquet(*paths)
 
     def keep(self, name: str, path: str) -> DataFrame:
         """Carry an unchanged table into the snapshot by reference, without copying it."""
