@@ -41,3 +41,15 @@ def test_daily_star_broadcasts_only_the_season_dimension(spark, data_root):
     df = warehouse.daily_star(spark, os.path.join(data_root, "sf0.001"))
     logical = df._jdf.queryExecution().optimizedPlan().toString()
     assert logical.count("strategy=broadcast") <= 1
+
+
+@pytest.mark.parametrize("job", [analysis.resample_candles_to_interval, quality.find_gaps, warehouse.build_dim_datetime])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, job):
+    folder = os.path.join(data_root, "sf0.001")
+    utc = sorted(job(spark, folder).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(job(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
