@@ -7,6 +7,7 @@ surrogate ids, and "insert missing" appends only unseen keys.  Both are
 plain joins, so they run on any table format.
 """
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -137,10 +138,33 @@ def build_fact_ohlcv(candles: DataFrame, dim_symbol: DataFrame, interval: str =
     )
 
 
+def _whole(c):
+    return c.cast("decimal(38,0)")
+
+
 def vwap(quote_volume: str = "quote_asset_volume", volume: str = "volume"):
-    """Quote volume / base volume rounded half away from zero to 8 decimals; NULL at zero volume."""
+    """Quote volume / base volume rounded half away from zero to 8 decimals; NULL at zero volume.
+
+    Spark divides the two decimals at scale 14; rounding that again to 8
+    places can go one unit too high when the exact quotient lies just below a
+    half.  So the last digit is decided exactly: with b the quotient cut to 8
+    places, the result is b + 1e-8 when quote >= (b + 0.5e-8) * volume, which
+    compares integers (quote * 1e17 against (10 * b * 1e8 + 5) * volume * 1e8).
+    If that product does not fit in 38 digits the plain rounding is used.
+    """
     q, v = F.col(quote_volume), F.col(volume)
-    return F.when(v != 0, F.round(q / v, 8)).cast(VOLUME_DECIMAL)
+    qa, va = F.abs(q), F.abs(v)
+    quotient = qa / va
+    cut = F.floor(quotient, F.lit(8))
+    whole = _whole
+    q17 = whole(whole(qa * 100_000_000) * 1_000_000_000)
+    half = whole(whole(cut * 100_000_000) * 10 + 5)
+    bound = F.try_multiply(half, whole(va * 100_000_000))
+    up = F.when(bound.isNotNull(), q17 >= bound)
+    exact = F.when(up, cut + F.lit(Decimal("0.00000001"))).when(up.isNotNull(), cut)
+    magnitude = F.coalesce(exact, F.round(quotient, 8))
+    signed = F.when((q < 0) != (v < 0), -magnitude).otherwise(magnitude)
+    return F.when(v != 0, signed).cast(VOLUME_DECIMAL)
 
 
 def candle_vwap(fact: DataFrame) -> DataFrame:

@@ -130,12 +130,25 @@ def test_zero_open_gives_null_ratios(spark):
 def test_vwap(spark):
     from decimal import Decimal
 
+    # The last three quotients lie just below a half at the 9th decimal.
     fact = spark.createDataFrame(
-        [(1, Decimal("31"), Decimal("3")), (2, Decimal("0"), Decimal("0"))],
+        [
+            (1, Decimal("31"), Decimal("3")),
+            (2, Decimal("0"), Decimal("0")),
+            (3, Decimal("548.91247082"), Decimal("65.53327915")),
+            (4, Decimal("506.40628929"), Decimal("66.67437331")),
+            (5, Decimal("-271.90889091"), Decimal("79.66350419")),
+        ],
         "ohlcv_id long, quote_asset_volume decimal(24,8), volume decimal(24,8)",
     )
     got = {r.ohlcv_id: r.vwap for r in warehouse.candle_vwap(fact).collect()}
-    assert got == {1: Decimal("10.33333333"), 2: None}
+    assert got == {
+        1: Decimal("10.33333333"),
+        2: None,
+        3: Decimal("8.37608735"),
+        4: Decimal("7.59521633"),
+        5: Decimal("-3.41321780"),
+    }
 
 
 def test_reading_an_absent_interval_fails(spark):
