@@ -1,9 +1,14 @@
 """Corpus jobs over a folder of tables: one function per job, each (spark, folder) -> DataFrame."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.llm import substrings, suffixes
+from candleworks.llm import chat, contamination, language, near_duplicates, packing, quality, substrings, suffixes, toxicity
+
+TOXIC_SCORE = 0.3
+HELD_OUT_FOLD = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +25,66 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Digest of each document without the 200-byte strings that occur anywhere else."""
     kept = suffixes.remove_repeated_strings(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences.
+
+    The vocabulary is ``word_bpe_49k.json`` in the folder that the environment
+    variable ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_table(spark, folder, "documents"), vocabulary).drop("ids")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = language.fold(F.col("doc_id")) == HELD_OUT_FOLD
+    model = language.fit(docs.where(~held_out))
+    return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = language.fold(F.col("doc_id")) == HELD_OUT_FOLD
+    model = toxicity.fit(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of each document; those labelled good are the trusted ones."""
+    good = _table(spark, folder, "labels").where("quality = 1")
+    return quality.judge(_table(spark, folder, "documents"), good)
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Digest of each conversation as read back from its tokens and loss mask.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that the environment
+    variable ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return chat.digest_conversations(chat.read_turns(chat.format_turns(conversations, vocabulary), vocabulary))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    found = contamination.benchmark_spans(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of each document by 4-word shingles, and whether it is the one to keep."""
+    groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), width=4, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
