@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.llm import chat, contamination, language, near_duplicates, packing, quality, substrings, suffixes, toxicity
+from candleworks.llm import chat, contamination, language, near_duplicates, packing, pii, quality, substrings, suffixes, toxicity
 
 TOXIC_SCORE = 0.3
 HELD_OUT_FOLD = 2
@@ -42,7 +42,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = language.fold(F.col("doc_id")) == HELD_OUT_FOLD
     model = language.fit(docs.where(~held_out))
-    return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return language.predict(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +88,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of each document by 4-word shingles, and whether it is the one to keep."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), width=4, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def replace_personal_data(spark: SparkSession, folder: str, key: str = "surrogates") -> DataFrame:
+    """Each document's text with surrogates for personal data and secrets; use a ``key`` of your own."""
+    return pii.replace_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), key)

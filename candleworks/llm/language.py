@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candleworks.llm import arrays
 
@@ -128,27 +129,26 @@ def _predict(model):
                 shares = fitted.scores(presence(texts))
                 letters = np.array([_LETTER.search(t) is not None for t in texts])
                 best = shares.argmax(axis=1)
-                yield pa.record_batch(
-                    [
-                        *part.select([c for c in part.schema.names if c != "text"]).columns,
-                        pa.array(np.where(letters, names[best], UNKNOWN), pa.string()),
-                        pa.array(np.where(letters, shares.max(axis=1), 0.0).clip(0, 1), pa.float64()),
-                    ],
-                    names=[c for c in part.schema.names if c != "text"] + ["lang_pred", "score"],
-                )
+                found = {
+                    "lang_pred": pa.array(np.where(letters, names[best], UNKNOWN), pa.string()),
+                    "score": pa.array(np.where(letters, shares.max(axis=1), 0.0).clip(0, 1), pa.float64()),
+                }
+                yield pa.record_batch([*part.columns, *found.values()], names=[*part.schema.names, *found])
 
     return run
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Language of each whole text: ``doc_id, lang_pred, score``.
+    """The documents with the language of each whole text: ``lang_pred`` and ``score`` from 0 to 1.
 
-    Takes ``doc_id`` and ``text``; nothing else is looked at.  A text that is
-    null or has no letter is ``und`` with score 0.  Repeated rows are scored
-    as often as they occur.
+    Only ``text`` is looked at; all columns are passed on, but for earlier
+    ones named ``lang_pred`` or ``score``, which are replaced.  A text that is
+    null or has no letter is ``und`` with score 0.
     """
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("doc_id", "text").mapInArrow(_predict(shared), "doc_id long, lang_pred string, score double")
+    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return docs.mapInArrow(_predict(shared), schema)
 
 
 def fold(doc_id: Column) -> Column:
