@@ -2,7 +2,7 @@
 
 A document's shingles fall into 256 buckets by their hash.  Of each bucket the
 sketch keeps the smallest hash as a leading-zero count and ten mantissa bits.
-Bands of four such registers propose candidates; the mantissas' low bits
+Bands of five such registers propose candidates; the mantissas' low bits
 estimate the similarity of two documents, corrected for registers that agree
 by chance; and full shingle sets confirm every link.
 
@@ -29,8 +29,8 @@ SIMILAR_PERCENT = 80
 
 REGISTERS = 256
 MANTISSA_BITS = 10
-BAND_REGISTERS = 4
-BANDS = 32
+BAND_REGISTERS = 5
+BANDS = 40
 
 # Estimates use two bits of each register, so unequal registers agree with this chance.
 _AGREE_BY_CHANCE = 0.25
@@ -79,9 +79,11 @@ def _sketch(width: int):
                 near = offsets[first : last + 1]
                 sets = shingle_sets(data[near[0] : near[-1]], near - near[0], width)
                 table = np.stack([registers(s) for s in sets])
-                banded = table.reshape(len(sets), -1, BAND_REGISTERS)[:, :: REGISTERS // BAND_REGISTERS // BANDS]
-                packed = np.ascontiguousarray(banded).view(np.uint64)[:, :, 0]
-                keys = np.where(packed == 0, np.uint64(0), arrays.mix(packed + spread) | np.uint64(1))
+                banded = table[:, : BANDS * BAND_REGISTERS].reshape(len(sets), BANDS, BAND_REGISTERS).astype(np.uint64)
+                packed = np.zeros((len(sets), BANDS), np.uint64)
+                for register in range(BAND_REGISTERS):
+                    packed = arrays.mix(packed + banded[:, :, register] + np.uint64(1))
+                keys = np.where(banded.any(axis=2), arrays.mix(packed + spread) | np.uint64(1), np.uint64(0))
                 pairs = np.stack([table & 1, table >> 1 & 1], axis=2).astype(np.uint8).reshape(len(sets), -1)
                 bits = np.packbits(pairs, axis=1).view(np.uint64)
                 total = lambda seed: [int(arrays.mix(s + np.uint64(seed)).sum(dtype=np.uint64)) for s in sets]
@@ -211,9 +213,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
         places.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("band"),
         "split-bands",
     )
-    rows = stored(
-        labelled.select("*", F.explode("bands").alias("band")).where("band <> 0").join(split, "band", "left_semi"), "open"
-    )
+    # Only the few places in such bands take their sketches along.
+    places = places.join(split, "band", "left_semi").select("doc_id", "band")
+    rows = stored(places.join(labelled, "doc_id"), "open")
     x, y = rows.alias("x"), rows.alias("y")
     first_shared = F.array_min(F.array_intersect("x.bands", F.array_remove("y.bands", 0)))
     across = (
