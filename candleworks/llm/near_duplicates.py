@@ -2,9 +2,11 @@
 
 A document's shingles fall into 256 buckets by their hash.  Of each bucket the
 sketch keeps the smallest hash as a leading-zero count and ten mantissa bits.
-Bands of five such registers propose candidates; the mantissas' low bits
-estimate the similarity of two documents, corrected for registers that agree
-by chance; and full shingle sets confirm every link.
+Bands of five registers propose candidates; the registers' low bits estimate
+the similarity of two documents, corrected for registers that agree by chance;
+and full shingle sets confirm every link.  Sets too small to fill the
+registers are proposed by their smallest hashes, of which similar sets must
+share one.
 
 Groups of copies may be large, so pairs within a group are never listed.
 Documents with equal sets form a class with one representative.  First each
@@ -29,13 +31,17 @@ SIMILAR_PERCENT = 80
 
 REGISTERS = 256
 MANTISSA_BITS = 10
-BAND_REGISTERS = 5
 BANDS = 40
 
-# Estimates use two bits of each register, so unequal registers agree with this chance.
-_AGREE_BY_CHANCE = 0.25
-_LOW_BITS = 0x5555555555555555
-_BIT_WORDS = REGISTERS * 2 // 64
+# Bands choose among registers folded four to one, so that sets of this size fill them.
+SMALL_SET = 80
+_FOLDED = REGISTERS // 4
+_BAND_REGISTERS = np.stack([np.random.default_rng(band).permutation(_FOLDED)[:5] for band in range(BANDS)])
+
+# Estimates use four bits of each register, so unequal registers agree with this chance.
+_AGREE_BY_CHANCE = 1 / 16
+_LOW_BITS = 0x1111111111111111
+_BIT_WORDS = REGISTERS * 4 // 64
 
 SKETCH = "doc_id long, n_shingles long, low long, high long, filled int, bands array<long>, bits array<long>"
 
@@ -56,7 +62,11 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
-    """Leading-zero count and mantissa of the smallest hash in each bucket; 0 for an empty bucket."""
+    """Leading-zero count and inverted mantissa of the smallest hash in each bucket; 0 for an empty one.
+
+    A smaller hash has a larger register, so the maximum of several registers
+    belongs to the smallest hash in all their buckets.
+    """
     out = np.zeros(REGISTERS, np.uint16)
     bucket = (shingles >> np.uint64(56)).astype(np.int64)
     first = np.flatnonzero(np.diff(bucket, prepend=-1))
@@ -65,13 +75,32 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     exponent = np.frexp((value >> np.uint64(MANTISSA_BITS)).astype(np.float64))[1] + MANTISSA_BITS
     exponent = np.maximum(exponent, MANTISSA_BITS + 1)
     mantissa = (value >> (exponent - MANTISSA_BITS - 1).astype(np.uint64)) & np.uint64((1 << MANTISSA_BITS) - 1)
-    out[bucket[first]] = ((57 - exponent).astype(np.uint64) << np.uint64(MANTISSA_BITS)) | mantissa
+    inverted = np.uint64((1 << MANTISSA_BITS) - 1) - mantissa
+    out[bucket[first]] = ((57 - exponent).astype(np.uint64) << np.uint64(MANTISSA_BITS)) | inverted
     return out
 
 
-def _sketch(width: int):
+def candidate_keys(sets: list[np.ndarray], table: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Keys of each set; similar sets share one, up to the chance that no band agrees."""
     spread = arrays.mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+    folded = table.reshape(len(sets), _FOLDED, -1).max(axis=2).astype(np.uint64)
+    packed = np.zeros((len(sets), BANDS), np.uint64)
+    for registers_of_band in _BAND_REGISTERS.T:
+        packed = arrays.mix(packed + folded[:, registers_of_band] + np.uint64(1))
+    bands = arrays.mix(packed + spread)
+    out = []
+    for row, shingles in enumerate(sets):
+        size, keys = len(shingles), []
+        if 0 < size < SMALL_SET:
+            # Similar sets differ in too few shingles to have none of these in common.
+            keys.append(arrays.mix(shingles[: size - -(-size * percent // 100) + 1] + np.uint64(1)))
+        if 100 * size >= SMALL_SET * percent:
+            keys.append(bands[row])
+        out.append(np.concatenate(keys) if keys else shingles[:0])
+    return out
+
 
+def _sketch(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = arrays.text_column(batch, "text")
@@ -79,17 +108,13 @@ def _sketch(width: int):
                 near = offsets[first : last + 1]
                 sets = shingle_sets(data[near[0] : near[-1]], near - near[0], width)
                 table = np.stack([registers(s) for s in sets])
-                banded = table[:, : BANDS * BAND_REGISTERS].reshape(len(sets), BANDS, BAND_REGISTERS).astype(np.uint64)
-                packed = np.zeros((len(sets), BANDS), np.uint64)
-                for register in range(BAND_REGISTERS):
-                    packed = arrays.mix(packed + banded[:, :, register] + np.uint64(1))
-                keys = np.where(banded.any(axis=2), arrays.mix(packed + spread) | np.uint64(1), np.uint64(0))
-                pairs = np.stack([table & 1, table >> 1 & 1], axis=2).astype(np.uint8).reshape(len(sets), -1)
-                bits = np.packbits(pairs, axis=1).view(np.uint64)
+                keys = candidate_keys(sets, table, percent)
+                nibbles = (table & 15).astype(np.uint8)
+                bits = (nibbles[:, ::2] << 4 | nibbles[:, 1::2]).view(np.uint64)
                 total = lambda seed: [int(arrays.mix(s + np.uint64(seed)).sum(dtype=np.uint64)) for s in sets]
                 signed = lambda values: np.array(values, np.uint64).view(np.int64)
-                lists = lambda values: pa.ListArray.from_arrays(
-                    np.arange(0, values.size + 1, values.shape[1], dtype=np.int32), values.view(np.int64).ravel()
+                lists = lambda rows: pa.ListArray.from_arrays(
+                    np.cumsum([0] + [len(row) for row in rows]).astype(np.int32), np.concatenate(rows).view(np.int64)
                 )
                 yield pa.record_batch(
                     {
@@ -98,8 +123,8 @@ def _sketch(width: int):
                         "low": signed(total(1)),
                         "high": signed(total(2)),
                         "filled": (table > 0).sum(axis=1).astype(np.int32),
-                        "bands": lists(np.ascontiguousarray(keys)),
-                        "bits": lists(np.ascontiguousarray(bits)),
+                        "bands": lists(keys),
+                        "bits": lists(bits),
                     }
                 )
 
@@ -111,17 +136,25 @@ def _differing(a: str, b: str) -> Column:
     total = F.lit(0)
     for word in range(_BIT_WORDS):
         unlike = F.col(f"{a}.bits")[word].bitwiseXOR(F.col(f"{b}.bits")[word])
-        total += F.bit_count(unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1)).bitwiseAND(F.lit(_LOW_BITS)))
+        unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1))
+        unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 2))
+        total += F.bit_count(unlike.bitwiseAND(F.lit(_LOW_BITS)))
     return total
 
 
 def _plausible(a: str, b: str, percent: int) -> Column:
-    """Whether two sketches can belong to similar sets, with a margin of five deviations."""
+    """Whether two sketches can belong to similar sets.
+
+    Each shingle that only one set has changes one register at most, which
+    bounds the differing registers; the estimate has a margin of five deviations.
+    """
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     near = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
     filled = F.greatest(f"{a}.filled", f"{b}.filled") * (2 / (1 + percent / 100))
     share = (1 - percent / 100) * (1 - _AGREE_BY_CHANCE)
-    return near & (_differing(a, b) <= share * filled + 5 * F.sqrt(share * (1 - share) * filled) + 2)
+    likely = share * filled + 5 * F.sqrt(share * (1 - share) * filled)
+    most = (sizes[0] + sizes[1]) * (100 - percent) / (100 + percent) + 0.001
+    return near & (_differing(a, b) <= F.least(most, likely))
 
 
 def _sets(width: int):
@@ -178,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     to fewer than one in ten million pairs at the threshold.
     """
     docs = docs.select("doc_id", "text")
-    sketches = stored(docs.mapInArrow(_sketch(width), SKETCH), "sketches")
+    sketches = stored(docs.mapInArrow(_sketch(width, percent), SKETCH), "sketches")
     equal = ["n_shingles", "low", "high"]
     classes = stored(
         sketches.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("class_id")), "classes"
@@ -187,7 +220,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     own = stored(alone.select("doc_id", "n_shingles", "filled", "bands", "bits"), "representatives")
 
     # One comparison for each document: the hub of its bands that it resembles most.
-    banded = own.select("doc_id", F.explode("bands").alias("band")).where("band <> 0")
+    banded = own.select("doc_id", F.explode("bands").alias("band"))
     shared = stored(
         banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members")).where("members > 1"), "bands"
     )
@@ -208,7 +241,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
         "group", F.coalesce("parent", "doc_id")
     )
     labelled = stored(labelled.drop("parent"), "labelled")
-    places = labelled.select("doc_id", "group", F.explode("bands").alias("band")).where("band <> 0")
+    places = labelled.select("doc_id", "group", F.explode("bands").alias("band"))
     split = stored(
         places.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("band"),
         "split-bands",
@@ -217,7 +250,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     places = places.join(split, "band", "left_semi").select("doc_id", "band")
     rows = stored(places.join(labelled, "doc_id"), "open")
     x, y = rows.alias("x"), rows.alias("y")
-    first_shared = F.array_min(F.array_intersect("x.bands", F.array_remove("y.bands", 0)))
+    first_shared = F.array_min(F.array_intersect("x.bands", "y.bands"))
     across = (
         x.join(
             y,
