@@ -12,6 +12,7 @@ which need no padding.
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,41 +55,46 @@ class WordTokenizer:
     def _clear(self) -> None:
         self.parts: dict[str, np.ndarray] = {}
         self.words: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
+        self.starts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > self.MOST_WORDS:
-            self._clear()
-        split = {word: _PARTS.findall(word) for word in words}
-        fresh = list(set().union(*split.values()).difference(self.parts))
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words to the flat array of all known ones."""
+        split = [_PARTS.findall(word) for word in words]
+        fresh = list(set(chain.from_iterable(split)).difference(self.parts))
         if fresh:
             ids = np.array(self.model.encode(" ".join(fresh), add_special_tokens=False).ids, np.uint32)
             ends = np.flatnonzero(self.closes[ids]) + 1
             if len(ends) != len(fresh):
                 raise ValueError("the tokenizer does not close each word with an end mark")
-            self.parts.update(zip(fresh, np.split(ids, ends[:-1])))
-        for word, parts in split.items():
-            self.words[word] = len(self.ids)
-            self.ids.append(np.concatenate([self.parts[p] for p in parts]) if len(parts) != 1 else self.parts[parts[0]])
+            bounds = [0, *ends.tolist()]
+            self.parts.update(zip(fresh, [ids[a:b] for a, b in zip(bounds, bounds[1:])]))
+        known = [self.parts[part] for part in chain.from_iterable(split)]
+        sizes = np.array([0, *(len(ids) for ids in known)])
+        ends = np.cumsum(sizes)[np.cumsum([len(parts) for parts in split])] + len(self.flat)
+        self.words.update(zip(words, range(len(self.words), len(self.words) + len(words))))
+        self.starts = np.append(self.starts, ends)
+        self.flat = np.concatenate([self.flat, *known])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
         plain = [_PLAIN.fullmatch(t) is not None and not any(s in t for s in self.special) for t in texts]
         split = [t.lower().split() if p else [] for t, p in zip(texts, plain)]
-        words = set().union(*split)
-        fresh = words.difference(self.words)
+        used = set(chain.from_iterable(split))
+        fresh = used.difference(self.words)
+        if len(self.words) + len(fresh) > self.MOST_WORDS:
+            self._clear()
+            fresh = used
         if fresh:
-            size = len(self.words)
-            self._learn(fresh)
-            if len(self.words) < size + len(fresh):  # it started anew
-                self._learn(words.difference(self.words))
-        out = []
-        for text, known, parts in zip(texts, plain, split):
-            if known:
-                ids = [self.ids[i] for i in map(self.words.__getitem__, parts)]
-                out.append(np.concatenate(ids) if ids else np.zeros(0, np.uint32))
-            else:
-                out.append(np.array(self.model.encode(text, add_special_tokens=False).ids, np.uint32))
-        return out
+            self._learn(list(fresh))
+        word = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64)
+        sizes = self.starts[word + 1] - self.starts[word]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.flat[np.arange(ends[-1]) + np.repeat(self.starts[word] - ends[:-1], sizes)]
+        bounds = ends[np.cumsum([0, *map(len, split)])].tolist()
+        return [
+            ids[a:b] if p else np.array(self.model.encode(t, add_special_tokens=False).ids, np.uint32)
+            for t, p, a, b in zip(texts, plain, bounds, bounds[1:])
+        ]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -182,8 +188,8 @@ def _pack(path: str, window: int, end_id: int):
         next_id = TaskContext.get().partitionId() << 40
         ready: list[tuple[int, list[Piece]]] = []
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for first in range(0, batch.num_rows, 2000):
+                part = batch.slice(first, 2000)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
                     ids = np.append(ids, np.uint32(end_id))
