@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions import SEASON_NAMES, WEEKDAY_NAMES, season_name, weekday_name
+from candleworks.operators.risk import all_symbols
 
 
 def with_calendar(daily: DataFrame) -> DataFrame:
@@ -40,13 +41,10 @@ def weekday_return_pivot(metrics: DataFrame, symbols: list[str] | None = None) -
     """Mean intraday return with seven weekday rows, Monday first, one column per symbol.
 
     Weekdays without bars still get a row (with NULL means).  Pass
-    ``symbols`` to fix the columns; otherwise Spark collects the distinct
-    symbols first, bounded by ``spark.sql.pivotMaxValues``.
+    ``symbols`` to fix the columns; otherwise every symbol has one.
     """
     by_day = metrics.withColumn("weekday_index", F.weekday("d")).groupBy("weekday_index")
-    pivoted = (by_day.pivot("symbol", symbols) if symbols else by_day.pivot("symbol")).agg(
-        F.avg("intraday_return")
-    )
+    pivoted = by_day.pivot("symbol", symbols or all_symbols(metrics)).agg(F.avg("intraday_return"))
     out = _weekdays(metrics.sparkSession).join(pivoted, "weekday_index", "left")
     return out.orderBy("weekday_index")
 

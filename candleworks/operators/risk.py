@@ -37,14 +37,18 @@ def align_closes(closes: DataFrame) -> DataFrame:
     return closes.join(complete, "d", "left_semi").select("symbol", "d", "close")
 
 
+def all_symbols(df: DataFrame) -> list[str] | None:
+    """Every symbol in order, for a pivot with one column each; a given list has no upper limit."""
+    rows = df.select("symbol").where("symbol is not null").distinct().orderBy("symbol").collect()
+    return [r["symbol"] for r in rows] or None
+
+
 def align_closes_wide(aligned: DataFrame, symbols: list[str] | None = None) -> DataFrame:
     """Aligned closes as a date-by-symbol table, one column per symbol.
 
-    Pass ``symbols`` to fix the columns; otherwise Spark collects the distinct
-    symbols first (bounded by ``spark.sql.pivotMaxValues``).
+    Pass ``symbols`` to fix the columns; otherwise every symbol has one.
     """
-    grouped = aligned.groupBy("d")
-    pivoted = grouped.pivot("symbol", symbols) if symbols else grouped.pivot("symbol")
+    pivoted = aligned.groupBy("d").pivot("symbol", symbols or all_symbols(aligned))
     return pivoted.agg(F.first("close")).orderBy("d")
 
 
@@ -197,8 +201,3 @@ def period_return(closes: DataFrame) -> DataFrame:
         prev.alias("prev_close"),
         F.try_divide(F.col("close") - prev, prev).alias("period_return"),
     )
-
-
-def with_weekday(df: DataFrame, d: str = "d") -> DataFrame:
-    """Add the English weekday name of ``d``."""
-    return df.withColumn("weekday", weekday_name(d))

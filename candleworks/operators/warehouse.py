@@ -150,7 +150,6 @@ def vwap(quote_volume: str = "quote_asset_volume", volume: str = "volume"):
     half.  So the last digit is decided exactly: with b the quotient cut to 8
     places, the result is b + 1e-8 when quote >= (b + 0.5e-8) * volume, which
     compares integers (quote * 1e17 against (10 * b * 1e8 + 5) * volume * 1e8).
-    If that product does not fit in 38 digits the plain rounding is used.
     """
     q, v = F.col(quote_volume), F.col(volume)
     qa, va = F.abs(q), F.abs(v)
@@ -159,10 +158,8 @@ def vwap(quote_volume: str = "quote_asset_volume", volume: str = "volume"):
     whole = _whole
     q17 = whole(whole(qa * 100_000_000) * 1_000_000_000)
     half = whole(whole(cut * 100_000_000) * 10 + 5)
-    bound = F.try_multiply(half, whole(va * 100_000_000))
-    up = F.when(bound.isNotNull(), q17 >= bound)
-    exact = F.when(up, cut + F.lit(Decimal("0.00000001"))).when(up.isNotNull(), cut)
-    magnitude = F.coalesce(exact, F.round(quotient, 8))
+    up = q17 >= half * whole(va * 100_000_000)
+    magnitude = F.when(up, cut + F.lit(Decimal("0.00000001"))).otherwise(cut)
     signed = F.when((q < 0) != (v < 0), -magnitude).otherwise(magnitude)
     return F.when(v != 0, signed).cast(VOLUME_DECIMAL)
 
@@ -229,8 +226,13 @@ def unique_updates(updates: DataFrame, keys: list[str], values: list[str]) -> Da
 
 
 def insert_missing(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Append rows whose keys the target lacks; existing rows win and none are removed."""
+    """Append rows whose keys the target lacks; existing rows win and none are removed.
+
+    Of several new rows with one key, the smallest by the other columns is taken.
+    """
+    others = [c for c in target.columns if c not in keys]
     fresh = rows.join(target.select(*keys), keys, "left_anti")
+    fresh = fresh.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_least")).select(*keys, "_least.*")
     return target.unionByName(fresh.select(*target.columns))
 
 
@@ -248,10 +250,6 @@ def upsert_dim_symbol(dim_symbol: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select(*dim_symbol.columns)
 
 
-def fact_id_groups() -> list[str]:
-    return ["symbol_id", "_day"]
-
-
 def fact_month(datetime_col: str = "datetime_id"):
     """yyyyMM of a datetime id: the partition of the intraday fact a row belongs to."""
     return F.floor(F.col(datetime_col) / 100_000_000_000).cast("long")

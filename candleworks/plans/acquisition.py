@@ -1,6 +1,7 @@
 """Acquisition jobs: plan and audit API requests, decode landed pages, write candle files."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,12 +70,15 @@ def fetch_candles(spark: SparkSession, folder: str, target: str | None = None) -
     pages = kline_pages.latest_pages(_pages(spark, folder)).withColumn("_series", F.upper(F.trim("symbol")))
     decoded = kline_pages.decode_kline_pages(pages, keep=["interval", "_series"])
     decoded = decoded.drop("symbol").withColumnRenamed("_series", "symbol")
-    series = pages.select(F.col("_series").alias("symbol"), "interval").distinct()
+    # Every requested series gets a verdict, also one whose requests all failed.
+    series = _pages(spark, folder).select(F.upper(F.trim("symbol")).alias("symbol"), "interval").distinct()
     verdict = validate_series(decoded, series)
-    verdict.write.mode("errorifexists").parquet(f"{run}/series_report")
-    verdict = spark.read.parquet(f"{run}/series_report")
-    for row in verdict.filter(~F.col("passed")).toLocalIterator():
-        log.warning("not written: %s %s (%s)", row["symbol"], row["interval"], ", ".join(row["reasons"]))
+    report = f"{run}/series_report/{uuid.uuid4().hex}"
+    verdict.write.mode("errorifexists").parquet(report)
+    verdict = spark.read.schema(verdict.schema).parquet(report)
+    failed = verdict.filter(~F.col("passed")).count()
+    if failed:
+        log.warning("%d series not written; reasons are in %s", failed, report)
     good = decoded.join(verdict.filter(F.col("passed")).select("symbol", "interval"), ["symbol", "interval"], "left_semi")
     out = good.select(
         F.lower("symbol").alias("symbol"), "interval", *CANDLE_COLUMNS, "ignore"
@@ -83,8 +87,9 @@ def fetch_candles(spark: SparkSession, folder: str, target: str | None = None) -
     store.write(out)
     written = store.read(_candle_body_schema(with_ignore=True))
     gaps = find_gaps(written.withColumn("symbol", F.upper("symbol")))
-    for row in gaps.groupBy("symbol", "interval").agg(F.count(F.lit(1)).alias("gaps"), F.sum("missing_candles").alias("missing")).toLocalIterator():
-        log.warning("%s %s: %d gaps, %d missing candles", row["symbol"], row["interval"], row["gaps"], row["missing"])
+    total = gaps.agg(F.count(F.lit(1)).alias("gaps"), F.sum("missing_candles").alias("missing")).first()
+    if total["gaps"]:
+        log.warning("%d gaps with %d missing candles in the written series", total["gaps"], total["missing"])
     return written.select("symbol", "interval", *CANDLE_COLUMNS, "ignore")
 
 

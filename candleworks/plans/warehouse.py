@@ -80,12 +80,20 @@ def insert_missing_dimensions(
     return dates, datetimes
 
 
-def insert_missing_datetimes(spark: SparkSession, folder: str) -> DataFrame:
-    """Datetime dimension with the unseen 30-minute candle times appended."""
-    _, datetimes = insert_missing_dimensions(
+def insert_missing_datetimes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the date and datetime dimensions with unseen 30-minute candle times; return the datetimes.
+
+    Dates are written before the datetimes that refer to them, and both are
+    published together under ``target``.
+    """
+    dates, datetimes = insert_missing_dimensions(
         _table(spark, folder, "dim_date"), _table(spark, folder, "dim_datetime"), candles_of(spark, folder)
     )
-    return datetimes
+    snapshot = WarehouseStore(spark, target or new_run_dir(spark, "dimensions")).begin()
+    snapshot.write("dim_date", dates)
+    written = snapshot.write("dim_datetime", datetimes)
+    snapshot.publish()
+    return written
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,12 +149,6 @@ def compare_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.compare_daily_bars(named, files)
 
 
-def read_warehouse_store(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Tables of the current snapshot of a warehouse store."""
-    store = WarehouseStore(spark, root)
-    return {name: store.read(name) for name in store.tables()}
-
-
 def dashboard_source(tables: dict[str, DataFrame]) -> DataFrame:
     """The daily fact with its four dimensions, as the dashboard reads it."""
     star = warehouse.daily_star(

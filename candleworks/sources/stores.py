@@ -71,6 +71,10 @@ class ConstraintViolation(RuntimeError):
     """Raised when a snapshot's tables break a warehouse constraint; nothing is published."""
 
 
+class ConflictingPublish(RuntimeError):
+    """Raised when another run has published since this one began; nothing is published, and a rerun is safe."""
+
+
 class WarehouseStore:
     """A folder of table snapshots with an append-only manifest."""
 
@@ -144,6 +148,8 @@ class Snapshot:
     def __init__(self, store: WarehouseStore, snapshot: str):
         self.store = store
         self.id = snapshot
+        # The run's reads come from this snapshot, so it must still be current when the run publishes.
+        self.base = store.current()
         self.paths: dict[str, str] = {}
         self.changed: dict[str, DataFrame] = {}
         self.marks: dict[str, str] = {}
@@ -209,6 +215,9 @@ class Snapshot:
     def publish(self) -> None:
         """Make this snapshot current with one appended manifest row."""
         spark = self.store.spark
+        self.store.refresh()
+        if self.store.current() != self.base:
+            raise ConflictingPublish(f"{self.store.root}: snapshot {self.store.current()} was published meanwhile")
         latest = self.store._latest()
         seq = (latest["seq"] + 1) if latest else 1
         row = spark.createDataFrame(
@@ -229,6 +238,8 @@ class CandleStore:
 
     MANIFEST_SCHEMA = "interval string, symbol string, run string, seq long"
     PARTITIONS = [("run", T.StringType()), ("interval", T.StringType()), ("symbol", T.StringType())]
+    # Folder names cannot hold an empty value, which would read back as NULL.
+    BLANK = "(blank)"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -239,12 +250,14 @@ class CandleStore:
         run = _run_id()
         path = f"{self.root}/data/run={run}"
         (
-            candles.sortWithinPartitions("interval", "symbol", "open_time")
+            candles.withColumns({c: F.when(F.col(c) == "", self.BLANK).otherwise(F.col(c)) for c in ("interval", "symbol")})
+            .sortWithinPartitions("interval", "symbol", "open_time")
             .write.mode("errorifexists")
             .partitionBy("interval", "symbol")
             .parquet(path)
         )
-        written = self.spark.read.parquet(path).select("interval", "symbol").distinct()
+        # Folder names carry no types; without a schema Spark would read the interval 1d as a number.
+        written = self.spark.read.schema("interval string, symbol string").parquet(path).distinct()
         manifest = read_if_exists(self.spark, f"{self.root}/_manifest", self.MANIFEST_SCHEMA)
         prior = manifest.select(F.max("seq")).scalar() if manifest is not None else F.lit(0).cast("long")
         (
@@ -264,7 +277,11 @@ class CandleStore:
             return self.spark.createDataFrame([], schema).drop("run")
         current = manifest.groupBy("interval", "symbol").agg(F.max_by("run", "seq").alias("run"))
         data = self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(f"{self.root}/data")
-        return data.join(current, ["run", "interval", "symbol"], "left_semi").drop("run")
+        is_current = data["run"] == current["run"]
+        for c in ("interval", "symbol"):
+            is_current &= data[c].eqNullSafe(current[c])
+        kept = data.join(current, is_current, "left_semi").drop("run")
+        return kept.withColumns({c: F.when(F.col(c) == self.BLANK, "").otherwise(F.col(c)) for c in ("interval", "symbol")})
 
 
 def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str], batchsize: int = 2000) -> None:
