@@ -18,6 +18,7 @@ from candleworks.llm import arrays
 BUCKETS = 1 << 16
 GRAM = 3
 THRESHOLD = -0.1
+CORPUS_PART = 0.001
 
 LEAST_WORDS = 10
 REPEATED_WORDS_PERCENT = 20
@@ -58,12 +59,14 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
     """
     counts = docs.select("text", "trusted").mapInArrow(_count, "bucket long, corpus long, trusted long")
     rows = counts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).toPandas()
-    corpus, trusted = np.ones(BUCKETS), np.ones(BUCKETS)
-    corpus[rows["bucket"]] += rows["corpus"]
-    trusted[rows["bucket"]] += rows["trusted"]
-    if not rows["trusted"].sum():
+    corpus, trusted = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    corpus[rows["bucket"]] = rows["corpus"]
+    trusted[rows["bucket"]] = rows["trusted"]
+    if not trusted.any():
         return np.zeros(BUCKETS)
-    return np.log(trusted / trusted.sum()) - np.log(corpus / corpus.sum())
+    # A small part of the corpus is mixed into the trusted model, so that unseen n-grams keep a chance.
+    relative = (trusted / trusted.sum()) / np.where(corpus > 0, corpus / corpus.sum(), 1)
+    return np.where(corpus > 0, np.log((1 - CORPUS_PART) * relative + CORPUS_PART), 0.0)
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray, words: arrays.Words) -> np.ndarray:
