@@ -146,13 +146,13 @@ def _plausible(a: str, b: str, percent: int) -> Column:
     """Whether two sketches can belong to similar sets.
 
     Each shingle that only one set has changes one register at most, which
-    bounds the differing registers; the estimate has a margin of five deviations.
+    bounds the differing registers; the estimate has a margin of four deviations.
     """
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     near = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
-    filled = F.greatest(f"{a}.filled", f"{b}.filled") * (2 / (1 + percent / 100))
+    filled = F.least(F.lit(float(REGISTERS)), F.greatest(f"{a}.filled", f"{b}.filled") * (2 / (1 + percent / 100)))
     share = (1 - percent / 100) * (1 - _AGREE_BY_CHANCE)
-    likely = share * filled + 5 * F.sqrt(share * (1 - share) * filled)
+    likely = share * filled + 4 * F.sqrt(share * (1 - share) * filled)
     most = (sizes[0] + sizes[1]) * (100 - percent) / (100 + percent) + 0.001
     return near & (_differing(a, b) <= F.least(most, likely))
 
