@@ -352,7 +352,7 @@ DOWNLOAD_FIELDS = [
 ]
 
 # Reasons a downloaded series is rejected, in sorted order.
-FETCH_REASONS = ["duplicate_time", "invalid_ohlc", "missing_value", "negative_value", "no_rows"]
+FETCH_REASONS = ["duplicate_key", "invalid_ohlc", "missing_value", "negative_value", "no_candles"]
 
 
 def validate_series(candles: DataFrame, series: DataFrame) -> DataFrame:
@@ -373,14 +373,14 @@ def validate_series(candles: DataFrame, series: DataFrame) -> DataFrame:
         F.max(negative_flag()).alias("negative"),
     )
     per_series = per_time.groupBy("symbol", "interval").agg(
-        F.max(F.col("n") > 1).alias("duplicate_time"),
+        F.max(F.col("n") > 1).alias("duplicate_key"),
         F.max("invalid").alias("invalid_ohlc"),
         F.max("missing").alias("missing_value"),
         F.max("negative").alias("negative_value"),
         F.sum("n").alias("rows"),
     )
     joined = series.join(per_series, ["symbol", "interval"], "left").withColumn(
-        "no_rows", F.coalesce(F.col("rows"), F.lit(0)) == 0
+        "no_candles", F.coalesce(F.col("rows"), F.lit(0)) == 0
     )
     flags = {r: F.coalesce(F.col(r), F.lit(False)) for r in FETCH_REASONS}
     reasons = F.filter(F.array(*[F.when(flags[r], F.lit(r)) for r in FETCH_REASONS]), lambda x: x.isNotNull())

@@ -58,6 +58,25 @@ def fetch_request_summary(spark: SparkSession, folder: str) -> DataFrame:
     return kline_pages.fetch_request_summary(_pages(spark, folder))
 
 
+def _judged_series(all_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candles of the pages that count, and the verdict of every requested series."""
+    pages = kline_pages.latest_pages(all_pages).withColumn("_series", F.upper(F.trim("symbol")))
+    decoded = kline_pages.decode_kline_pages(pages, keep=["interval", "_series"])
+    decoded = decoded.drop("symbol").withColumnRenamed("_series", "symbol")
+    # Every requested series gets a verdict, also one whose requests all failed.
+    series = all_pages.select(F.upper(F.trim("symbol")).alias("symbol"), "interval").distinct()
+    return decoded, validate_series(decoded, series)
+
+
+def fetch_candles_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write and return the verdict of each series of both backfills: accepted or not, and why not."""
+    pages = _pages(spark, folder).unionByName(read_table(spark, folder, "backfill_pages"))
+    _, verdict = _judged_series(pages)
+    report = f"{target or new_run_dir(spark, 'fetch')}/series_report/{uuid.uuid4().hex}"
+    verdict.write.mode("errorifexists").parquet(report)
+    return spark.read.schema(verdict.schema).parquet(report)
+
+
 def fetch_candles(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Whole download job over landed pages: decode, validate each series, write candle files.
 
@@ -67,12 +86,7 @@ def fetch_candles(spark: SparkSession, folder: str, target: str | None = None) -
     logged as warnings.  Returns the written candles read back.
     """
     run = target or new_run_dir(spark, "fetch")
-    pages = kline_pages.latest_pages(_pages(spark, folder)).withColumn("_series", F.upper(F.trim("symbol")))
-    decoded = kline_pages.decode_kline_pages(pages, keep=["interval", "_series"])
-    decoded = decoded.drop("symbol").withColumnRenamed("_series", "symbol")
-    # Every requested series gets a verdict, also one whose requests all failed.
-    series = _pages(spark, folder).select(F.upper(F.trim("symbol")).alias("symbol"), "interval").distinct()
-    verdict = validate_series(decoded, series)
+    decoded, verdict = _judged_series(_pages(spark, folder))
     report = f"{run}/series_report/{uuid.uuid4().hex}"
     verdict.write.mode("errorifexists").parquet(report)
     verdict = spark.read.schema(verdict.schema).parquet(report)

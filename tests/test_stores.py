@@ -58,11 +58,22 @@ def test_fetching_twice_replaces_the_data_and_reports_series_that_only_failed(sp
         "page_id long, symbol string, interval string, start_ms long, end_ms long, row_limit int, status int,"
         " fetched_at timestamp_ntz, body string",
     ).write.parquet(f"{scratch}/in/kline_pages.parquet")
+    spark.createDataFrame(
+        # Made-up: the same time twice, once with a negative price, under a symbol typed by hand.
+        [(3, " cccusdt", "1h", 1735689600000, 1735693199999, 1000, 200, TIME, body[:-1] + "," + body[1:].replace('"1"', '"-1"', 1))],
+        spark.read.parquet(f"{scratch}/in/kline_pages.parquet").schema,
+    ).write.parquet(f"{scratch}/in/backfill_pages.parquet")
     for _ in range(2):
         written = acquisition.fetch_candles(spark, f"{scratch}/in", target=f"{scratch}/out")
         assert [(r["symbol"], r["close"]) for r in written.collect()] == [("aaausdt", 2.0)]
     report = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/out/series_report")
     assert {(r["symbol"], r["passed"]) for r in report.collect()} == {("AAAUSDT", True), ("BBBUSDT", False)}
+    both = acquisition.fetch_candles_report(spark, f"{scratch}/in", target=f"{scratch}/report").collect()
+    assert {r["symbol"]: r["reasons"] for r in both} == {
+        "AAAUSDT": [],
+        "BBBUSDT": ["no_candles"],
+        "CCCUSDT": ["duplicate_key", "invalid_ohlc", "negative_value"],
+    }
 
 
 def test_times_in_one_millisecond_give_one_datetime(spark):
