@@ -16,6 +16,7 @@ those that share a band are compared.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +40,10 @@ _FOLDED = REGISTERS // 4
 _BAND_REGISTERS = np.stack([np.random.default_rng(band).permutation(_FOLDED)[:5] for band in range(BANDS)])
 
 # Estimates use four bits of each register, so unequal registers agree with this chance.
-_AGREE_BY_CHANCE = 1 / 16
-_LOW_BITS = 0x1111111111111111
-_BIT_WORDS = REGISTERS * 4 // 64
+# They are stored as four planes of one bit each, which keeps comparisons short.
+_PLANES = 4
+_AGREE_BY_CHANCE = 1 / 2**_PLANES
+_PLANE_WORDS = REGISTERS // 64
 
 SKETCH = "doc_id long, n_shingles long, low long, high long, filled int, bands array<long>, bits array<long>"
 
@@ -109,8 +111,8 @@ def _sketch(width: int, percent: int):
                 sets = shingle_sets(data[near[0] : near[-1]], near - near[0], width)
                 table = np.stack([registers(s) for s in sets])
                 keys = candidate_keys(sets, table, percent)
-                nibbles = (table & 15).astype(np.uint8)
-                bits = (nibbles[:, ::2] << 4 | nibbles[:, 1::2]).view(np.uint64)
+                planes = [np.packbits(table >> plane & 1, axis=1) for plane in range(_PLANES)]
+                bits = np.concatenate(planes, axis=1).view(np.uint64)
                 total = lambda seed: [int(arrays.mix(s + np.uint64(seed)).sum(dtype=np.uint64)) for s in sets]
                 signed = lambda values: np.array(values, np.uint64).view(np.int64)
                 lists = lambda rows: pa.ListArray.from_arrays(
@@ -134,11 +136,10 @@ def _sketch(width: int, percent: int):
 def _differing(a: str, b: str) -> Column:
     """Registers whose low bits differ."""
     total = F.lit(0)
-    for word in range(_BIT_WORDS):
-        unlike = F.col(f"{a}.bits")[word].bitwiseXOR(F.col(f"{b}.bits")[word])
-        unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1))
-        unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 2))
-        total += F.bit_count(unlike.bitwiseAND(F.lit(_LOW_BITS)))
+    for word in range(_PLANE_WORDS):
+        places = range(word, _PLANES * _PLANE_WORDS, _PLANE_WORDS)
+        unlike = [F.get(f"{a}.bits", F.lit(place)).bitwiseXOR(F.get(f"{b}.bits", F.lit(place))) for place in places]
+        total += F.bit_count(reduce(Column.bitwiseOR, unlike))
     return total
 
 
