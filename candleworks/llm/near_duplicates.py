@@ -5,8 +5,7 @@ sketch keeps the smallest hash as a leading-zero count and ten mantissa bits.
 Bands of five registers propose candidates; the registers' low bits estimate
 the similarity of two documents, corrected for registers that agree by chance;
 and full shingle sets confirm every link.  Sets too small to fill the
-registers are proposed by their smallest hashes, of which similar sets must
-share one.
+registers are banded by the smallest hashes of many permutations instead.
 
 Groups of copies may be large, so pairs within a group are never listed.
 Documents with equal sets form a class with one representative.  First each
@@ -39,6 +38,9 @@ SMALL_SET = 80
 _FOLDED = REGISTERS // 4
 _BAND_REGISTERS = np.stack([np.random.default_rng(band).permutation(_FOLDED)[:5] for band in range(BANDS)])
 
+# Smaller sets have one permutation of their own for each register of each band.
+_PERMUTATIONS = np.random.default_rng(BANDS).integers(1, 2**63, (_BAND_REGISTERS.size, 1), dtype=np.uint64)
+
 # Estimates use four bits of each register, so unequal registers agree with this chance.
 # They are stored as four planes of one bit each, which keeps comparisons short.
 _PLANES = 4
@@ -82,20 +84,24 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """One key for each band from the values along the last axis."""
+    packed = arrays.mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+    for place in range(values.shape[-1]):
+        packed = arrays.mix(packed + values[..., place] + np.uint64(1))
+    return packed
+
+
 def candidate_keys(sets: list[np.ndarray], table: np.ndarray, percent: int) -> list[np.ndarray]:
     """Keys of each set; similar sets share one, up to the chance that no band agrees."""
-    spread = arrays.mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     folded = table.reshape(len(sets), _FOLDED, -1).max(axis=2).astype(np.uint64)
-    packed = np.zeros((len(sets), BANDS), np.uint64)
-    for registers_of_band in _BAND_REGISTERS.T:
-        packed = arrays.mix(packed + folded[:, registers_of_band] + np.uint64(1))
-    bands = arrays.mix(packed + spread)
+    bands = band_keys(folded[:, _BAND_REGISTERS])
     out = []
     for row, shingles in enumerate(sets):
         size, keys = len(shingles), []
         if 0 < size < SMALL_SET:
-            # Similar sets differ in too few shingles to have none of these in common.
-            keys.append(arrays.mix(shingles[: size - -(-size * percent // 100) + 1] + np.uint64(1)))
+            least = arrays.mix(shingles ^ _PERMUTATIONS).min(axis=1).reshape(_BAND_REGISTERS.shape)
+            keys.append(band_keys(least))
         if 100 * size >= SMALL_SET * percent:
             keys.append(bands[row])
         out.append(np.concatenate(keys) if keys else shingles[:0])
