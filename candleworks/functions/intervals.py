@@ -41,12 +41,12 @@ def step_micros(interval_col) -> Column:
     NULL for text that is not a positive number followed by s, m, h, d or w.
     """
     c = F.col(interval_col) if isinstance(interval_col, str) else interval_col
-    number = F.regexp_extract(c, r"^([0-9]+)[smhdw]$", 1)
-    unit = F.regexp_extract(c, r"^[0-9]+([smhdw])$", 1)
+    number, unit = F.left(c, F.length(c) - 1), F.right(c, F.lit(1))
     unit_len = F.coalesce(
         *[F.when(unit == u, F.lit(us)) for u, us in UNIT_MICROS.items()]
     )
-    value = F.when(number != "", number.cast("long") * unit_len)
+    only_digits = (number != "") & (F.translate(number, "0123456789", "") == "")
+    value = F.when(only_digits, number.try_cast("long") * unit_len)
     return F.when(value > 0, value)
 
 
