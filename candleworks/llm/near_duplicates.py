@@ -229,10 +229,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
 
     # One comparison for each document: the hub of its bands that it resembles most.
     banded = own.select("doc_id", F.explode("bands").alias("band"))
-    shared = stored(
-        banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members")).where("members > 1"), "bands"
-    )
-    towards = banded.join(shared, "band").where("doc_id <> hub").select("doc_id", "hub").distinct()
+    hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members"))
+    places = stored(banded.join(hubs.where("members > 1").drop("members"), "band"), "places")
+    towards = places.where("doc_id <> hub").select("doc_id", "hub").distinct()
     narrow = own.drop("bands")
     compared = (
         towards.join(narrow.alias("x"), "doc_id")
@@ -245,18 +244,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     joined = components(links)
 
     # What is left: pairs that share a band but are not yet in one component.
-    labelled = own.join(joined.withColumnRenamed("child", "doc_id"), "doc_id", "left").withColumn(
-        "group", F.coalesce("parent", "doc_id")
-    )
-    labelled = stored(labelled.drop("parent"), "labelled")
-    places = labelled.select("doc_id", "group", F.explode("bands").alias("band"))
+    groups = joined.withColumnRenamed("child", "doc_id")
+    group = F.coalesce("parent", "doc_id").alias("group")
     split = stored(
-        places.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("band"),
+        places.join(groups, "doc_id", "left")
+        .select("band", group)
+        .groupBy("band")
+        .agg(F.min("group").alias("least"), F.max("group").alias("most"))
+        .where("least < most")
+        .select("band"),
         "split-bands",
     )
     # Only the few places in such bands take their sketches along.
     places = places.join(split, "band", "left_semi").select("doc_id", "band")
-    rows = stored(places.join(labelled, "doc_id"), "open")
+    rows = stored(places.join(own, "doc_id").join(groups, "doc_id", "left").select("band", group, *own.columns), "open")
     x, y = rows.alias("x"), rows.alias("y")
     first_shared = F.array_min(F.array_intersect("x.bands", "y.bands"))
     across = (
