@@ -20,17 +20,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ids are not among the rejected ones.
+
+    The ids are written first, so Spark knows their size when it plans the
+    join and shuffles the texts only if the ids are too many to broadcast.
+    """
+    return docs.join(stored(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return without(docs, groups.where("doc_id <> component_id"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    dirty = contamination.benchmark_spans(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(dirty, "doc_id", "left_anti")
+    return without(docs, contamination.benchmark_spans(docs, benchmark).where("contaminated"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
