@@ -180,14 +180,11 @@ def shared_gaps(gaps: DataFrame, interval: str = "30m", min_symbols: int = 2) ->
     )
 
 
-def quality_report(candles: DataFrame) -> DataFrame:
-    """Per candle file: rows, time range, five defect counters and the sorted gap list.
+def _counters_and_gaps(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counters of each candle file, and its gaps in long form.
 
-    ``candles`` is the normalized table of all files.  One shuffle clusters
-    rows by file and time bucket; the key groups, the per-file counters and
-    the gaps all come from it.  The gap list of a file is collected into one
-    array because the report's schema asks for it; the long form is
-    :func:`find_gaps`.
+    One shuffle clusters rows by file and time bucket; the key groups, the
+    per-file counters and the gaps all come from it.
     """
     rows = with_defects(candles).withColumn("step_us", step_micros("interval"))
     rows = with_time_bucket(rows).repartition("file_name", "bucket")
@@ -209,7 +206,17 @@ def quality_report(candles: DataFrame) -> DataFrame:
         F.sum("negative").cast("long").alias("negative_rows"),
         F.sum("invalid_ohlc").cast("long").alias("invalid_ohlc_rows"),
     )
-    gaps = neighbour_gaps(keyed, ["file_name"])
+    return per_file, neighbour_gaps(keyed, ["file_name"])
+
+
+def quality_report(candles: DataFrame) -> DataFrame:
+    """Per candle file: rows, time range, five defect counters and the sorted gap list.
+
+    ``candles`` is the normalized table of all files.  The gap list of a file
+    is collected into one array because the report's schema asks for it; the
+    long form is :func:`find_gaps`.
+    """
+    per_file, gaps = _counters_and_gaps(candles)
     gap_lists = gaps.groupBy("file_name").agg(
         F.sort_array(F.collect_list(F.struct("after", "before", "missing_candles"))).alias("gaps")
     )
@@ -228,8 +235,12 @@ def quality_report(candles: DataFrame) -> DataFrame:
     )
 
 
-def audit_summary(report: DataFrame) -> DataFrame:
-    """Critical-defect total, gap count and missing candles per file of a quality report."""
+def audit_summary(candles: DataFrame) -> DataFrame:
+    """Critical-defect total, gap count and missing candles per candle file."""
+    per_file, gaps = _counters_and_gaps(candles)
+    gap_counts = gaps.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("gap_count"), F.sum("missing_candles").alias("missing_candles")
+    )
     critical = (
         F.col("duplicates")
         + F.col("missing_values")
@@ -237,15 +248,14 @@ def audit_summary(report: DataFrame) -> DataFrame:
         + F.col("negative_rows")
         + F.col("invalid_ohlc_rows")
     )
-    missing = F.aggregate("gaps", F.lit(0).cast("long"), lambda acc, g: acc + g["missing_candles"])
-    return report.select(
-        "file",
+    return per_file.join(gap_counts, "file_name", "left").select(
+        F.col("file_name").alias("file"),
         "rows",
         "start",
         "end",
         critical.alias("critical"),
-        F.size("gaps").cast("long").alias("gap_count"),
-        missing.alias("missing_candles"),
+        F.coalesce("gap_count", F.lit(0).cast("long")).alias("gap_count"),
+        F.coalesce("missing_candles", F.lit(0).cast("long")).alias("missing_candles"),
         (critical == 0).alias("passed"),
     )
 
@@ -403,7 +413,7 @@ def enforce_quality(df: DataFrame, profile: str = "ingest", series: DataFrame |
     if profile == "ingest":
         table, key = enforce_quality_gate(df), "file_name"
     elif profile == "audit":
-        table, key = audit_summary(quality_report(df)), "file"
+        table, key = audit_summary(df), "file"
     elif profile == "fetch":
         requested = series if series is not None else df.select("symbol", "interval").distinct()
         table, key = validate_series(df, requested), "symbol"

@@ -225,6 +225,14 @@ def unique_updates(updates: DataFrame, keys: list[str], values: list[str]) -> Da
     return updates.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def effective_updates(updates: DataFrame, target: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The updates that add a key to ``target`` or change one of its values."""
+    new, old = updates.alias("new"), target.select(*keys, *values).alias("old")
+    same = [F.col(f"new.{c}") == F.col(f"old.{c}") for c in keys]
+    same += [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in values]
+    return new.join(old, same, "left_anti")
+
+
 def insert_missing(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Append rows whose keys the target lacks; existing rows win and none are removed.
 

@@ -138,11 +138,11 @@ def notebook_market_analysis(spark: SparkSession, folder: str, target: str | Non
     Scans the candles once into daily bars (written, which also cuts the
     lineage), then derives the overview, quality report, aligned risk
     summary, rolling volatility, return histogram and calendar tables from
-    them and writes each under ``target`` (default: a new folder under the
-    shared checkpoint folder).  Returns one row per written table with its
-    path and row count.
+    them and writes each to a new folder for this run under ``target``
+    (default: the shared checkpoint folder).  Returns one row per written
+    table with its path and row count.
     """
-    out = target or new_run_dir(spark, "analysis")
+    out = new_run_dir(spark, "analysis", target)
     raw30 = of_interval(raw_candles(spark, folder), "30m")
     candles = candles_of(spark, folder)
     written: dict[str, DataFrame] = {}

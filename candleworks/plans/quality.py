@@ -76,25 +76,29 @@ def audit_candle_files(
 ) -> DataFrame:
     """Audit every candle file of one interval and report critical defects and gaps.
 
-    The report is written once (to ``target`` or a new folder under the
-    shared checkpoint folder) and returned from there, so every file is
-    reported before the run can fail.  With ``enforce`` the call raises
+    The report is written once, to a new folder for this run under ``target``
+    or the shared checkpoint folder, and returned from there, so every file
+    is reported before the run can fail.  With ``enforce`` the call raises
     :class:`AuditFailed` when any file did not pass; gaps are logged as
     warnings and never fail a file.  Raises
     :class:`~candleworks.sources.candle_files.NoCandleFiles` when no file of
     the interval exists.
     """
     rows = of_interval(raw_candles(spark, folder), interval)
-    report = quality.quality_report(normalize_candles(rows))
-    summary = quality.audit_summary(report)
-    path = target or f"{new_run_dir(spark, 'audit')}/audit"
+    summary = quality.audit_summary(normalize_candles(rows))
+    path = new_run_dir(spark, "audit", target)
     summary.write.mode("errorifexists").parquet(path)
     written = spark.read.schema(summary.schema).parquet(path)
-    stats = written.agg(F.count(F.lit(1)).alias("files"), F.count_if(~F.col("passed")).alias("failed")).first()
+    stats = written.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(~F.col("passed")).alias("failed"),
+        F.count_if(F.col("gap_count") > 0).alias("with_gaps"),
+        F.sum("missing_candles").alias("missing"),
+    ).first()
     if stats["files"] == 0:
         raise NoCandleFiles(f"no candle file of interval {interval!r}")
-    for row in written.filter(F.col("gap_count") > 0).select("file", "gap_count", "missing_candles").toLocalIterator():
-        log.warning("%s: %d gaps, %d missing candles", row["file"], row["gap_count"], row["missing_candles"])
+    if stats["with_gaps"]:
+        log.warning("%d files lack %d candles; gaps by file are in %s", stats["with_gaps"], stats["missing"], path)
     if enforce and stats["failed"]:
         raise AuditFailed(f"{stats['failed']} of {stats['files']} candle files failed the audit; report in {path}")
     return written

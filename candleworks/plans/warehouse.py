@@ -208,15 +208,26 @@ def write_warehouse(spark: SparkSession, folder: str, target: str | None = None)
 FACT_PARTITION = "part_month"
 
 
+def _months(rows: DataFrame) -> set[str]:
+    """Months of intraday rows, as the fact's partitions name them."""
+    return {str(r[0]) for r in rows.select(warehouse.fact_month()).distinct().collect()}
+
+
+def _rows_of_months(fact: DataFrame, fact_parts: dict[str, str], months: set[str]) -> DataFrame:
+    paths = [path for month, path in sorted(fact_parts.items()) if month in months]
+    return fact.sparkSession.read.schema(fact.schema).parquet(*paths) if paths else fact.limit(0)
+
+
 def merge_fact(
     snapshot: Snapshot, fact: DataFrame, updates: DataFrame, fact_parts: dict[str, str] | None
 ) -> DataFrame:
-    """Upsert intraday rows into the fact, rewriting only the months they touch.
+    """Upsert intraday rows into the fact, rewriting only the months they change.
 
     The fact is stored partitioned by month.  When the current fact is such a
-    partitioned table (``fact_parts`` maps months to folders), only the
-    months present in the updates are read, merged and written; every other
-    month is carried into the snapshot by reference.  A plain table is
+    partitioned table (``fact_parts`` maps months to folders), updates equal
+    to the stored rows are dropped, and only the months of the others are
+    merged and written; every other month is carried into the snapshot by
+    reference, so loading unchanged files again rewrites nothing.  A plain table is
     merged whole and written partitioned.  New ids start above the largest
     id of the whole fact.
     """
@@ -225,11 +236,11 @@ def merge_fact(
     if fact_parts is None:
         target, carry = fact, {}
     else:
-        touched = {str(r[0]) for r in updates.select(warehouse.fact_month()).distinct().collect()}
-        carry = {m: p for m, p in fact_parts.items() if m not in touched}
-        paths = [p for m, p in sorted(fact_parts.items()) if m in touched]
-        spark = fact.sparkSession
-        target = spark.read.schema(fact.schema).parquet(*paths) if paths else fact.limit(0)
+        before = _rows_of_months(fact, fact_parts, _months(updates))
+        updates = materialize(warehouse.effective_updates(updates, before, warehouse.FACT_KEYS, MARKET_COLUMNS))
+        changed = _months(updates)
+        carry = {month: path for month, path in fact_parts.items() if month not in changed}
+        target = _rows_of_months(fact, fact_parts, changed)
     merged = warehouse.upsert_fact_ohlcv(target, updates, start_id=start)
     return snapshot.write_partitioned(
         "fact_ohlcv", merged.withColumn(FACT_PARTITION, warehouse.fact_month()), FACT_PARTITION, carry
@@ -247,14 +258,15 @@ def load_candle_files(
 
     Writes, in order, the gate report, the symbol, date and datetime
     dimensions and the intraday fact into ``snapshot`` (not published here)
-    and returns the written tables.  Files the gate rejects are logged and
-    not loaded.  ``fact_parts`` (the month folders of a partitioned current
+    and returns the written tables.  Files the gate rejects are not
+    loaded.  ``fact_parts`` (the month folders of a partitioned current
     fact) limits the fact rewrite to the months the files touch.
     """
     files = of_interval(raw, interval)
     gate = snapshot.write("load_gate", enforce_quality_gate(files))
-    for row in gate.filter(~F.col("passed")).toLocalIterator():
-        log.warning("not loaded: %s (%s)", row["file_name"], ", ".join(row["reasons"]))
+    rejected = gate.filter(~F.col("passed")).count()
+    if rejected:
+        log.warning("%d candle files not loaded; reasons are in %s", rejected, snapshot.paths["load_gate"])
     passing = files.join(gate.filter(F.col("passed")).select("file_name"), "file_name", "left_semi")
     candles = normalize_candles(passing)
     dates, datetimes = insert_missing_dimensions(current["dim_date"], current["dim_datetime"], candles)
@@ -279,14 +291,14 @@ def load_candle_files(
     }
 
 
-def refresh_daily_tables(tables: dict[str, DataFrame], snapshot: Snapshot) -> DataFrame:
-    """Recompute daily bars from the intraday fact and upsert them into the daily fact."""
-    recomputed = resample.rollup_daily(tables["fact_ohlcv"], tables["dim_datetime"], tables["dim_date"])
+def refresh_daily_tables(tables: dict[str, DataFrame], snapshot: Snapshot, interval: str = "30m") -> DataFrame:
+    """Recompute daily bars from the intraday candles of ``interval`` and upsert them into the daily fact."""
+    recomputed = resample.rollup_daily(tables["fact_ohlcv"], tables["dim_datetime"], tables["dim_date"], interval)
     merged = warehouse.refresh_daily(tables["fact_ohlcv_daily"], recomputed)
     return snapshot.write("fact_ohlcv_daily", merged)
 
 
-# Mark naming the intraday fact a snapshot's daily fact was rolled up from.
+# Mark naming the interval and the intraday fact a snapshot's daily fact was rolled up from.
 DAILY_SYNCED = "daily_rolled_from"
 
 
@@ -297,12 +309,11 @@ class Current:
         if store.current() is not None:
             refs = store.tables()
             self.fact_parts = store.parts("fact_ohlcv")
-            # The daily fact is known to equal the rollup of this intraday fact.
-            self.daily_in_sync = store.marks().get(DAILY_SYNCED) == refs["fact_ohlcv"]
+            self.rolled_from = store.marks().get(DAILY_SYNCED)
         else:
             refs = {name: table_path(folder, name) for name in WAREHOUSE_TABLES}
             self.fact_parts = None
-            self.daily_in_sync = False
+            self.rolled_from = None
         self.refs = refs
         self.tables = {name: read_ref(spark, refs[name]) for name in WAREHOUSE_TABLES}
 
@@ -358,7 +369,7 @@ def refresh_daily_fact(spark: SparkSession, folder: str, target: str | None = No
     for name in ("dim_symbol", "dim_date", "dim_datetime", "dim_season", "fact_ohlcv"):
         snapshot.keep(name, current.refs[name])
     refresh_daily_tables(current.tables, snapshot)
-    snapshot.mark(DAILY_SYNCED, snapshot.paths["fact_ohlcv"])
+    snapshot.mark(DAILY_SYNCED, f"30m {snapshot.paths['fact_ohlcv']}")
     publish_checked(snapshot)
     return store.read("fact_ohlcv_daily")
 
@@ -374,11 +385,11 @@ def incremental_warehouse_load(
     loaded = load_candle_files(raw_candles(spark, folder), current.tables, snapshot, interval, current.fact_parts)
     dim_season = snapshot.keep("dim_season", current.refs["dim_season"])
     tables = {**loaded, "dim_season": dim_season, "fact_ohlcv_daily": current.tables["fact_ohlcv_daily"]}
-    if current.daily_in_sync and "fact_ohlcv" in snapshot.changed:
+    if current.rolled_from == f"{interval} {current.refs['fact_ohlcv']}":
         # Daily rows of untouched months already equal their rollup; roll up only the rewritten months.
         tables["fact_ohlcv"] = snapshot.changed["fact_ohlcv"]
-    refresh_daily_tables(tables, snapshot)
-    snapshot.mark(DAILY_SYNCED, snapshot.paths["fact_ohlcv"])
+    refresh_daily_tables(tables, snapshot, interval)
+    snapshot.mark(DAILY_SYNCED, f"{interval} {snapshot.paths['fact_ohlcv']}")
     publish_checked(snapshot)
     daily = store.read("fact_ohlcv_daily")
     named = named_daily_bars(daily, store.read("dim_symbol"), store.read("dim_date"))

@@ -24,10 +24,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run used, under the shared folder, for one run of ``job``."""
+def new_run_dir(spark: SparkSession, job: str, parent: str | None = None) -> str:
+    """A folder no earlier run used, for one run of ``job``, under ``parent`` or else the shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{shared_dir(spark)}/candleworks/{job}-{stamp}-{uuid.uuid4().hex[:12]}"
+    parent = parent.rstrip("/") if parent else f"{shared_dir(spark)}/candleworks"
+    return f"{parent}/{job}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

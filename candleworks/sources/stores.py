@@ -169,16 +169,17 @@ class Snapshot:
         ``df`` holds the new contents of the partitions it touches, with the
         partition value in ``part_col``; ``carry`` maps untouched partition
         values to the folders of an earlier snapshot.  Returns the whole table.
+        Rows are clustered by partition first, in pieces of Spark's advisory
+        size, so the number of files follows the data and not the tasks.
         """
         spark = self.store.spark
         base = self.store.table_path(self.id, name)
-        df.write.mode("errorifexists").partitionBy(part_col).parquet(f"{base}/data")
+        df.hint("rebalance", part_col).write.mode("errorifexists").partitionBy(part_col).parquet(f"{base}/data")
         body = T.StructType([f for f in df.schema.fields if f.name != part_col])
         spark.createDataFrame([], body).write.mode("errorifexists").parquet(f"{base}/schema")
         written = spark.read.schema(df.schema).parquet(f"{base}/data")
-        # Partition folders come from the file listing Spark already holds; no job runs.
-        folders = {f.rsplit("/", 1)[0] for f in written.inputFiles()}
-        parts = {folder.rsplit(f"{part_col}=", 1)[1]: folder for folder in folders}
+        values = [str(row[0]) for row in written.select(part_col).distinct().collect()]
+        parts = {value: f"{base}/data/{part_col}={value}" for value in values}
         parts.update(carry)
         spark.createDataFrame(sorted(parts.items()), "part string, path string").coalesce(1).write.mode(
             "errorifexists"
@@ -189,7 +190,12 @@ class Snapshot:
         return spark.read.schema(body).parquet(*paths)
 
     def keep(self, name: str, path: str) -> DataFrame:
-        """Carry an unchanged table into the snapshot by reference, without copying it."""
+        """Carry an unchanged table into the snapshot: by reference within the store, else as a copy.
+
+        A published table must not change when somebody replaces the folder it was loaded from.
+        """
+        if not path.removeprefix(PARTS_PREFIX).startswith(f"{self.store.root}/"):
+            return self.write(name, read_ref(self.store.spark, path))
         self.paths[name] = path
         return read_ref(self.store.spark, path)
 
@@ -251,6 +257,7 @@ class CandleStore:
         path = f"{self.root}/data/run={run}"
         (
             candles.withColumns({c: F.when(F.col(c) == "", self.BLANK).otherwise(F.col(c)) for c in ("interval", "symbol")})
+            .hint("rebalance", "interval", "symbol")
             .sortWithinPartitions("interval", "symbol", "open_time")
             .write.mode("errorifexists")
             .partitionBy("interval", "symbol")

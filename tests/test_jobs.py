@@ -96,14 +96,16 @@ def test_a_correction_changes_one_daily_row(spark, scratch):
     assert store.current() not in parts["202302"] and store.current() in parts["202303"]
 
 
-def test_loading_into_an_existing_warehouse_rewrites_only_touched_months(spark, data_root, scratch):
+def test_loading_unchanged_files_again_rewrites_no_month(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.01")
     target = f"{scratch}/wh"
     first = jobs.load_warehouse(spark, folder, target).orderBy("ohlcv_id").collect()
     months_before = WarehouseStore(spark, target).parts("fact_ohlcv")
     second = jobs.load_warehouse(spark, folder, target).orderBy("ohlcv_id").collect()
     assert first == second
-    assert sorted(WarehouseStore(spark, target).parts("fact_ohlcv")) == sorted(months_before)
+    store = WarehouseStore(spark, target)
+    assert store.parts("fact_ohlcv") == months_before
+    assert all(path.removeprefix("parts:").startswith(target) for path in store.tables().values())
 
 
 def test_rejected_files_are_not_loaded(spark, scratch):
@@ -150,10 +152,10 @@ def test_write_candle_files_is_repeatable(spark, data_root, scratch):
 
 def test_audit_fails_only_when_enforced(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
-    report = quality.audit_candle_files(spark, folder, target=f"{scratch}/a1")
+    report = quality.audit_candle_files(spark, folder, target=f"{scratch}/audits")
     assert report.filter(~F.col("passed")).count() >= 1
     with pytest.raises(quality.AuditFailed):
-        quality.audit_candle_files(spark, folder, enforce=True, target=f"{scratch}/a2")
+        quality.audit_candle_files(spark, folder, enforce=True, target=f"{scratch}/audits")
 
 
 def test_stream_daily_bars_survive_a_restart(spark, data_root, scratch):
