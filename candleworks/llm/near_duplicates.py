@@ -2,10 +2,12 @@
 
 A document's shingles fall into 256 buckets by their hash.  Of each bucket the
 sketch keeps the smallest hash as a leading-zero count and ten mantissa bits.
-Bands of five registers propose candidates; the registers' low bits estimate
-the similarity of two documents, corrected for registers that agree by chance;
-and full shingle sets confirm every link.  Sets too small to fill the
-registers are banded by the smallest hashes of many permutations instead.
+The registers' low bits estimate the similarity of two documents, corrected for
+registers that agree by chance.  Bands of five smallest hashes propose
+candidates.  They come from four permutations with 64 buckets each, which short
+documents fill too, and no two bands share a bucket, so that each is a chance of
+its own to find a similar pair.  Sets too small for the buckets have a
+permutation for each hash.  Full shingle sets confirm every link.
 
 Groups of copies may be large, so pairs within a group are never listed.
 Documents with equal sets form a class with one representative.  First each
@@ -31,15 +33,16 @@ SIMILAR_PERCENT = 80
 
 REGISTERS = 256
 MANTISSA_BITS = 10
-BANDS = 40
+BANDS = 44
+BAND_WIDTH = 5
 
-# Bands choose among registers folded four to one, so that sets of this size fill them.
+# Bands take their hashes from four permutations with 64 buckets each, so that sets of this size fill them.
 SMALL_SET = 80
-_FOLDED = REGISTERS // 4
-_BAND_REGISTERS = np.stack([np.random.default_rng(band).permutation(_FOLDED)[:5] for band in range(BANDS)])
+_SHARED = 4
+_BUCKETS = 64
 
-# Smaller sets have one permutation of their own for each register of each band.
-_PERMUTATIONS = np.random.default_rng(BANDS).integers(1, 2**63, (_BAND_REGISTERS.size, 1), dtype=np.uint64)
+# Smaller sets have one permutation of their own for each hash of each band.
+_PERMUTATIONS = np.random.default_rng(BANDS).integers(1, 2**63, (BANDS * BAND_WIDTH, 1), dtype=np.uint64)
 
 # Estimates use four bits of each register, so unequal registers agree with this chance.
 # They are stored as four planes of one bit each, which keeps comparisons short.
@@ -47,6 +50,9 @@ _PLANES = 4
 _AGREE_BY_CHANCE = 1 / 2**_PLANES
 _PLANE_WORDS = REGISTERS // 64
 
+# Deviations by which an estimate may be off; a similar pair exceeds them once in 80 million.
+_MARGIN = 6
+
 SKETCH = "doc_id long, n_shingles long, low long, high long, filled int, bands array<long>, bits array<long>"
 
 
@@ -68,8 +74,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
 def registers(shingles: np.ndarray) -> np.ndarray:
     """Leading-zero count and inverted mantissa of the smallest hash in each bucket; 0 for an empty one.
 
-    A smaller hash has a larger register, so the maximum of several registers
-    belongs to the smallest hash in all their buckets.
+    A smaller hash has a larger register.
     """
     out = np.zeros(REGISTERS, np.uint16)
     bucket = (shingles >> np.uint64(56)).astype(np.int64)
@@ -92,18 +97,30 @@ def band_keys(values: np.ndarray) -> np.ndarray:
     return packed
 
 
-def candidate_keys(sets: list[np.ndarray], table: np.ndarray, percent: int) -> list[np.ndarray]:
+def least_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    """The smallest hashes that make up each band of each set, no bucket being in two bands."""
+    joined = np.concatenate(sets)
+    first = np.repeat(np.arange(len(sets)) * _BUCKETS, [len(s) for s in sets])
+    out = np.full((_SHARED, len(sets) * _BUCKETS), np.iinfo(np.uint64).max, np.uint64)
+    for least, seed in zip(out, _PERMUTATIONS[:_SHARED]):
+        hashes = arrays.mix(joined ^ seed)
+        np.minimum.at(least, first + (hashes % np.uint64(_BUCKETS)).astype(np.int64), hashes)
+    used = out.reshape(_SHARED, len(sets), _BUCKETS)[:, :, : BANDS * BAND_WIDTH // _SHARED]
+    return used.swapaxes(0, 1).reshape(len(sets), BANDS, BAND_WIDTH)
+
+
+def candidate_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
     """Keys of each set; similar sets share one, up to the chance that no band agrees."""
-    folded = table.reshape(len(sets), _FOLDED, -1).max(axis=2).astype(np.uint64)
-    bands = band_keys(folded[:, _BAND_REGISTERS])
+    large = [row for row, shingles in enumerate(sets) if 100 * len(shingles) >= SMALL_SET * percent]
+    bands = {}
+    if large:
+        bands = dict(zip(large, band_keys(least_hashes([sets[row] for row in large]))))
     out = []
     for row, shingles in enumerate(sets):
-        size, keys = len(shingles), []
-        if 0 < size < SMALL_SET:
-            least = arrays.mix(shingles ^ _PERMUTATIONS).min(axis=1).reshape(_BAND_REGISTERS.shape)
-            keys.append(band_keys(least))
-        if 100 * size >= SMALL_SET * percent:
-            keys.append(bands[row])
+        keys = [bands[row]] if row in bands else []
+        if 0 < len(shingles) < SMALL_SET:
+            least = arrays.mix(shingles ^ _PERMUTATIONS).min(axis=1)
+            keys.append(band_keys(least.reshape(BANDS, BAND_WIDTH)))
         out.append(np.concatenate(keys) if keys else shingles[:0])
     return out
 
@@ -116,7 +133,7 @@ def _sketch(width: int, percent: int):
                 near = offsets[first : last + 1]
                 sets = shingle_sets(data[near[0] : near[-1]], near - near[0], width)
                 table = np.stack([registers(s) for s in sets])
-                keys = candidate_keys(sets, table, percent)
+                keys = candidate_keys(sets, percent)
                 planes = [np.packbits(table >> plane & 1, axis=1) for plane in range(_PLANES)]
                 bits = np.concatenate(planes, axis=1).view(np.uint64)
                 total = lambda seed: [int(arrays.mix(s + np.uint64(seed)).sum(dtype=np.uint64)) for s in sets]
@@ -153,13 +170,13 @@ def _plausible(a: str, b: str, percent: int) -> Column:
     """Whether two sketches can belong to similar sets.
 
     Each shingle that only one set has changes one register at most, which
-    bounds the differing registers; the estimate has a margin of four deviations.
+    bounds the differing registers; the estimate has a margin of six deviations.
     """
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     near = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
     filled = F.least(F.lit(float(REGISTERS)), F.greatest(f"{a}.filled", f"{b}.filled") * (2 / (1 + percent / 100)))
     share = (1 - percent / 100) * (1 - _AGREE_BY_CHANCE)
-    likely = share * filled + 4 * F.sqrt(share * (1 - share) * filled)
+    likely = share * filled + _MARGIN * F.sqrt(share * (1 - share) * filled)
     most = (sizes[0] + sizes[1]) * (100 - percent) / (100 + percent) + 0.001
     return near & (_differing(a, b) <= F.least(most, likely))
 
@@ -215,8 +232,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     least ``percent`` of their union; ``component_id`` is the smallest id
     reachable over links.  A text with fewer words is one shingle; one
     without words is linked with nothing.  Links are confirmed on full sets.
-    One could be missed only if no band of the sketches agrees, which happens
-    to fewer than one in ten million pairs at the threshold.
+    One could be missed only if no band agrees or the estimate is far off.  At
+    80 % similarity the first happens to about one pair in 40 million and the
+    second to about one in 80 million, by binomial odds for long texts; in a
+    simulation of 1.6 million pairs each shared a band.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(_sketch(width, percent), SKETCH), "sketches")

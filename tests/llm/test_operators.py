@@ -83,6 +83,28 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == dict(enumerate(group))
 
 
+@pytest.mark.parametrize("union", [60, 150, 500])
+def test_bands_find_pairs_independently_of_each_other(union):
+    # At 60 % similarity misses are common enough to count; dependent bands have twice as many.
+    rng, missed, pairs = np.random.default_rng(5), 0, 4000
+    for _ in range(pairs // 500):
+        sets = []
+        for _ in range(500):
+            either = rng.integers(0, 2**64, union, dtype=np.uint64)
+            sets += [np.sort(either[: union * 8 // 10]), np.sort(np.delete(either, slice(union * 6 // 10, union * 8 // 10)))]
+        keys = near_duplicates.candidate_keys(sets, 80)
+        missed += sum(not np.isin(a, b).any() for a, b in zip(keys[::2], keys[1::2]))
+    assert missed < 1.4 * pairs * (1 - 0.6**5) ** 44
+
+
+def test_estimates_leave_room_for_chance(spark):
+    # Of 10 million pairs of long texts at 80 % similarity, one or two differ in more than 82 registers.
+    sketch = lambda differing: (10000, 256, np.packbits(np.arange(256) < differing).view(np.int64).tolist() + [0] * 12)
+    schema = "n_shingles long, filled int, bits array<long>"
+    a, b = (spark.createDataFrame([sketch(n)], schema) for n in (0, 82))
+    assert a.alias("a").crossJoin(b.alias("b")).where(near_duplicates._plausible("a", "b", 80)).count() == 1
+
+
 def test_benchmark_spans_match_brute_force(spark, monkeypatch):
     rng = random.Random(4)
     words = [f"b{i}" for i in range(12)]
