@@ -15,8 +15,15 @@ from candleworks.llm.scratch import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are in no language; fill in the language where it is missing."""
-    found = language.predict(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    """Drop documents that are in no language; fill in the language where it is missing.
+
+    If the corpus names no language to learn from, every text with a letter is
+    kept, as of unknown language.
+    """
+    model = language.fit(docs)
+    # Only a text without letters has score 0.
+    spoken = F.col("score") > 0 if model.languages == [language.UNKNOWN] else F.col("lang_pred") != language.UNKNOWN
+    found = language.predict(docs, model).where(spoken)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

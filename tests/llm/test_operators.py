@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from candleworks.llm import chat, contamination, language, near_duplicates, packing, pii, quality, toxicity
 from candleworks.llm.links import components
 
@@ -145,6 +146,12 @@ def test_languages_of_unseen_texts(spark):
     assert language.predict(docs(spark, ["abc"]), language.fit(known.limit(0))).count() == 1
 
 
+def test_texts_are_kept_when_no_language_is_named(spark):
+    table = spark.createDataFrame([(i, t, None) for i, t in enumerate(["a clean text", "字", None, "", "12 !"])], "doc_id long, text string, lang string")
+    rows = corpus_pipeline.identify_language(spark, table, "").orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(0, "a clean text", "und"), (1, "字", "und")]
+
+
 def test_toxic_texts_are_found_from_positive_examples_only(spark):
     rng = random.Random(7)
     plain = [f"p{i}" for i in range(60)]
