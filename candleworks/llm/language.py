@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candleworks.llm import arrays
+from candleworks.llm.scratch import stored
 
 UNKNOWN = "und"
 GRAMS = (1, 2, 3)
@@ -83,23 +84,27 @@ def _presence_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"lang": batch.column("lang"), "seen": pa.array([r.tobytes() for r in packed], pa.binary())})
 
 
-def fit(docs: DataFrame, per_language: int = 500, landmarks: int = 300, ridge: float = 1e-2) -> LanguageModel:
+def fit(
+    docs: DataFrame, per_language: int = 500, landmarks: int = 300, ridge: float = 1e-2, sample_rows: int = 8000
+) -> LanguageModel:
     """Learn from about ``per_language`` documents of each known language.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; rows without text or
     language are left out.  Documents are chosen by a hash of their id.  Each
     is reduced to a presence vector of one kilobyte before it reaches the
     driver, so neither long texts nor more documents enlarge what is gathered.
+    With many languages each has fewer documents, so that all together have
+    about ``sample_rows``, but every language has at least one.
     """
     known = docs.where("lang is not null and text is not null and length(text) > 0").select("doc_id", "text", "lang")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()}
-    if not counts:
+    known = known.withColumn("place", F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)))
+    counts = stored(known.groupBy("lang").agg(F.count("*").alias("documents"), F.min("place").alias("least")), "languages")
+    found = counts.count()
+    if not found:
         return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS), np.float32), np.zeros((1, 1), np.float32))
-    share = F.lit(0.0)
-    for language, count in counts.items():
-        share = F.when(F.col("lang") == language, per_language / count).otherwise(share)
-    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.where(place < share).select("text", "lang").mapInArrow(_presence_rows, "lang string, seen binary")
+    share = min(per_language, sample_rows / found) / F.col("documents")
+    chosen = (F.col("place") / float(1 << 30) < share) | (F.col("place") == F.col("least"))
+    sample = known.join(counts, "lang").where(chosen).select("text", "lang").mapInArrow(_presence_rows, "lang string, seen binary")
     rows = sorted((r["lang"], bytes(r["seen"])) for r in sample.collect())
     languages = sorted({language for language, _ in rows})
     seen = normalised(np.unpackbits(np.frombuffer(b"".join(b for _, b in rows), np.uint8).reshape(len(rows), -1), axis=1))
@@ -109,12 +114,13 @@ def fit(docs: DataFrame, per_language: int = 500, landmarks: int = 300, ridge: f
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-6))
     features = (seen @ marks.T) @ whiten
-    labels = np.array([[1.0 if language == own else -1.0 for language in languages] for own, _ in rows])
     # Each language weighs the same however many documents it has.
-    sizes = np.array([sum(own == other for other, _ in rows) for own in languages], float)
-    weight = np.array([1 / sizes[languages.index(own)] for own, _ in rows])[:, None]
+    _, first, sizes = np.unique([own for own, _ in rows], return_index=True, return_counts=True)
+    weight = np.repeat(1 / sizes, sizes)[:, None]
     normal = features.T @ (features * weight) + ridge * np.eye(features.shape[1]) / len(languages)
-    solution = whiten @ np.linalg.solve(normal, features.T @ (labels * weight))
+    # Labels are 1 for a text's own language and -1 for all others.
+    means = np.add.reduceat(features * weight, first)
+    solution = whiten @ np.linalg.solve(normal, (2 * means - means.sum(axis=0)).T)
     return LanguageModel(languages, marks, solution.astype(np.float32))
 
 

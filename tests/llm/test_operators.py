@@ -146,6 +146,16 @@ def test_languages_of_unseen_texts(spark):
     assert language.predict(docs(spark, ["abc"]), language.fit(known.limit(0))).count() == 1
 
 
+def test_rare_languages_are_learned_too(spark):
+    # Made-up languages, each with letters of its own; the last ones have the fewest documents.
+    speak = lambda lang: " ".join(chr(0x4E00 + 20 * lang + i % 20) * 2 for i in range(40))
+    rows = [(n, speak(lang), f"l{lang:03}") for n, lang in enumerate([*range(230), *range(210)])]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=100)
+    assert model.languages == [f"l{lang:03}" for lang in range(230)]
+    found = language.predict(docs(spark, [speak(lang) for lang in range(230)]), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == model.languages
+
+
 def test_texts_are_kept_when_no_language_is_named(spark):
     table = spark.createDataFrame([(i, t, None) for i, t in enumerate(["a clean text", "字", None, "", "12 !"])], "doc_id long, text string, lang string")
     rows = corpus_pipeline.identify_language(spark, table, "").orderBy("doc_id").collect()
