@@ -5,7 +5,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.llm import chat, contamination, language, near_duplicates, packing, pii, quality, substrings, suffixes, toxicity
+from candleworks.llm import (
+    bpe,
+    chat,
+    contamination,
+    language,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    spelling,
+    substrings,
+    suffixes,
+    toxicity,
+
+)
 
 TOXIC_SCORE = 0.3
 HELD_OUT_FOLD = 2
@@ -93,3 +107,29 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, folder: str, key: str = "surrogates") -> DataFrame:
     """Each document's text with surrogates for personal data and secrets; use a ``key`` of your own."""
     return pii.replace_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def group_spelling_variants(docs: DataFrame) -> DataFrame:
+    """Usual spelling of every frequent word of the documents."""
+    return spelling.group_variants(spelling.count_words(docs))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened components of every embedding, one row per vector and component."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that the environment
+    variable ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = bpe.decode(bpe.encode(_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
