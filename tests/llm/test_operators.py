@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -207,6 +208,29 @@ def test_personal_data_is_replaced_consistently(spark):
     assert rows[1].lower().startswith(address.lower())
 
 
+def test_texts_without_letters_to_replace_and_endless_addresses(spark):
+    # Made up: a masked password, an address in Chinese letters, and addresses of a megabyte.
+    texts = [
+        "password: ******** and password: ********",
+        "写信给 张伟@例子.公司 吧",
+        "a@b" + ".c" * 500_000,
+        "a." * 500_000 + "a@b.com",
+        "a-" * 500_000,
+    ]
+    table = docs(spark, texts).withColumns({name: F.lit(7) for name in ("_map", "_names", "_doc", "row", "body", "doc")})
+    found = pii.replace_personal_data(table, "key")
+    assert found.columns == table.columns
+    rows = [r for r in found.orderBy("doc_id").collect()]
+    assert {r["_map"] for r in rows} == {7} and [r["doc_id"] for r in rows] == list(range(5))
+    masked = re.fullmatch(r"password: (\w{8}) and password: (\w{8})", rows[0]["text"])
+    assert masked and masked[1] == masked[2]
+    address = re.fullmatch(r"写信给 (\S+)@(\S+)\.公司 吧", rows[1]["text"])
+    assert address and address[1] != "张伟" and address[2] != "例子"
+    assert all("一" <= c <= "龥" for c in address[1] + address[2])
+    assert len(rows[2]["text"]) == len(texts[2]) and rows[2]["text"] != texts[2]
+    assert rows[4]["text"] == texts[4]
+
+
 def test_surrogates_stay_distinct_when_names_run_out(spark):
     names = [f"{a}{b}a" for a in "bcdfghjklmnpqrstvwxyz" for b in "aeiou"]
     rows = pii.surrogates(spark.createDataFrame([(n,) for n in names], "original string"), "key").collect()
