@@ -11,6 +11,7 @@ which need no padding.
 
 import os
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from itertools import chain
 
@@ -25,7 +26,7 @@ WINDOW = 4096
 END_OF_DOCUMENT = 2
 
 PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, moved boolean, ids array<int>"
 )
 
 # Texts of these characters are the same after normalisation but for case, so equal words have equal ids.
@@ -41,7 +42,8 @@ class WordTokenizer:
     Texts with characters that normalisation may change are encoded whole.
     """
 
-    MOST_WORDS = 1_000_000
+    # A known word takes up to 500 bytes, and workers keep their words from task to task.
+    MOST_WORDS = 600_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -107,7 +109,7 @@ def tokenizer(path: str) -> WordTokenizer:
     return _TOKENIZERS[path]
 
 
-Piece = tuple[int, int, np.ndarray, int]  # document, start within it, ids, tokens of the document
+Piece = tuple[int, int, np.ndarray, int, bool]  # document, start within it, ids, tokens of the document, moved at the end
 
 
 class SumOfSquares:
@@ -140,27 +142,43 @@ class SumOfSquares:
         self.open.setdefault(level + size, []).append(held)
         return None
 
-    def rest(self) -> Iterator[Piece]:
-        for level in sorted(self.open):
-            for held in self.open[level]:
-                yield from held
-
-
-def _cut(pieces: Iterator[Piece], window: int) -> Iterator[list[Piece]]:
-    """Sequences of full length from the given pieces, then ones whose lengths are powers of two."""
-    waiting = list(pieces)
-    total = sum(len(p[2]) for p in waiting)
-    sizes = [window] * (total // window) + [1 << b for b in range(window.bit_length(), -1, -1) if total % window >> b & 1]
-    waiting.reverse()
-    for size in sizes:
-        held, room = [], size
-        while room:
-            doc, start, ids, tokens = waiting.pop()
-            held.append((doc, start, ids[:room], tokens))
-            if len(ids) > room:
-                waiting.append((doc, start + room, ids[room:], tokens))
-            room -= min(room, len(ids))
-        yield held
+    def rest(self) -> list[list[Piece]]:
+        """The windows still open, the fullest first."""
+        return [held for level in sorted(self.open, reverse=True) for held in self.open[level]]
+
+
+def _take(waiting: list[Piece], room: int) -> list[Piece]:
+    """Pieces of ``room`` tokens in all from the end of a list, the last one cut if need be."""
+    held = []
+    while room and waiting:
+        doc, start, ids, tokens, _ = waiting.pop()
+        held.append((doc, start, ids[:room], tokens, True))
+        if len(ids) > room:
+            waiting.append((doc, start + room, ids[room:], tokens, True))
+        room -= min(room, len(ids))
+    return held
+
+
+def _close(windows: list[list[Piece]], window: int) -> Iterator[list[Piece]]:
+    """Full windows from open ones, the fullest first, then sequences whose lengths are powers of two."""
+    windows = deque(windows)
+    spare: list[Piece] = []
+    while windows:
+        held = windows.popleft()
+        while room := window - sum(len(piece[2]) for piece in held):
+            if not spare:
+                if not windows:
+                    break
+                spare = windows.pop()
+            held += _take(spare, room)
+        if room:
+            spare = held
+        else:
+            yield held
+    left = sum(len(piece[2]) for piece in spare)
+    for bit in range(window.bit_length(), -1, -1):
+        if left >> bit & 1:
+            yield _take(spare, 1 << bit)
 
 
 def _pack(path: str, window: int, end_id: int):
@@ -179,6 +197,7 @@ def _pack(path: str, window: int, end_id: int):
                 "doc_tokens": pa.array([p[3] for p in pieces], pa.int64()),
                 "sequence_id": pa.array(number, pa.int64()),
                 "offset": pa.array(offsets, pa.int64()),
+                "moved": pa.array([p[4] for p in pieces], pa.bool_()),
                 "ids": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), ids),
             }
         )
@@ -194,14 +213,14 @@ def _pack(path: str, window: int, end_id: int):
                 for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
                     ids = np.append(ids, np.uint32(end_id))
                     for start in range(0, len(ids), window):
-                        full = levels.place((doc, start, ids[start : start + window], len(ids)))
+                        full = levels.place((doc, start, ids[start : start + window], len(ids), False))
                         if full:
                             ready.append((next_id, full))
                             next_id += 1
                 if len(ready) > 256:
                     yield rows(ready)
                     ready = []
-        for held in _cut(levels.rest(), window):
+        for held in _close(levels.rest(), window):
             ready.append((next_id, held))
             next_id += 1
         for first in range(0, len(ready), 256):
@@ -220,7 +239,8 @@ def pack_documents(
     alone.  Returns one row per piece of a document: the document and the
     piece's ``start`` in it, its ``length``, the checksum of its ``ids`` (as
     little-endian unsigned 32-bit integers), ``doc_tokens`` and its place,
-    ``sequence_id`` and ``offset``.  Every id is in exactly one piece, and the
+    ``sequence_id`` and ``offset``; ``moved`` marks pieces that left the window
+    they were first placed in to complete another.  Every id is in exactly one piece, and the
     pieces of a sequence follow each other without gaps.  Sequences are full,
     or their length is a power of two.  Repeated documents are packed as often
     as they occur.
