@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from candleworks.llm import arrays
 
-BUCKETS = 1 << 16
-GRAM = 3
-THRESHOLD = -0.1
+BITS = 20
+BUCKETS = 1 << BITS
+GRAM = 4
+THRESHOLD = -0.5
 CORPUS_PART = 0.001
 
+# Trusted documents to learn from; their ids are few enough to send to every task.
+TRUSTED_DOCS = 20_000
+
 LEAST_WORDS = 10
 REPEATED_WORDS_PERCENT = 20
 REPEAT_WINDOW = 5
@@ -32,36 +36,32 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Text and bucket of every character n-gram; white space counts as one blank, letter case is ignored."""
     folded = np.where(arrays.NOT_BLANK[data], arrays.LOWER[data], 0x20)
     starts = arrays.window_starts(offsets, GRAM)
-    buckets = (arrays.rolling(arrays.byte_hashes(folded), GRAM) >> np.uint64(48)).astype(np.int64)
+    buckets = (arrays.rolling(arrays.byte_hashes(folded), GRAM) >> np.uint64(64 - BITS)).astype(np.int64)
     return np.searchsorted(offsets, starts, "right") - 1, buckets[starts]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((2, BUCKETS), np.int64)
+    totals = np.zeros(BUCKETS, np.int64)
     for batch in batches:
         data, offsets = arrays.text_column(batch, "text")
-        trusted = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
         for first, last in arrays.blocks(offsets):
             near = offsets[first : last + 1]
-            text, bucket = _grams(data[near[0] : near[-1]], near - near[0])
-            totals[0] += np.bincount(bucket, minlength=BUCKETS)
-            totals[1] += np.bincount(bucket[trusted[first:last][text]], minlength=BUCKETS)
-    seen = np.flatnonzero(totals[0])
-    yield pa.record_batch({"bucket": seen, "corpus": totals[0][seen], "trusted": totals[1][seen]})
+            totals += np.bincount(_grams(data[near[0] : near[-1]], near - near[0])[1], minlength=BUCKETS)
+    seen = np.flatnonzero(totals)
+    yield pa.record_batch({"bucket": seen, "n": totals[seen]})
 
 
-def log_ratios(docs: DataFrame) -> np.ndarray:
-    """Log ratio of trusted to corpus probability for each n-gram bucket.
+def gram_counts(docs: DataFrame) -> np.ndarray:
+    """Occurrences of every n-gram bucket in all texts."""
+    rows = docs.select("text").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(BUCKETS)
+    totals[rows["bucket"]] = rows["n"]
+    return totals
 
-    ``docs`` has ``text`` and the boolean ``trusted``.  Every document is
-    counted.  Tasks add up their own counts, so one row per bucket and task is
-    shuffled and one row per bucket reaches the driver.
-    """
-    counts = docs.select("text", "trusted").mapInArrow(_count, "bucket long, corpus long, trusted long")
-    rows = counts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).toPandas()
-    corpus, trusted = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    corpus[rows["bucket"]] = rows["corpus"]
-    trusted[rows["bucket"]] = rows["trusted"]
+
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
+    """Log of each bucket's probability in trusted texts over that in all texts; 0 where nothing is known."""
+    corpus, trusted = gram_counts(docs), gram_counts(trusted)
     if not trusted.any():
         return np.zeros(BUCKETS)
     # A small part of the corpus is mixed into the trusted model, so that unseen n-grams keep a chance.
@@ -131,7 +131,7 @@ def _measure(ratios):
     return run
 
 
-def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, trusted_docs: int = TRUSTED_DOCS) -> DataFrame:
     """Counts, score and verdict for every document.
 
     ``docs`` has ``doc_id`` and ``text``; ``trusted`` has the ``doc_id`` of
@@ -141,12 +141,14 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
     fails the base rules with fewer than 10 words or with over 20 % of its
     words in repeated 5-word windows; it is kept if it passes them and its
     mean log ratio reaches ``threshold``.  A null or empty text has no words
-    and fails.  Without trusted documents only the base rules decide.
+    and fails.  Without trusted documents only the base rules decide.  The
+    whole corpus is counted; of the trusted documents at most ``trusted_docs``
+    are, chosen by a hash of their ids.
     """
     docs = docs.select("doc_id", "text")
-    good = trusted.select(F.col("doc_id").alias("good_doc")).distinct()
-    marked = docs.join(good, docs["doc_id"] == good["good_doc"], "left")
-    ratios = log_ratios(marked.select("text", F.col("good_doc").isNotNull().alias("trusted")))
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
+    sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_docs)
+    ratios = log_ratios(docs, docs.join(F.broadcast(sample), "doc_id", "left_semi"))
     measured = docs.mapInArrow(
         _measure(docs.sparkSession.sparkContext.broadcast(ratios)),
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double",
