@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.llm import arrays
+from candleworks.llm.scratch import stored
 
 BUCKETS = 1 << 20
 STEMS = (4, 5, 6)
@@ -123,42 +124,47 @@ def _bucket_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = np.split(bucket.astype(np.uint32), np.searchsorted(text, np.arange(1, last - first)))
             yield pa.record_batch(
                 {
-                    "toxic": batch.column("toxic").slice(first, last - first),
+                    "doc_id": batch.column("doc_id").slice(first, last - first),
                     "words": pa.array([s.tobytes() for s in seen], pa.binary()),
                 }
             )
 
 
-def fit(docs: DataFrame, labels: DataFrame, toxic_docs: int = 4000, other_docs: int = 12000) -> ToxicityModel:
-    """Learn from confirmed toxic documents and a sample of all others.
+def _sample(docs: DataFrame, ids: DataFrame, most: int, size: int) -> list[np.ndarray]:
+    """Word buckets of at most ``most`` of the given documents, which together take ``size`` bytes at most.
+
+    Documents are taken in the order of a hash of their ids.  The ids are
+    chosen before any text is read, and only these few are sent to the texts.
+    """
+    place = F.xxhash64("doc_id", F.lit("sample"))
+    chosen = ids.select("doc_id").distinct().orderBy(place, "doc_id").limit(most)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
+    words = stored(texts.mapInArrow(_bucket_rows, "doc_id long, words binary"), "examples")
+    before = Window.orderBy(place, "doc_id", F.length("words"))
+    sizes = words.select("doc_id", "words", F.sum(F.length("words")).over(before).alias("so_far"))
+    rows = sizes.where(F.col("so_far") <= size).select("doc_id", "words").collect()
+    return [np.frombuffer(words, np.uint32).astype(np.int64) for _, words in sorted((r["doc_id"], bytes(r["words"])) for r in rows)]
+
+
+def fit(
+    docs: DataFrame, labels: DataFrame, toxic_docs: int = 4000, other_docs: int = 12000, sample_bytes: int = 24 << 20
+) -> ToxicityModel:
+    """Learn from confirmed toxic documents and a sample of all documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``toxic``.  About ``toxic_docs`` and ``other_docs`` documents are used,
-    chosen by a hash of their id and each reduced to its different word
-    buckets (at most 4 MB, usually a few kilobytes).  The class prior is
+    ``toxic``.  At most ``toxic_docs`` confirmed examples and ``other_docs``
+    documents of any kind are used, each reduced to its different word buckets
+    of four bytes, and at most ``sample_bytes`` of either.  The class prior is
     the toxic share of the labelled documents.  Without any toxic example
     every text scores 0.
     """
-    marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    joined = docs.select("doc_id", "text").join(marks, "doc_id", "left")
-    sizes = joined.agg(
-        F.count("*").alias("all"), F.count("toxic").alias("labelled"), F.sum(F.col("toxic").cast("long")).alias("toxic")
-    ).first()
-    if not sizes["toxic"]:
+    marks = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sizes = marks.agg(F.count("*").alias("labelled"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
+    toxic = _sample(docs, marks.where("toxic = 1"), toxic_docs, sample_bytes)
+    if not toxic:
         return ToxicityModel(np.zeros(BUCKETS), -30.0)
-    is_toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
-    others = max(1, sizes["all"] - sizes["toxic"])
-    share = F.when(is_toxic, toxic_docs / sizes["toxic"]).otherwise(other_docs / others)
-    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    sample = joined.where(place < share).select(is_toxic.alias("toxic"), "text")
-    rows = sample.mapInArrow(_bucket_rows, "toxic boolean, words binary").collect()
-    rows = sorted((r["toxic"], bytes(r["words"])) for r in rows)
-    toxic = [np.frombuffer(words, np.uint32).astype(np.int64) for own, words in rows if own]
-    other = [np.frombuffer(words, np.uint32).astype(np.int64) for own, words in rows if not own]
     prior = min(0.5, max(0.001, sizes["toxic"] / sizes["labelled"]))
-    # The unlabelled side is a draw from all text, so toxic examples belong to it at their share.
-    mixed = other + toxic[: int(len(other) * prior / (1 - prior))]
-    return train(toxic, mixed, prior) if toxic else ToxicityModel(np.zeros(BUCKETS), -30.0)
+    return train(toxic, _sample(docs, docs, other_docs, sample_bytes), prior)
 
 
 def _score(model):

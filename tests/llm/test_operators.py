@@ -24,6 +24,14 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
 
 
+def test_most_documents_stay_where_the_rule_puts_them(spark):
+    rng = random.Random(8)
+    texts = [" ".join(["cat"] * int(rng.lognormvariate(6, 1))) for _ in range(2500)]
+    rows = packing.pack_documents(docs(spark, texts).coalesce(1), VOCABULARY).groupBy("moved").agg(F.sum("length")).collect()
+    tokens = {r["moved"]: r[1] for r in rows}
+    assert tokens[False] > 0.5 * sum(tokens.values())
+
+
 def test_packing_loses_no_token_and_pads_nothing(spark):
     rng = random.Random(1)
     texts = ODD + [" ".join(rng.choices("the cat sat on a red mat".split(), k=rng.randint(1, 900))) for _ in range(60)]
