@@ -18,7 +18,7 @@ from candleworks.llm import (
     substrings,
     suffixes,
     toxicity,
-
+    whitening,
 )
 
 TOXIC_SCORE = 0.3
