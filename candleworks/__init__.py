@@ -10,7 +10,7 @@ same code runs on a laptop and on a large cluster.
 Layout:
 
 * :mod:`candleworks.functions` - column expressions (intervals, seasons, ids).
-* :mod:`candleworks.sources` - candle files, raw API pages, table stores.
+* :mod:`candleworks.sources` - candle files, raw API pages, warehouse loads.
 * :mod:`candleworks.operators` - quality, resampling, risk, calendar and
   warehouse operators.
 * :mod:`candleworks.plans` - whole jobs over a folder of tables.

@@ -25,6 +25,13 @@ WRITERS = {
     "write_warehouse",
     "write_candle_files",
     "fetch_candles",
+    "fetch_candles_report",
+    "update_candle_files",
+    "insert_missing_datetimes",
+    "load_gate_report",
+    "load_change_summary",
+    "refresh_warehouse_from_pages",
+    "stream_fact_upsert_final",
     "stream_daily_bars",
     "stream_quality_counters",
     "stream_fact_upsert",

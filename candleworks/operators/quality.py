@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions import epoch_micros, normalized_symbol, step_micros
-from candleworks.schemas import MARKET_COLUMNS, REQUIRED_COLUMNS
+from candleworks.schemas import KLINE_FIELDS, MARKET_COLUMNS, REQUIRED_COLUMNS
 from candleworks.sources.kline_pages import cell_number
 
 # Grid steps per gap-detection bucket: bounds the rows one window partition
@@ -57,11 +57,11 @@ def invalid_ohlc_flag() -> Column:
     return high_bad | low_bad
 
 
-def with_defects(candles: DataFrame) -> DataFrame:
+def with_defects(candles: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Per-row defect counts of a normalized candle table."""
     return candles.withColumns(
         {
-            "missing_cells": _missing_cells(REQUIRED_COLUMNS),
+            "missing_cells": _missing_cells(required),
             "parse_errors": _missing_cells(MARKET_COLUMNS),
             "negative": negative_flag(),
             "invalid_ohlc": invalid_ohlc_flag(),
@@ -180,15 +180,17 @@ def shared_gaps(gaps: DataFrame, interval: str = "30m", min_symbols: int = 2) ->
     )
 
 
-def _counters_and_gaps(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counters of each candle file, and its gaps in long form.
+def _counters_and_gaps(
+    candles: DataFrame, by: str = "file_name", required: list[str] = REQUIRED_COLUMNS
+) -> tuple[DataFrame, DataFrame]:
+    """Counters of each candle file, or of each symbol, and its gaps in long form.
 
     One shuffle clusters rows by file and time bucket; the key groups, the
-    per-file counters and the gaps all come from it.
+    counters and the gaps all come from it.
     """
-    rows = with_defects(candles).withColumn("step_us", step_micros("interval"))
-    rows = with_time_bucket(rows).repartition("file_name", "bucket")
-    keyed = rows.groupBy("file_name", "bucket", "symbol", "open_time").agg(
+    rows = with_defects(candles, required).withColumn("step_us", step_micros("interval"))
+    rows = with_time_bucket(rows).repartition(by, "bucket")
+    keyed = rows.groupBy(*dict.fromkeys([by, "bucket", "symbol", "open_time"])).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("missing_cells").alias("missing_cells"),
         F.sum("parse_errors").alias("parse_errors"),
@@ -196,7 +198,7 @@ def _counters_and_gaps(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count_if("invalid_ohlc").alias("invalid_ohlc"),
         F.max("step_us").alias("step_us"),
     )
-    per_file = keyed.groupBy("file_name").agg(
+    counters = keyed.groupBy(by).agg(
         F.sum("n").cast("long").alias("rows"),
         F.min("open_time").alias("start"),
         F.max("open_time").alias("end"),
@@ -206,7 +208,24 @@ def _counters_and_gaps(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum("negative").cast("long").alias("negative_rows"),
         F.sum("invalid_ohlc").cast("long").alias("invalid_ohlc_rows"),
     )
-    return per_file, neighbour_gaps(keyed, ["file_name"])
+    return counters, neighbour_gaps(keyed, [by])
+
+
+def _with_gap_lists(counters: DataFrame, gaps: DataFrame, by: str) -> DataFrame:
+    lists = gaps.groupBy(by).agg(F.sort_array(F.collect_list(F.struct("after", "before", "missing_candles"))).alias("gaps"))
+    return counters.join(lists, by, "left").withColumn("gaps", F.coalesce("gaps", F.array().cast(GAP_STRUCT)))
+
+
+def symbol_quality_report(candles: DataFrame) -> DataFrame:
+    """Defect counters and gaps of each symbol's whole series, whatever files hold it.
+
+    ``candles`` is the normalized table of one interval with its ``ignore``
+    field.  Missing values are counted in every field of a downloaded candle.
+    """
+    counters, gaps = _counters_and_gaps(candles, "symbol", [*KLINE_FIELDS, "symbol"])
+    return _with_gap_lists(counters, gaps, "symbol").select(
+        "symbol", "duplicates", "missing_values", "numeric_parse_errors", "negative_rows", "invalid_ohlc_rows", "gaps"
+    )
 
 
 def quality_report(candles: DataFrame) -> DataFrame:
@@ -216,11 +235,7 @@ def quality_report(candles: DataFrame) -> DataFrame:
     is collected into one array because the report's schema asks for it; the
     long form is :func:`find_gaps`.
     """
-    per_file, gaps = _counters_and_gaps(candles)
-    gap_lists = gaps.groupBy("file_name").agg(
-        F.sort_array(F.collect_list(F.struct("after", "before", "missing_candles"))).alias("gaps")
-    )
-    report = per_file.join(gap_lists, "file_name", "left")
+    report = _with_gap_lists(*_counters_and_gaps(candles), "file_name")
     return report.select(
         F.col("file_name").alias("file"),
         "rows",
@@ -231,7 +246,7 @@ def quality_report(candles: DataFrame) -> DataFrame:
         "numeric_parse_errors",
         "negative_rows",
         "invalid_ohlc_rows",
-        F.coalesce("gaps", F.array().cast(GAP_STRUCT)).alias("gaps"),
+        "gaps",
     )
 
 
@@ -347,19 +362,7 @@ def coerce_numeric(df: DataFrame, columns: list[str], strict: bool = False) -> D
 
 
 # Candle fields a downloaded series must carry, in API order (close_time included).
-DOWNLOAD_FIELDS = [
-    "open_time",
-    "open",
-    "high",
-    "low",
-    "close",
-    "volume",
-    "close_time",
-    "quote_asset_volume",
-    "num_trades",
-    "taker_buy_base",
-    "taker_buy_quote",
-]
+DOWNLOAD_FIELDS = KLINE_FIELDS[:-1]
 
 # Reasons a downloaded series is rejected, in sorted order.
 FETCH_REASONS = ["duplicate_key", "invalid_ohlc", "missing_value", "negative_value", "no_candles"]
@@ -407,8 +410,8 @@ def enforce_quality(df: DataFrame, profile: str = "ingest", series: DataFrame |
       :func:`validate_series` per series (``series`` lists the requested
       series; by default the ones present).
 
-    Every failing unit is listed in the raised :class:`QualityError`; gaps
-    never fail.  Returns the decision table when everything passed.
+    The raised :class:`QualityError` counts the failing units and names the first
+    ten; gaps never fail.  Returns the decision table when everything passed.
     """
     if profile == "ingest":
         table, key = enforce_quality_gate(df), "file_name"
@@ -419,7 +422,8 @@ def enforce_quality(df: DataFrame, profile: str = "ingest", series: DataFrame |
         table, key = validate_series(df, requested), "symbol"
     else:
         raise ValueError(f"unknown quality profile {profile!r}")
-    failed = [r[key] for r in table.filter(~F.col("passed")).select(key).collect()]
-    if failed:
-        raise QualityError(f"{len(failed)} failed the {profile} checks: {sorted(failed)}")
+    failed = table.filter(~F.col("passed"))
+    first = [r[key] for r in failed.select(key).orderBy(key).limit(10).collect()]
+    if first:
+        raise QualityError(f"{failed.count()} failed the {profile} checks, first: {first}")
     return table

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleworks.functions import ratio, weekday_name
+from candleworks.functions import finite_or_null, ratio
 
 # Probabilities reported by approx_return_quantiles.
 DEFAULT_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -201,3 +201,60 @@ def period_return(closes: DataFrame) -> DataFrame:
         prev.alias("prev_close"),
         F.try_divide(F.col("close") - prev, prev).alias("period_return"),
     )
+
+
+def drawdown_summary(closes: DataFrame) -> DataFrame:
+    """Worst loss from a peak in each symbol's daily closes, with its dates.
+
+    ``closes`` holds ``symbol, d, close``; closes that are not finite and above
+    zero are ignored.  ``peak_date`` is the first day of the highest close
+    before the worst loss, ``trough_date`` the first day of that loss and
+    ``recovery_date`` the first later day that reaches the peak again, null if
+    none has yet.  A symbol that never falls has a drawdown of 0 and no dates.
+    """
+    price = finite_or_null("close")
+    days = closes.withColumn("close", price).where("close > 0")
+    so_far = Window.partitionBy("symbol").orderBy("d")
+    # The larger of two structs with equal closes is the one with fewer days, so the first peak counts.
+    age = F.datediff("d", F.lit("1970-01-01").cast("date"))
+    peaks = days.select("symbol", "d", "close", F.max(F.struct("close", (-age).alias("early"), "d")).over(so_far).alias("peak"))
+    loss = (1 - F.col("close") / F.col("peak.close")).alias("loss")
+    worst = peaks.groupBy("symbol").agg(F.max(F.struct(loss, (-age).alias("early"), "d", "peak")).alias("worst"))
+    fallen = worst.select("symbol", "worst.loss", F.col("worst.d").alias("trough"), "worst.peak")
+    later = days.join(fallen, "symbol").where((F.col("d") > F.col("trough")) & (F.col("close") >= F.col("peak.close")))
+    recovered = later.groupBy("symbol").agg(F.min("d").alias("recovery"))
+    fell = F.col("loss") > 0
+    return fallen.join(recovered, "symbol", "left").select(
+        "symbol",
+        F.col("loss").alias("max_drawdown"),
+        F.when(fell, F.col("peak.d")).alias("peak_date"),
+        F.when(fell, F.col("trough")).alias("trough_date"),
+        F.when(fell, F.col("recovery")).alias("recovery_date"),
+    )
+
+
+def return_correlations(returns: DataFrame) -> DataFrame:
+    """Pearson correlation of the daily log returns of every two symbols, over the dates on which both have one.
+
+    ``returns`` are aligned log returns (``symbol, d, log_return``), so symbols
+    meet on their dates and no pair is missed; returns that are not finite count
+    as absent.  The correlation is null with fewer than two common dates or if
+    one of the two returns never changes.
+    """
+    clean = returns.select("symbol", "d", finite_or_null("log_return").alias("r"))
+    known = clean.where("r is not null").select("symbol").distinct()
+    days = clean.join(known, "symbol", "left_semi")
+    a = days.select("d", F.col("symbol").alias("symbol_a"), F.col("r").alias("a"))
+    b = days.select("d", F.col("symbol").alias("symbol_b"), F.col("r").alias("b"))
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    pairs = a.join(b, "d").where("symbol_a < symbol_b").select(
+        "symbol_a", "symbol_b", F.when(both, F.col("a")).alias("a"), F.when(both, F.col("b")).alias("b")
+    )
+    found = pairs.groupBy("symbol_a", "symbol_b").agg(
+        F.count("a").alias("returns"),
+        F.corr("a", "b").alias("r"),
+        (F.min("a") < F.max("a")).alias("a_moves"),
+        (F.min("b") < F.max("b")).alias("b_moves"),
+    )
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r")))
+    return found.select("symbol_a", "symbol_b", "returns", F.when(F.col("a_moves") & F.col("b_moves"), bounded).alias("correlation"))

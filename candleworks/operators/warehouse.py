@@ -22,7 +22,7 @@ from candleworks.functions import (
 )
 from candleworks.operators.keys import next_id, number_rows
 from candleworks.session import materialize
-from candleworks.schemas import FACT_DECIMALS, MARKET_COLUMNS, PRICE_DECIMAL, VOLUME_DECIMAL
+from candleworks.schemas import FACT_TYPES, MARKET_COLUMNS, PRICE_DECIMAL, VOLUME_DECIMAL
 
 DEFAULT_EXCHANGE = "Binance.US"
 
@@ -115,8 +115,8 @@ def tag_season(dim_date: DataFrame, dim_season: DataFrame) -> DataFrame:
     )
 
 
-def build_fact_ohlcv(candles: DataFrame, dim_symbol: DataFrame, interval: str = "30m") -> DataFrame:
-    """Intraday fact rows, with warehouse types, for candles of known symbols.
+def typed_candles(candles: DataFrame, interval: str = "30m") -> DataFrame:
+    """Candles with the keys and types of the intraday fact, but symbols by name.
 
     Rows with a NULL open time or market field are skipped; repeated rows
     stay.  Values are rounded half away from zero to the warehouse decimals.
@@ -124,17 +124,42 @@ def build_fact_ohlcv(candles: DataFrame, dim_symbol: DataFrame, interval: str =
     complete = F.col("open_time").isNotNull()
     for c in MARKET_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    rows = candles.filter(complete).join(dim_symbol.select("symbol", "symbol_id"), "symbol")
-    return rows.select(
-        F.col("symbol_id").cast("long"),
+    return candles.filter(complete).select(
+        "symbol",
         datetime_id("open_time").alias("datetime_id"),
         F.lit(interval).alias("interval"),
-        *[to_warehouse_decimal(c, FACT_DECIMALS[c]).alias(c) for c in ("open", "high", "low", "close")],
-        to_warehouse_decimal("volume", VOLUME_DECIMAL).alias("volume"),
-        to_warehouse_decimal("quote_asset_volume", VOLUME_DECIMAL).alias("quote_asset_volume"),
-        F.col("num_trades").cast("int").alias("num_trades"),
-        to_warehouse_decimal("taker_buy_base", VOLUME_DECIMAL).alias("taker_buy_base"),
-        to_warehouse_decimal("taker_buy_quote", VOLUME_DECIMAL).alias("taker_buy_quote"),
+        *[to_warehouse_decimal(c, FACT_TYPES[c]).alias(c) for c in MARKET_COLUMNS],
+    )
+
+
+def build_fact_ohlcv(candles: DataFrame, dim_symbol: DataFrame, interval: str = "30m") -> DataFrame:
+    """Intraday fact rows (see :func:`typed_candles`) for candles of known symbols."""
+    rows = typed_candles(candles, interval).join(dim_symbol.select("symbol", "symbol_id"), "symbol")
+    return rows.select(F.col("symbol_id").cast("long"), "datetime_id", "interval", *MARKET_COLUMNS)
+
+
+def last_file_wins(candles: DataFrame) -> DataFrame:
+    """One candle per symbol and warehouse time: that of the last file name, then of the latest open time."""
+    best = F.max(F.struct("file_name", "open_time", *MARKET_COLUMNS)).alias("best")
+    return candles.groupBy("symbol", datetime_id("open_time").alias("datetime_id")).agg(best).select("symbol", "best.*")
+
+
+def change_summary(updates: DataFrame, fact: DataFrame, dim_symbol: DataFrame) -> DataFrame:
+    """How many candles of a load are new, corrected or unchanged, per symbol and month.
+
+    ``updates`` are typed candles, one per key.
+    """
+    stored = fact.join(dim_symbol.select("symbol_id", "symbol"), "symbol_id").select(
+        "symbol", "datetime_id", "interval", F.struct(*MARKET_COLUMNS).alias("stored")
+    )
+    new = updates.select("symbol", "datetime_id", "interval", F.struct(*MARKET_COLUMNS).alias("loaded"))
+    both = new.join(stored, ["symbol", "datetime_id", "interval"], "left")
+    day = F.to_date(F.floor(F.col("datetime_id") / 1_000_000_000).cast("string"), "yyyyMMdd")
+    same = F.col("loaded") == F.col("stored")
+    return both.groupBy("symbol", F.trunc(day, "month").alias("month")).agg(
+        F.count_if(F.col("stored").isNull()).alias("inserted"),
+        F.count_if(~same).alias("updated"),
+        F.count_if(same).alias("unchanged"),
     )
 
 
@@ -225,14 +250,6 @@ def unique_updates(updates: DataFrame, keys: list[str], values: list[str]) -> Da
     return updates.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def effective_updates(updates: DataFrame, target: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The updates that add a key to ``target`` or change one of its values."""
-    new, old = updates.alias("new"), target.select(*keys, *values).alias("old")
-    same = [F.col(f"new.{c}") == F.col(f"old.{c}") for c in keys]
-    same += [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in values]
-    return new.join(old, same, "left_anti")
-
-
 def insert_missing(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Append rows whose keys the target lacks; existing rows win and none are removed.
 
@@ -258,11 +275,6 @@ def upsert_dim_symbol(dim_symbol: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select(*dim_symbol.columns)
 
 
-def fact_month(datetime_col: str = "datetime_id"):
-    """yyyyMM of a datetime id: the partition of the intraday fact a row belongs to."""
-    return F.floor(F.col(datetime_col) / 100_000_000_000).cast("long")
-
-
 def upsert_fact_ohlcv(fact: DataFrame, updates: DataFrame, start_id=None) -> DataFrame:
     """Merge intraday rows on (symbol_id, datetime_id, interval); matched rows keep ohlcv_id.
 

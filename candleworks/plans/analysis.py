@@ -60,6 +60,16 @@ def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
     return risk.risk_summary(align_closes(spark, folder))
 
 
+def drawdown_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Worst loss from a peak in each symbol's own history of daily closes, with its dates and recovery."""
+    return risk.drawdown_summary(daily_closes_once(spark, folder))
+
+
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each pair of assets moves together: correlation of their aligned log returns."""
+    return risk.return_correlations(log_returns_once(spark, folder))
+
+
 def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Annualized 30-return rolling volatility of aligned log returns."""
     return risk.rolling_volatility(log_returns(spark, folder))

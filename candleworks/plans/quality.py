@@ -62,6 +62,12 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(all_candles(spark, folder))
 
 
+def symbol_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Defect counters and gaps of each symbol's 30-minute series over all its files."""
+    rows = of_interval(raw_candles(spark, folder), "30m")
+    return quality.symbol_quality_report(normalize_candles(rows, keep_ignore=True))
+
+
 def enforce_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file decision of the ingest gate, with reasons."""
     return quality.enforce_quality_gate(raw_candles(spark, folder))

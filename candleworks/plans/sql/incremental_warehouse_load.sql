@@ -34,7 +34,7 @@ ds AS (
   FROM (SELECT DISTINCT symbol FROM c WHERE symbol IS NOT NULL) WHERE symbol NOT IN (SELECT symbol FROM dim_symbol)
 ),
 u0 AS (
-  SELECT s.symbol_id, CAST(strftime(open_time, '%Y%m%d%H%M%S') || lpad(CAST(CAST(floor(microsecond(open_time) / 1000) AS BIGINT) % 1000 AS VARCHAR), 3, '0') AS BIGINT) AS datetime_id, '30m' AS interval,
+  SELECT file_name, open_time, s.symbol_id, CAST(strftime(open_time, '%Y%m%d%H%M%S') || lpad(CAST(CAST(floor(microsecond(open_time) / 1000) AS BIGINT) % 1000 AS VARCHAR), 3, '0') AS BIGINT) AS datetime_id, '30m' AS interval,
          CAST(CAST(open AS VARCHAR) AS DECIMAL(18,6)) AS open, CAST(CAST(high AS VARCHAR) AS DECIMAL(18,6)) AS high,
          CAST(CAST(low AS VARCHAR) AS DECIMAL(18,6)) AS low, CAST(CAST(close AS VARCHAR) AS DECIMAL(18,6)) AS close,
          CAST(CAST(volume AS VARCHAR) AS DECIMAL(24,8)) AS volume, CAST(CAST(quote_asset_volume AS VARCHAR) AS DECIMAL(24,8)) AS quote_asset_volume,
@@ -44,7 +44,8 @@ u0 AS (
   WHERE open_time IS NOT NULL
 ), u AS (
   SELECT symbol_id, datetime_id, interval,
-         max((open, high, low, close, volume, quote_asset_volume, num_trades, taker_buy_base, taker_buy_quote)) AS v
+         arg_max((open, high, low, close, volume, quote_asset_volume, num_trades, taker_buy_base, taker_buy_quote),
+                 (file_name, open_time, open, high, low, close, volume, quote_asset_volume, num_trades, taker_buy_base, taker_buy_quote)) AS v
   FROM u0 GROUP BY ALL
 ), merged AS (
   SELECT f.ohlcv_id, f.symbol_id, f.datetime_id, f.interval,

@@ -1,8 +1,8 @@
 """Warehouse jobs: dimension builders, loads, the daily rollup and publishing.
 
-Loads read the warehouse as it stands (a folder of tables or a published
-snapshot), compute the merged tables with joins, write them to a new
-snapshot - dimensions first, then facts - check every constraint on what was
+Loads read the warehouse as it was last published, or a plain folder of tables
+before the first load, compute the merged tables with joins, write them to a
+new folder - dimensions first, then facts - check every constraint on what was
 written and only then publish.  A run that stops before publishing leaves
 the current warehouse untouched, so rerunning it is always safe.
 """
@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 
 from candleworks.operators import keys, resample, warehouse
 from candleworks.operators.quality import enforce_quality_gate
+from candleworks.plans import acquisition
 from candleworks.plans.inputs import candles_of, raw_candles
 from candleworks.schemas import MARKET_COLUMNS, WAREHOUSE_TABLES
-from candleworks.session import materialize, new_run_dir
+from candleworks.session import new_run_dir
 from candleworks.sources.candle_files import normalize_candles, of_interval
-from candleworks.sources.stores import ConstraintViolation, Snapshot, WarehouseStore, read_ref
-from candleworks.sources.tables import read_table, table_path
+from candleworks.sources.loads import publish, published_folders, write_table
+from candleworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
+class ConstraintViolation(RuntimeError):
+    """Raised when a load's tables break a warehouse constraint; nothing is published."""
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
@@ -89,10 +94,10 @@ def insert_missing_datetimes(spark: SparkSession, folder: str, target: str | Non
     dates, datetimes = insert_missing_dimensions(
         _table(spark, folder, "dim_date"), _table(spark, folder, "dim_datetime"), candles_of(spark, folder)
     )
-    snapshot = WarehouseStore(spark, target or new_run_dir(spark, "dimensions")).begin()
-    snapshot.write("dim_date", dates)
-    written = snapshot.write("dim_datetime", datetimes)
-    snapshot.publish()
+    load = new_run_dir(spark, "load", target or new_run_dir(spark, "dimensions"))
+    write_table(dates, load, "dim_date")
+    written = write_table(datetimes, load, "dim_datetime")
+    publish(spark, load, ["dim_date", "dim_datetime"])
     return written
 
 
@@ -176,99 +181,48 @@ def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard_source({name: _table(spark, folder, name) for name in WAREHOUSE_TABLES})
 
 
-def publish_checked(snapshot: Snapshot) -> None:
-    """Check every constraint on the snapshot's tables, then publish it.
+def current_warehouse(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
+    """The six tables as last published under ``root``; those never published there come from ``folder``."""
+    published = published_folders(spark, root)
+    return {name: read_table(spark, published.get(name, folder), name) for name in WAREHOUSE_TABLES}
+
+
+def publish_checked(spark: SparkSession, load: str, written: dict[str, DataFrame], current: dict[str, DataFrame]) -> None:
+    """Check every constraint with the written tables in place of the current ones, then publish them together.
 
     Raises :class:`ConstraintViolation` (and publishes nothing) when any
     constraint is broken.
     """
-    report = warehouse.check_constraints(snapshot.tables_to_check())
+    report = warehouse.check_constraints({name: written.get(name, current[name]) for name in WAREHOUSE_TABLES})
     broken = [(r["constraint_name"], r["violations"]) for r in report.filter(F.col("violations") > 0).collect()]
     if broken:
-        raise ConstraintViolation(f"snapshot {snapshot.id} not published: {broken}")
-    snapshot.publish()
+        raise ConstraintViolation(f"{load} not published: {broken}")
+    publish(spark, load, list(written))
 
 
-def write_warehouse_tables(store: WarehouseStore, tables: dict[str, DataFrame]) -> Snapshot:
-    """Write the six tables to a new snapshot, dimensions before facts, and publish it."""
-    snapshot = store.begin()
-    for name in WAREHOUSE_TABLES:
-        snapshot.write(name, tables[name])
-    publish_checked(snapshot)
-    return snapshot
+def write_warehouse_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str:
+    """Write the six tables to a new load, dimensions before facts, and publish it; returns its folder."""
+    load = new_run_dir(spark, "load", root)
+    written = {name: write_table(tables[name], load, name) for name in WAREHOUSE_TABLES}
+    publish_checked(spark, load, written, tables)
+    return load
 
 
 def write_warehouse(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Persist the star schema to a new warehouse location and read the daily fact back."""
-    store = WarehouseStore(spark, target or new_run_dir(spark, "warehouse"))
-    write_warehouse_tables(store, {name: _table(spark, folder, name) for name in WAREHOUSE_TABLES})
-    return store.read("fact_ohlcv_daily")
-
-
-FACT_PARTITION = "part_month"
-
+    tables = {name: _table(spark, folder, name) for name in WAREHOUSE_TABLES}
+    load = write_warehouse_tables(spark, tables, target or new_run_dir(spark, "warehouse"))
+    return read_table(spark, load, "fact_ohlcv_daily")
 
-def _months(rows: DataFrame) -> set[str]:
-    """Months of intraday rows, as the fact's partitions name them."""
-    return {str(r[0]) for r in rows.select(warehouse.fact_month()).distinct().collect()}
 
-
-def _rows_of_months(fact: DataFrame, fact_parts: dict[str, str], months: set[str]) -> DataFrame:
-    paths = [path for month, path in sorted(fact_parts.items()) if month in months]
-    return fact.sparkSession.read.schema(fact.schema).parquet(*paths) if paths else fact.limit(0)
-
-
-def merge_fact(
-    snapshot: Snapshot, fact: DataFrame, updates: DataFrame, fact_parts: dict[str, str] | None
-) -> DataFrame:
-    """Upsert intraday rows into the fact, rewriting only the months they change.
-
-    The fact is stored partitioned by month.  When the current fact is such a
-    partitioned table (``fact_parts`` maps months to folders), updates equal
-    to the stored rows are dropped, and only the months of the others are
-    merged and written; every other month is carried into the snapshot by
-    reference, so loading unchanged files again rewrites nothing.  A plain table is
-    merged whole and written partitioned.  New ids start above the largest
-    id of the whole fact.
-    """
-    updates = materialize(warehouse.unique_updates(updates, warehouse.FACT_KEYS, MARKET_COLUMNS))
-    start = keys.next_id(fact, "ohlcv_id")
-    if fact_parts is None:
-        target, carry = fact, {}
-    else:
-        before = _rows_of_months(fact, fact_parts, _months(updates))
-        updates = materialize(warehouse.effective_updates(updates, before, warehouse.FACT_KEYS, MARKET_COLUMNS))
-        changed = _months(updates)
-        carry = {month: path for month, path in fact_parts.items() if month not in changed}
-        target = _rows_of_months(fact, fact_parts, changed)
-    merged = warehouse.upsert_fact_ohlcv(target, updates, start_id=start)
-    return snapshot.write_partitioned(
-        "fact_ohlcv", merged.withColumn(FACT_PARTITION, warehouse.fact_month()), FACT_PARTITION, carry
-    )
-
-
-def load_candle_files(
-    raw: DataFrame,
-    current: dict[str, DataFrame],
-    snapshot: Snapshot,
-    interval: str = "30m",
-    fact_parts: dict[str, str] | None = None,
+def merge_candles(
+    candles: DataFrame, current: dict[str, DataFrame], load: str, interval: str = "30m"
 ) -> dict[str, DataFrame]:
-    """Gate the candle files of ``interval`` and merge the passing ones into the warehouse.
+    """Merge candles, one per symbol and time, into the dimensions and the intraday fact of a new load.
 
-    Writes, in order, the gate report, the symbol, date and datetime
-    dimensions and the intraday fact into ``snapshot`` (not published here)
-    and returns the written tables.  Files the gate rejects are not
-    loaded.  ``fact_parts`` (the month folders of a partitioned current
-    fact) limits the fact rewrite to the months the files touch.
+    Writes the symbol, date and datetime dimensions first, then the fact, and
+    returns the written tables; nothing is published here.
     """
-    files = of_interval(raw, interval)
-    gate = snapshot.write("load_gate", enforce_quality_gate(files))
-    rejected = gate.filter(~F.col("passed")).count()
-    if rejected:
-        log.warning("%d candle files not loaded; reasons are in %s", rejected, snapshot.paths["load_gate"])
-    passing = files.join(gate.filter(F.col("passed")).select("file_name"), "file_name", "left_semi")
-    candles = normalize_candles(passing)
     dates, datetimes = insert_missing_dimensions(current["dim_date"], current["dim_datetime"], candles)
     dims = {
         "dim_symbol": warehouse.upsert_dim_symbol(current["dim_symbol"], warehouse.build_dim_symbol(candles)),
@@ -277,50 +231,41 @@ def load_candle_files(
     }
     # The three dimensions are independent: write them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(dims)) as pool:
-        futures = {name: pool.submit(snapshot.write, name, df) for name, df in dims.items()}
+        futures = {name: pool.submit(write_table, df, load, name) for name, df in dims.items()}
         written = {name: f.result() for name, f in futures.items()}
-    dim_symbol, dim_date, dim_datetime = written["dim_symbol"], written["dim_date"], written["dim_datetime"]
-    updates = warehouse.build_fact_ohlcv(candles, dim_symbol, interval)
-    fact = merge_fact(snapshot, current["fact_ohlcv"], updates, fact_parts)
-    return {
-        "dim_symbol": dim_symbol,
-        "dim_date": dim_date,
-        "dim_datetime": dim_datetime,
-        "fact_ohlcv": fact,
-        "load_gate": gate,
-    }
-
+    updates = warehouse.build_fact_ohlcv(candles, written["dim_symbol"], interval)
+    fact = warehouse.upsert_fact_ohlcv(current["fact_ohlcv"], updates)
+    return {**written, "fact_ohlcv": write_table(fact, load, "fact_ohlcv")}
 
-def refresh_daily_tables(tables: dict[str, DataFrame], snapshot: Snapshot, interval: str = "30m") -> DataFrame:
-    """Recompute daily bars from the intraday candles of ``interval`` and upsert them into the daily fact."""
-    recomputed = resample.rollup_daily(tables["fact_ohlcv"], tables["dim_datetime"], tables["dim_date"], interval)
-    merged = warehouse.refresh_daily(tables["fact_ohlcv_daily"], recomputed)
-    return snapshot.write("fact_ohlcv_daily", merged)
 
+def accepted_candles(files: DataFrame, gate: DataFrame) -> DataFrame:
+    """Candles of the files that pass the gate, one per symbol and warehouse time; the last file wins."""
+    passing = files.join(gate.filter("passed").select("file_name"), "file_name", "left_semi")
+    return warehouse.last_file_wins(normalize_candles(passing))
 
-# Mark naming the interval and the intraday fact a snapshot's daily fact was rolled up from.
-DAILY_SYNCED = "daily_rolled_from"
 
+def load_candle_files(
+    raw: DataFrame, current: dict[str, DataFrame], load: str, interval: str = "30m"
+) -> dict[str, DataFrame]:
+    """Gate the candle files of ``interval`` and merge the passing ones into a new load.
 
-class Current:
-    """The warehouse a job starts from: a published store snapshot, or a folder of tables."""
-
-    def __init__(self, spark: SparkSession, folder: str, store: WarehouseStore):
-        if store.current() is not None:
-            refs = store.tables()
-            self.fact_parts = store.parts("fact_ohlcv")
-            self.rolled_from = store.marks().get(DAILY_SYNCED)
-        else:
-            refs = {name: table_path(folder, name) for name in WAREHOUSE_TABLES}
-            self.fact_parts = None
-            self.rolled_from = None
-        self.refs = refs
-        self.tables = {name: read_ref(spark, refs[name]) for name in WAREHOUSE_TABLES}
+    The rejected files are written first, with their reasons, as the table
+    ``rejected_files``; none of their rows is loaded.  See :func:`merge_candles`
+    for the tables returned.
+    """
+    files = of_interval(raw, interval)
+    gate = write_table(enforce_quality_gate(files), load, "file_gate")
+    rejected = write_table(gate.filter("not passed").select("file_name", "reasons"), load, "rejected_files")
+    count = rejected.count()
+    if count:
+        log.warning("%d candle files not loaded; reasons are in %s", count, load)
+    return merge_candles(accepted_candles(files, gate), current, load, interval)
 
 
-def _start(spark: SparkSession, folder: str, target: str | None) -> tuple[WarehouseStore, Snapshot, Current]:
-    store = WarehouseStore(spark, target or new_run_dir(spark, "warehouse"))
-    return store, store.begin(), Current(spark, folder, store)
+def refresh_daily_tables(tables: dict[str, DataFrame], load: str, interval: str = "30m") -> DataFrame:
+    """Recompute daily bars from the intraday candles of ``interval`` and write the daily fact with them."""
+    recomputed = resample.rollup_daily(tables["fact_ohlcv"], tables["dim_datetime"], tables["dim_date"], interval)
+    return write_table(warehouse.refresh_daily(tables["fact_ohlcv_daily"], recomputed), load, "fact_ohlcv_daily")
 
 
 def load_warehouse(spark: SparkSession, folder: str, target: str | None = None, interval: str = "30m") -> DataFrame:
@@ -330,48 +275,66 @@ def load_warehouse(spark: SparkSession, folder: str, target: str | None = None,
     else from the folder's warehouse tables.  Returns the published intraday
     fact with symbol names.
     """
-    store, snapshot, current = _start(spark, folder, target)
-    load_candle_files(raw_candles(spark, folder), current.tables, snapshot, interval, current.fact_parts)
-    snapshot.keep("dim_season", current.refs["dim_season"])
-    snapshot.keep("fact_ohlcv_daily", current.refs["fact_ohlcv_daily"])
-    publish_checked(snapshot)
-    fact = store.read("fact_ohlcv")
-    symbols = store.read("dim_symbol").select("symbol_id", "symbol")
-    return fact.join(symbols, "symbol_id").select(
-        "ohlcv_id",
-        "symbol",
-        "datetime_id",
-        "interval",
-        "open",
-        "high",
-        "low",
-        "close",
-        "volume",
-        "quote_asset_volume",
-        "num_trades",
-        "taker_buy_base",
-        "taker_buy_quote",
-    )
+    load = run_load(spark, folder, target, interval)
+    symbols = read_table(spark, load, "dim_symbol").select("symbol_id", "symbol")
+    fact = read_table(spark, load, "fact_ohlcv").join(symbols, "symbol_id")
+    return fact.select("ohlcv_id", "symbol", "datetime_id", "interval", *MARKET_COLUMNS)
+
+
+def run_load(spark: SparkSession, folder: str, target: str | None = None, interval: str = "30m") -> str:
+    """Load the candle files of a folder, publish the result and return the load's folder."""
+    root = target or new_run_dir(spark, "warehouse")
+    current = current_warehouse(spark, folder, root)
+    load = new_run_dir(spark, "load", root)
+    publish_checked(spark, load, load_candle_files(raw_candles(spark, folder), current, load, interval), current)
+    return load
+
+
+def load_gate_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the candle files and return the report written beside the load: rejected files with all their reasons."""
+    return read_table(spark, run_load(spark, folder, target), "rejected_files")
+
+
+def load_change_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """What a load of the candle files would change, per symbol and month; writes nothing.
+
+    Compares with the warehouse published at ``target``, or with the folder's tables.
+    """
+    if target:
+        current = current_warehouse(spark, folder, target)
+    else:
+        current = {name: _table(spark, folder, name) for name in ("fact_ohlcv", "dim_symbol")}
+    files = of_interval(raw_candles(spark, folder), "30m")
+    updates = warehouse.typed_candles(accepted_candles(files, enforce_quality_gate(files)))
+    return warehouse.change_summary(updates, current["fact_ohlcv"], current["dim_symbol"])
 
 
 def upsert_fact_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
     """Intraday fact after merging candles of known symbols from passing 30-minute files."""
     files = of_interval(raw_candles(spark, folder), "30m")
     gate = enforce_quality_gate(files)
-    passing = files.join(gate.filter(F.col("passed")).select("file_name"), "file_name", "left_semi")
-    updates = warehouse.build_fact_ohlcv(normalize_candles(passing), _table(spark, folder, "dim_symbol"))
+    updates = warehouse.build_fact_ohlcv(accepted_candles(files, gate), _table(spark, folder, "dim_symbol"))
     return warehouse.upsert_fact_ohlcv(_table(spark, folder, "fact_ohlcv"), updates)
 
 
 def refresh_daily_fact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Whole rollup job: recompute daily bars, upsert them and publish the daily fact."""
-    store, snapshot, current = _start(spark, folder, target)
-    for name in ("dim_symbol", "dim_date", "dim_datetime", "dim_season", "fact_ohlcv"):
-        snapshot.keep(name, current.refs[name])
-    refresh_daily_tables(current.tables, snapshot)
-    snapshot.mark(DAILY_SYNCED, f"30m {snapshot.paths['fact_ohlcv']}")
-    publish_checked(snapshot)
-    return store.read("fact_ohlcv_daily")
+    root = target or new_run_dir(spark, "warehouse")
+    current = current_warehouse(spark, folder, root)
+    load = new_run_dir(spark, "load", root)
+    daily = refresh_daily_tables(current, load)
+    publish_checked(spark, load, {"fact_ohlcv_daily": daily}, current)
+    return daily
+
+
+def publish_with_daily(
+    spark: SparkSession, load: str, loaded: dict[str, DataFrame], current: dict[str, DataFrame], interval: str = "30m"
+) -> DataFrame:
+    """Bring the daily fact up to date with a load, publish all its tables together and return the daily bars by name."""
+    daily = refresh_daily_tables({**current, **loaded}, load, interval)
+    publish_checked(spark, load, {**loaded, "fact_ohlcv_daily": daily}, current)
+    named = named_daily_bars(daily, loaded["dim_symbol"], loaded["dim_date"])
+    return named.select("symbol", "d", "open", "high", "low", "close", "volume", "quote_asset_volume", "season_id")
 
 
 def incremental_warehouse_load(
@@ -381,18 +344,24 @@ def incremental_warehouse_load(
 
     Returns the published daily fact keyed by symbol and date.
     """
-    store, snapshot, current = _start(spark, folder, target)
-    loaded = load_candle_files(raw_candles(spark, folder), current.tables, snapshot, interval, current.fact_parts)
-    dim_season = snapshot.keep("dim_season", current.refs["dim_season"])
-    tables = {**loaded, "dim_season": dim_season, "fact_ohlcv_daily": current.tables["fact_ohlcv_daily"]}
-    if current.rolled_from == f"{interval} {current.refs['fact_ohlcv']}":
-        # Daily rows of untouched months already equal their rollup; roll up only the rewritten months.
-        tables["fact_ohlcv"] = snapshot.changed["fact_ohlcv"]
-    refresh_daily_tables(tables, snapshot, interval)
-    snapshot.mark(DAILY_SYNCED, f"{interval} {snapshot.paths['fact_ohlcv']}")
-    publish_checked(snapshot)
-    daily = store.read("fact_ohlcv_daily")
-    named = named_daily_bars(daily, store.read("dim_symbol"), store.read("dim_date"))
-    return named.select(
-        "symbol", "d", "open", "high", "low", "close", "volume", "quote_asset_volume", "season_id"
-    )
+    root = target or new_run_dir(spark, "warehouse")
+    current = current_warehouse(spark, folder, root)
+    load = new_run_dir(spark, "load", root)
+    loaded = load_candle_files(raw_candles(spark, folder), current, load, interval)
+    return publish_with_daily(spark, load, loaded, current, interval)
+
+
+def refresh_warehouse_from_pages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Whole refresh in one run: landed API pages become candle datasets, the star schema and daily bars.
+
+    Writes the passing 30-minute series as candle datasets under
+    ``target/candles``, with a report of the others, then merges them into the
+    warehouse under ``target`` like one accepted file.  Returns the published
+    daily fact keyed by symbol and date.
+    """
+    root = target or new_run_dir(spark, "warehouse")
+    current = current_warehouse(spark, folder, root)
+    fetched = acquisition.write_passing_series(spark, _table(spark, folder, "kline_pages").where("interval = '30m'"), root)
+    load = new_run_dir(spark, "load", root)
+    loaded = merge_candles(fetched.withColumn("symbol", F.upper("symbol")), current, load)
+    return publish_with_daily(spark, load, loaded, current)

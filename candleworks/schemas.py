@@ -61,8 +61,8 @@ CANDLE_SCHEMA = T.StructType(
 PRICE_DECIMAL = T.DecimalType(18, 6)
 VOLUME_DECIMAL = T.DecimalType(24, 8)
 
-# Warehouse columns that hold prices and volumes, with their decimal types.
-FACT_DECIMALS = {
+# Types of the market fields in the intraday fact.
+FACT_TYPES = {
     "open": PRICE_DECIMAL,
     "high": PRICE_DECIMAL,
     "low": PRICE_DECIMAL,
@@ -71,6 +71,7 @@ FACT_DECIMALS = {
     "quote_asset_volume": VOLUME_DECIMAL,
     "taker_buy_base": VOLUME_DECIMAL,
     "taker_buy_quote": VOLUME_DECIMAL,
+    "num_trades": T.IntegerType(),
 }
 
 WAREHOUSE_TABLES = [

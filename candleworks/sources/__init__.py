@@ -1 +1 @@
-"""Sources and sinks: candle files, raw API pages and warehouse stores."""
+"""Sources and sinks: candle files, raw API pages and warehouse loads."""

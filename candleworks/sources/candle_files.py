@@ -6,6 +6,8 @@ column from a directory of such files; a table that already has it (as the
 landed candle table does) is used as is.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,9 @@ from pyspark.sql import types as T
 from candleworks.functions import clean_double, file_interval, from_epoch_micros, normalized_symbol
 from candleworks.schemas import CANDLE_SCHEMA, DOUBLE_MARKET_COLUMNS
 
+# Folder names cannot hold an empty value, which would read back as NULL.
+BLANK = "(blank)"
+
 
 class NoCandleFiles(ValueError):
     """Raised when no candle file of the requested interval exists."""
@@ -55,8 +60,11 @@ def of_interval(raw: DataFrame, interval: str) -> DataFrame:
     return raw.filter(F.col("file_name").endswith(f"_{interval}.parquet"))
 
 
-def normalize_candles(raw: DataFrame) -> DataFrame:
-    """Upper-case, trimmed symbol; interval from the file name; NaN turned into NULL."""
+def normalize_candles(raw: DataFrame, keep_ignore: bool = False) -> DataFrame:
+    """Upper-case, trimmed symbol; interval from the file name; NaN turned into NULL.
+
+    The unused field ``ignore`` is left out unless asked for.
+    """
     cols = []
     for field in CANDLE_SCHEMA.fields:
         name = field.name
@@ -64,7 +72,7 @@ def normalize_candles(raw: DataFrame) -> DataFrame:
             cols.append(normalized_symbol("symbol").alias("symbol"))
         elif name in DOUBLE_MARKET_COLUMNS:
             cols.append(clean_double(name).alias(name))
-        elif name == "ignore":
+        elif name == "ignore" and not keep_ignore:
             continue
         else:
             cols.append(F.col(name))
@@ -97,3 +105,34 @@ def read_candle_files(raw: DataFrame, interval: str = "30m", check: bool = True)
         "taker_buy_base",
         "taker_buy_quote",
     )
+
+
+def write_candle_datasets(candles: DataFrame, root: str) -> None:
+    """Write one dataset per ``interval`` and ``symbol``; each takes the place of the earlier one, others stay.
+
+    Every write has a folder of its own, ``run=<time>``, and readers take the
+    latest run of each dataset, so no file is ever overwritten or removed.
+    """
+    named = {c: F.when(F.col(c) == "", BLANK).otherwise(F.col(c)) for c in ("interval", "symbol")}
+    (
+        candles.withColumns(named)
+        .hint("rebalance", "interval", "symbol")
+        .sortWithinPartitions("interval", "symbol", "open_time")
+        .write.mode("errorifexists")
+        .partitionBy("interval", "symbol")
+        .parquet(f"{root}/run={time.time_ns()}")
+    )
+
+
+def read_candle_datasets(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
+    """The given candle fields of the latest run of every dataset under ``root``, with ``interval`` and ``symbol``."""
+    groups = [T.StructField("interval", T.StringType()), T.StructField("symbol", T.StringType())]
+    schema = T.StructType([CANDLE_SCHEMA[name] for name in fields] + groups + [T.StructField("run", T.LongType())])
+    rows = spark.read.schema(schema).parquet(root)
+    # Reads folder names only; Spark then skips the folders of earlier runs.
+    latest = rows.groupBy("interval", "symbol").agg(F.max("run").alias("run"))
+    same = rows["run"] == latest["run"]
+    for c in ("interval", "symbol"):
+        same &= rows[c].eqNullSafe(latest[c])
+    current = rows.join(latest, same, "left_semi").drop("run")
+    return current.withColumns({c: F.when(F.col(c) == BLANK, "").otherwise(F.col(c)) for c in ("interval", "symbol")})

@@ -11,10 +11,10 @@ is handled inside one task without exploding it first.
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.functions import from_epoch_millis, interval_micros
+from candleworks.functions import from_epoch_millis, interval_micros, normalized_symbol, step_micros
 from candleworks.schemas import KLINE_FIELDS
 
 PAGE_SCHEMA = "array<array<string>>"
@@ -106,35 +106,67 @@ def decode_kline_pages(pages: DataFrame, keep: list[str] | None = None) -> DataF
     )
 
 
-def plan_kline_requests(
-    symbols: DataFrame,
-    interval: str = "30m",
-    start: str = "2022-11-01",
-    end: str = "2025-11-01",
-    page_size: int = DEFAULT_PAGE_SIZE,
-) -> DataFrame:
-    """Independent page requests covering [start, end) per symbol, without overlap.
+def plan_windows(series: DataFrame, start: str, end: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Independent page requests covering [start, end) for each ``symbol`` and ``interval``, without overlap.
 
     ``start`` and ``end`` are UTC dates; each page spans ``page_size``
-    candles.  Pages are generated per symbol by ``sequence``, so the plan is
-    built in parallel and any number of tasks can fetch it.
+    candles.  Symbols are trimmed and upper-cased, and each series is planned
+    once.  Pages are generated by ``sequence``, so the plan is built in
+    parallel and any number of tasks can fetch it.
     """
-    step_ms = interval_micros(interval) // 1000
     start_ms = pd.Timestamp(start, tz="UTC").value // 1_000_000
     end_ms = pd.Timestamp(end, tz="UTC").value // 1_000_000
     if end_ms <= start_ms:
         raise ValueError(f"empty backfill range: {start} to {end}")
-    span = page_size * step_ms
-    names = symbols.select(F.upper(F.trim("symbol")).alias("symbol")).filter(F.col("symbol").isNotNull()).distinct()
+    span = (step_micros("interval") / 1000 * page_size).cast("long")
+    names = series.select(normalized_symbol("symbol").alias("symbol"), "interval").where("symbol is not null").distinct()
     pages = names.select(
         "symbol",
-        F.explode(F.sequence(F.lit(start_ms), F.lit(end_ms - 1), F.lit(span))).alias("page_start_ms"),
+        "interval",
+        span.alias("span"),
+        F.explode(F.sequence(F.lit(start_ms), F.lit(end_ms - 1), span)).alias("page_start_ms"),
     )
-    return pages.select(
-        "symbol",
-        F.lit(interval).alias("interval"),
-        F.col("page_start_ms").cast("long"),
-        (F.least(F.col("page_start_ms") + span, F.lit(end_ms)) - 1).cast("long").alias("page_end_ms"),
+    last = F.least(F.col("page_start_ms") + F.col("span"), F.lit(end_ms)) - 1
+    return pages.select("symbol", "interval", "page_start_ms", last.alias("page_end_ms"))
+
+
+def plan_kline_requests(
+    symbols: DataFrame,
+    interval: str = "30m",
+    start: str = "2022-11-01",
+    end: str = "2025-11-01",
+    page_size: int = DEFAULT_PAGE_SIZE,
+) -> DataFrame:
+    """Page requests of one interval for every symbol (see :func:`plan_windows`)."""
+    interval_micros(interval)  # refuses an interval that no request can have
+    return plan_windows(symbols.select("symbol", F.lit(interval).alias("interval")), start, end, page_size)
+
+
+WINDOW = ["symbol", "interval", "page_start_ms"]
+
+
+def plan_retry_requests(windows: DataFrame, pages: DataFrame) -> DataFrame:
+    """The planned windows without a good page, and how their requests failed so far.
+
+    A page is good if its status is 200, even when it is empty.  Adds
+    ``failed_requests`` and ``last_status``, 0 and null for a window that was
+    never requested.
+    """
+    answered = pages.select(
+        normalized_symbol("symbol").alias("symbol"),
+        "interval",
+        F.col("start_ms").alias("page_start_ms"),
+        "status",
+        F.struct("fetched_at", "page_id").alias("at"),
+    )
+    outcome = answered.groupBy(*WINDOW).agg(
+        F.max(F.col("status") == 200).alias("good"),
+        F.count_if(F.col("status") != 200).alias("failed_requests"),
+        F.max_by("status", "at").alias("last_status"),
+    )
+    open_windows = windows.join(outcome, WINDOW, "left").where("good is null or not good")
+    return open_windows.select(
+        *WINDOW, "page_end_ms", F.coalesce("failed_requests", F.lit(0)).cast("long").alias("failed_requests"), "last_status"
     )
 
 
@@ -249,10 +281,15 @@ def fetch_request_summary(pages: DataFrame) -> DataFrame:
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """Status-200 pages, keeping only the latest fetch of each (symbol, interval, start_ms)."""
-    ok = pages.filter(F.col("status") == 200).withColumn("_sym", F.upper(F.trim("symbol")))
-    w = Window.partitionBy("_sym", "interval", "start_ms").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return ok.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank", "_sym")
+    """Status-200 pages, keeping only the latest fetch of each (symbol, interval, start_ms).
+
+    The pages are chosen by their narrow columns, so no body is sorted.
+    """
+    ok = pages.filter(F.col("status") == 200)
+    latest = ok.groupBy(normalized_symbol("symbol").alias("series"), "interval", "start_ms").agg(
+        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
+    )
+    return ok.join(latest.select("page_id"), "page_id", "left_semi")
 
 
 __all__ = [
@@ -263,5 +300,7 @@ __all__ = [
     "fetch_request_summary",
     "latest_pages",
     "plan_kline_requests",
+    "plan_retry_requests",
+    "plan_windows",
     "resume_backfill_cursor",
 ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.sources.stores import read_if_exists
+from candleworks.sources.loads import read_if_exists
 
 EPOCH = "_batch"
 

@@ -8,18 +8,21 @@ folder run the stream until every available file is processed
 their own stream source and keep the query running.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candleworks.functions import finite_or_null
 from candleworks.operators import keys as keys_module
 from candleworks.operators import warehouse
 from candleworks.operators.quality import invalid_ohlc_flag, negative_flag, with_defects
 from candleworks.operators.resample import first_value, last_value
-from candleworks.schemas import CANDLE_SCHEMA, MARKET_COLUMNS
+from candleworks.schemas import CANDLE_SCHEMA, FACT_TYPES, MARKET_COLUMNS
 from candleworks.session import materialize, new_run_dir
 from candleworks.sources.candle_files import normalize_candles
-from candleworks.sources.stores import read_if_exists
+from candleworks.sources.loads import read_if_exists
 from candleworks.sources.tables import read_table
 from candleworks.streaming.changelog import EPOCH, ChangeLog
 
@@ -202,3 +205,87 @@ def stream_fact_upsert(spark: SparkSession, folder: str, target: str | None = No
     )
     _run(query)
     return sink.current()
+
+
+# Of candles with one key the largest by these fields, in this order, is stored.
+WINNER_ORDER = [
+    "volume", "num_trades", "quote_asset_volume", "open", "high", "low", "close", "taker_buy_base", "taker_buy_quote"
+]
+BEST_LOG = f"symbol string, datetime_id long, interval string, {', '.join(f'{c} {FACT_TYPES[c].simpleString()}' for c in WINNER_ORDER)}"
+SYMBOL_LOG = "symbol_id long, symbol string"
+
+
+def rejection_reasons() -> Column:
+    """Why a normalized candle cannot enter the intraday fact; an empty list if it can."""
+    missing = F.col("open_time").isNull()
+    too_large = F.lit(False)
+    for c in MARKET_COLUMNS:
+        value = F.col(c) if c == "num_trades" else finite_or_null(c)
+        missing = missing | value.isNull()
+        too_large = too_large | (value.isNotNull() & F.col(c).try_cast(FACT_TYPES[c]).isNull())
+    failed = {"invalid_ohlc": invalid_ohlc_flag(), "missing_value": missing, "negative_value": negative_flag(), "too_large": too_large}
+    return F.array_compact(F.array(*[F.when(flag, F.lit(name)) for name, flag in failed.items()]))
+
+
+class BestCandles:
+    """foreachBatch sink that keeps the best candle of every key and sets bad rows aside.
+
+    A batch writes its bad rows with their reasons, then its new symbols, then
+    its best candle per key.  The best of a key is the largest by value, so the
+    result is the same in whatever order candles arrive, and a batch that is
+    repeated after a stop changes nothing.  No batch reads the fact or the
+    candles of earlier batches.
+    """
+
+    def __init__(self, dim_symbol: DataFrame, root: str, interval: str = "30m"):
+        self.spark = dim_symbol.sparkSession
+        self.dim_symbol = dim_symbol
+        self.root = root.rstrip("/")
+        self.interval = interval
+
+    def symbols(self) -> DataFrame:
+        """Known symbols and those that the stream added, with their ids."""
+        known = self.dim_symbol.select("symbol_id", "symbol")
+        added = read_if_exists(self.spark, f"{self.root}/symbols", SYMBOL_LOG)
+        return known if added is None else known.unionByName(added)
+
+    def rejected(self) -> DataFrame:
+        """Bad rows with their reasons; of a repeated batch only the last attempt counts."""
+        rows = self.spark.read.parquet(f"{self.root}/rejected")
+        last = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        return rows.join(last, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        files = batch.filter(F.col("file_name").endswith(f"_{self.interval}.parquet"))
+        rows = materialize(normalize_candles(files).withColumn("reasons", rejection_reasons()))
+        bad = rows.where(F.size("reasons") > 0)
+        bad.write.mode("errorifexists").parquet(f"{self.root}/rejected/batch={batch_id}/attempt={time.time_ns()}")
+        good = rows.where(F.size("reasons") == 0)
+        named = keys_module.assign_surrogate_keys(self.symbols(), good.select("symbol"), "symbol", "symbol_id")
+        named.where("is_new").select("symbol_id", "symbol").write.mode("append").parquet(f"{self.root}/symbols")
+        self._best(warehouse.typed_candles(good, self.interval)).write.mode("append").parquet(f"{self.root}/best")
+
+    @staticmethod
+    def _best(candles: DataFrame) -> DataFrame:
+        best = F.max(F.struct(*WINNER_ORDER)).alias("best")
+        return candles.groupBy("symbol", "datetime_id", "interval").agg(best).select("symbol", "datetime_id", "interval", "best.*")
+
+    def merged_into(self, fact: DataFrame) -> DataFrame:
+        """The intraday fact with the best candles in place of the stored ones, and the new ones added."""
+        best = self._best(self.spark.read.schema(BEST_LOG).parquet(f"{self.root}/best"))
+        return warehouse.upsert_fact_ohlcv(fact, best.join(self.symbols(), "symbol").drop("symbol"))
+
+
+def start_best_candles(candles: DataFrame, sink: BestCandles, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start collecting the best candles of a stream; a restart with the same folders goes on where it stopped."""
+    writer = candles.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def stream_fact_upsert_final(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The intraday fact after all 30-minute candles arrived as a stream, bad ones kept out row by row."""
+    run = target or new_run_dir(spark, "stream-best")
+    sink = BestCandles(read_table(spark, folder, "dim_symbol"), run)
+    _run(start_best_candles(candle_stream(spark, folder), sink, f"{run}/checkpoint"))
+    fact = sink.merged_into(read_table(spark, folder, "fact_ohlcv")).join(sink.symbols(), "symbol_id")
+    return fact.select("ohlcv_id", "symbol", "datetime_id", "interval", *MARKET_COLUMNS)

@@ -11,7 +11,9 @@ from candleworks.operators import warehouse
 from candleworks.plans import acquisition, quality
 from candleworks.plans import warehouse as jobs
 from candleworks.schemas import CANDLE_SCHEMA, WAREHOUSE_TABLES
-from candleworks.sources.stores import CandleStore, ConstraintViolation, WarehouseStore
+from candleworks.session import new_run_dir
+from candleworks.sources.candle_files import read_candle_datasets, write_candle_datasets
+from candleworks.sources.loads import published_folders, read_published
 from candleworks.sources.tables import read_table
 from candleworks.streaming import jobs as streaming
 from fixtures import candle_row, clean_candles
@@ -34,15 +36,9 @@ def empty_warehouse(spark):
 
 
 def load_once(spark, raw, current, root):
-    store = WarehouseStore(spark, root)
-    parts = store.parts("fact_ohlcv") if store.current() else None
-    snapshot = store.begin()
-    loaded = jobs.load_candle_files(raw, current, snapshot, fact_parts=parts)
-    season = snapshot.write("dim_season", current["dim_season"])
-    tables = {**loaded, "dim_season": season, "fact_ohlcv_daily": current["fact_ohlcv_daily"]}
-    jobs.refresh_daily_tables(tables, snapshot)
-    jobs.publish_checked(snapshot)
-    return {name: store.read(name) for name in WAREHOUSE_TABLES}
+    load = new_run_dir(spark, "load", root)
+    jobs.publish_with_daily(spark, load, jobs.load_candle_files(raw, current, load), current)
+    return {**current, **{name: read_published(spark, root, name) for name in published_folders(spark, root)}}
 
 
 def counts(tables):
@@ -89,23 +85,22 @@ def test_a_correction_changes_one_daily_row(spark, scratch):
     assert len(changed) == 1 and after[changed[0]].close == Decimal("120.000000")
     assert before[changed[0]].daily_id == after[changed[0]].daily_id
     assert second["fact_ohlcv"].count() == 9
-    # Only the touched month was rewritten; February is carried from the first snapshot.
-    store = WarehouseStore(spark, f"{scratch}/w")
-    parts = store.parts("fact_ohlcv")
-    assert sorted(parts) == ["202302", "202303"]
-    assert store.current() not in parts["202302"] and store.current() in parts["202303"]
 
 
-def test_loading_unchanged_files_again_rewrites_no_month(spark, data_root, scratch):
+def test_loading_unchanged_files_again_changes_nothing(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.01")
-    target = f"{scratch}/wh"
-    first = jobs.load_warehouse(spark, folder, target).orderBy("ohlcv_id").collect()
-    months_before = WarehouseStore(spark, target).parts("fact_ohlcv")
-    second = jobs.load_warehouse(spark, folder, target).orderBy("ohlcv_id").collect()
-    assert first == second
-    store = WarehouseStore(spark, target)
-    assert store.parts("fact_ohlcv") == months_before
-    assert all(path.removeprefix("parts:").startswith(target) for path in store.tables().values())
+    first = jobs.load_warehouse(spark, folder, f"{scratch}/wh").orderBy("ohlcv_id").collect()
+    assert first == jobs.load_warehouse(spark, folder, f"{scratch}/wh").orderBy("ohlcv_id").collect()
+
+
+def test_the_last_of_two_files_wins(spark, scratch):
+    time = dt.datetime(2023, 3, 3)
+    rows = [
+        candle_row("aaausdt", time, 99, 200, 99, 150, 9, 900, file_name="a_30m.parquet"),
+        candle_row("AAAUSDT", time, 99, 121, 99, 121, 2, 220, file_name="b_30m.parquet"),
+    ]
+    loaded = load_once(spark, spark.createDataFrame(rows, CANDLE_SCHEMA), empty_warehouse(spark), f"{scratch}/w")
+    assert [r.close for r in loaded["fact_ohlcv"].collect()] == [Decimal("121.000000")]
 
 
 def test_rejected_files_are_not_loaded(spark, scratch):
@@ -116,30 +111,25 @@ def test_rejected_files_are_not_loaded(spark, scratch):
     assert {r.symbol for r in loaded["dim_symbol"].collect()} == {"AAAUSDT", "BBBUSDT"}
 
 
-def test_a_broken_snapshot_is_never_published(spark, scratch):
-    store = WarehouseStore(spark, f"{scratch}/w")
+def test_a_broken_load_is_never_published(spark, scratch):
+    root = f"{scratch}/w"
     tables = empty_warehouse(spark)
-    jobs.write_warehouse_tables(store, tables)
-    first = store.current()
+    first = jobs.write_warehouse_tables(spark, tables, root)
     orphan = spark.createDataFrame(
         [(1, 99, 20230101, Decimal(1), Decimal(1), Decimal(1), Decimal(1), Decimal(1), Decimal(1), 1)],
         tables["fact_ohlcv_daily"].schema,
     )
-    with pytest.raises(ConstraintViolation):
-        jobs.write_warehouse_tables(store, {**tables, "fact_ohlcv_daily": orphan})
-    assert store.current() == first
+    with pytest.raises(jobs.ConstraintViolation):
+        jobs.write_warehouse_tables(spark, {**tables, "fact_ohlcv_daily": orphan}, root)
+    assert set(published_folders(spark, root).values()) == {first}
 
 
-def test_candle_store_replaces_only_written_groups(spark, scratch):
-    store = CandleStore(spark, f"{scratch}/candles")
+def test_candle_datasets_replace_only_written_groups(spark, scratch):
     cols = ["interval", "symbol", "open_time", "close"]
-    first = spark.createDataFrame(
-        [("30m", "aaa", dt.datetime(2023, 1, 1), 1.0), ("30m", "bbb", dt.datetime(2023, 1, 1), 2.0)], cols
-    )
-    store.write(first)
-    store.write(spark.createDataFrame([("30m", "aaa", dt.datetime(2023, 1, 2), 3.0)], cols))
-    schema = first.schema
-    got = sorted((r.symbol, r.close) for r in store.read(schema).collect())
+    first = [("30m", "aaa", dt.datetime(2023, 1, 1), 1.0), ("30m", "bbb", dt.datetime(2023, 1, 1), 2.0)]
+    for rows in (first, [("30m", "aaa", dt.datetime(2023, 1, 2), 3.0)]):
+        write_candle_datasets(spark.createDataFrame(rows, cols).withColumn("open_time", F.col("open_time").cast("timestamp_ntz")), scratch)
+    got = sorted((r.symbol, r.close) for r in read_candle_datasets(spark, scratch, ["open_time", "close"]).collect())
     assert got == [("aaa", 3.0), ("bbb", 2.0)]
 
 
@@ -187,7 +177,8 @@ def test_incremental_loads_keep_the_daily_fact_in_step_with_the_intraday_fact(sp
     first = sorted(jobs.incremental_warehouse_load(spark, folder, target).collect())
     second = sorted(jobs.incremental_warehouse_load(spark, folder, target).collect())
     assert first == second
-    store = WarehouseStore(spark, target)
-    rolled = resample.rollup_daily(store.read("fact_ohlcv"), store.read("dim_datetime"), store.read("dim_date"))
-    daily = store.read("fact_ohlcv_daily").drop("daily_id")
+    fact, times, dates, daily = (
+        read_published(spark, target, name) for name in ("fact_ohlcv", "dim_datetime", "dim_date", "fact_ohlcv_daily")
+    )
+    rolled = resample.rollup_daily(fact, times, dates)
     assert rolled.exceptAll(daily.select(*rolled.columns)).count() == 0

@@ -1,17 +1,15 @@
-"""Stores and the jobs that write them: nothing is lost, reruns work, outdated writers are refused."""
+"""Candle datasets and the jobs that write them: nothing is lost, reruns work."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candleworks.operators import calendar, risk, warehouse
 from candleworks.plans import acquisition
-from candleworks.sources.stores import CandleStore, ConflictingPublish, WarehouseStore
+from candleworks.sources.candle_files import read_candle_datasets, write_candle_datasets
 
 TIME = dt.datetime(2025, 1, 1)
-BODY = T.StructType([T.StructField("open_time", T.TimestampNTZType()), T.StructField("close", T.DoubleType())])
+BODY = ["open_time", "close"]
 
 
 def candles(spark, *groups):
@@ -20,32 +18,19 @@ def candles(spark, *groups):
 
 
 def test_a_write_of_daily_candles_only_reads_back(spark, scratch):
-    store = CandleStore(spark, scratch)
-    store.write(candles(spark, ("1d", "aaausdt")))
-    store.write(candles(spark, ("30m", "aaausdt")))
-    assert {(r["interval"], r["symbol"]) for r in store.read(BODY).collect()} == {("1d", "aaausdt"), ("30m", "aaausdt")}
+    write_candle_datasets(candles(spark, ("1d", "aaausdt")), scratch)
+    write_candle_datasets(candles(spark, ("30m", "aaausdt")), scratch)
+    assert {(r["interval"], r["symbol"]) for r in read_candle_datasets(spark, scratch, BODY).collect()} == {("1d", "aaausdt"), ("30m", "aaausdt")}
 
 
 def test_blank_and_missing_groups_survive_a_write(spark, scratch):
     groups = [("30m", "aaausdt"), ("30m", ""), ("", "aaausdt"), (None, "aaausdt"), ("30m", None)]
-    store = CandleStore(spark, scratch)
-    store.write(candles(spark, *groups))
-    store.write(candles(spark, ("30m", "")))
-    rows = [(r["interval"], r["symbol"]) for r in store.read(BODY).collect()]
+    write_candle_datasets(candles(spark, *groups), scratch)
+    write_candle_datasets(candles(spark, ("30m", "")), scratch)
+    rows = [(r["interval"], r["symbol"]) for r in read_candle_datasets(spark, scratch, BODY).collect()]
     assert sorted(rows, key=str) == sorted(groups, key=str)
 
 
-def test_a_writer_that_started_from_an_outdated_snapshot_is_refused(spark, scratch):
-    table = spark.range(3)
-    first, second = WarehouseStore(spark, scratch).begin(), WarehouseStore(spark, scratch).begin()
-    first.write("one", table)
-    first.publish()
-    second.write("two", table)
-    with pytest.raises(ConflictingPublish):
-        second.publish()
-    assert set(WarehouseStore(spark, scratch).tables()) == {"one"}
-
-
 def test_fetching_twice_replaces_the_data_and_reports_series_that_only_failed(spark, scratch):
     # Made-up replies: one good page, and one series whose only request was refused.
     body = '[[1735689600000,"1","2","1","2","5",1735691399999,"8",3,"1","2","0"]]'
@@ -66,7 +51,7 @@ def test_fetching_twice_replaces_the_data_and_reports_series_that_only_failed(sp
     for _ in range(2):
         written = acquisition.fetch_candles(spark, f"{scratch}/in", target=f"{scratch}/out")
         assert [(r["symbol"], r["close"]) for r in written.collect()] == [("aaausdt", 2.0)]
-    report = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/out/series_report")
+    report = spark.read.parquet(f"{scratch}/out/series-*/series_report.parquet")
     assert {(r["symbol"], r["passed"]) for r in report.collect()} == {("AAAUSDT", True), ("BBBUSDT", False)}
     both = acquisition.fetch_candles_report(spark, f"{scratch}/in", target=f"{scratch}/report").collect()
     assert {r["symbol"]: r["reasons"] for r in both} == {
