@@ -252,7 +252,7 @@ def return_correlations(returns: DataFrame) -> DataFrame:
     )
     found = pairs.groupBy("symbol_a", "symbol_b").agg(
         F.count("a").alias("returns"),
-        F.corr("a", "b").alias("r"),
+        F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("r"),
         (F.min("a") < F.max("a")).alias("a_moves"),
         (F.min("b") < F.max("b")).alias("b_moves"),
     )
