@@ -8,12 +8,12 @@ space.  The kernel of a text with a landmark is a dot product of presence
 vectors, so whole batches are scored by matrix products.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +26,7 @@ GRAMS = (1, 2, 3)
 BUCKETS = 1 << 13
 ROWS = 256
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _fold(points: np.ndarray) -> np.ndarray:

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; a temporary folder is set only where it is unset."""
+    """The session's ``spark.checkpoint.dir``; without one, a temporary folder if Spark runs on this machine alone."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: it must name a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="candleworks-")
         spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")

@@ -251,3 +251,10 @@ def test_surrogates_stay_distinct_when_names_run_out(spark):
 def test_components_of_chains(spark, edges, want):
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r["child"]: r["parent"] for r in found} == want
+
+
+def test_fractions_and_circled_numbers_are_no_letters(spark):
+    table = spark.createDataFrame([(i, "the cat sat on the mat", "en") for i in range(8)], "doc_id long, text string, lang string")
+    odd = docs(spark, ["½ ² ①", "", None, "cat"])
+    found = language.predict(odd.select("doc_id", "text"), language.fit(table)).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["und", "und", "und", "en"]
