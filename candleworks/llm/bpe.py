@@ -69,6 +69,10 @@ class Vocabulary:
         self.merges = {
             (ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(map(_pair, described["model"]["merges"]))
         }
+        keys = np.array([a << 32 | b for a, b in self.merges], np.int64)
+        self.pair_ranks = np.argsort(keys)
+        self.pairs = keys[self.pair_ranks]
+        self.merged_ids = np.array([merged for _, merged in self.merges.values()], np.int64)
         value = {letter: byte for byte, letter in enumerate(letters)}
         self.special = {token["content"]: token["id"] for token in described["added_tokens"]}
         spelled = {i: bytes(map(value.__getitem__, token)) for token, i in ids.items()}
@@ -119,6 +123,38 @@ class Vocabulary:
                 offer(before[left], left)
         return [i for i in ids if i is not None]
 
+    def merge_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of many words one after the other, and how many each has.
+
+        All words merge at once, each its own best pair in every round.  Words
+        that would need very many rounds are merged one by one.
+        """
+        encoded = [word.encode() for word in words]
+        alone = [i for i, word in enumerate(encoded) if len(word) > LONGEST_WORD or words[i] in self.special]
+        finished = [(np.full(len(ids), i), np.array(ids, np.int64)) for i in alone for ids in [self.merge(words[i])]]
+        for i in alone:
+            encoded[i] = b""
+        symbols = np.array(self.byte_ids, np.int64)[np.frombuffer(b"".join(encoded), np.uint8)]
+        owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, encoded), np.int64, len(words)))
+        never = len(self.pairs)
+        while len(symbols):
+            key = symbols[:-1] << 32 | symbols[1:]
+            at = np.minimum(np.searchsorted(self.pairs, key), never - 1)
+            usable = (self.pairs[at] == key) & (owner[1:] == owner[:-1])
+            rank = np.append(np.where(usable, self.pair_ranks[at], never), never)
+            begin = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            best = np.minimum.reduceat(rank << 32 | np.arange(len(symbols)), begin)
+            merging = best >> 32 < never
+            active = np.repeat(merging, np.diff(np.append(begin, len(symbols))))
+            finished.append((owner[~active], symbols[~active]))
+            place = best[merging] & 0xFFFFFFFF
+            symbols[place] = self.merged_ids[best[merging] >> 32]
+            active[place + 1] = False
+            symbols, owner = symbols[active], owner[active]
+        owners = np.concatenate([np.zeros(0, np.int64), *(own for own, _ in finished)])
+        ids = np.concatenate([np.zeros(0, np.int64), *(ids for _, ids in finished)])
+        return ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(words))
+
     def spell(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that form no character become U+FFFD."""
         return gather(self.bytes, self.byte_starts[ids], self.byte_starts[ids + 1]).tobytes().decode("utf-8", "replace")
@@ -255,8 +291,10 @@ def build_lexicon(docs: DataFrame, vocabulary_file: str, size: int = LEXICON_WOR
         .limit(size)
         .collect()
     )
-    merge = vocabulary(vocabulary_file).merge
-    table = Transducer.compile({row["word"].encode(): merge(row["word"]) for row in frequent})
+    words = [row["word"] for row in frequent]
+    ids, sizes = vocabulary(vocabulary_file).merge_all(words)
+    ends = np.cumsum(sizes)
+    table = Transducer.compile({word.encode(): ids[b - n : b].tolist() for word, b, n in zip(words, ends, sizes)})
     # Spark's own folder for shared files: it is removed with the session.
     path = os.path.join(SparkFiles.getRootDirectory(), f"lexicon-{uuid.uuid4().hex}.npy")
     np.save(path, table)
@@ -267,15 +305,14 @@ def build_lexicon(docs: DataFrame, vocabulary_file: str, size: int = LEXICON_WOR
 def _encode(path: str, name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, lexicon = vocabulary(path), _lexicon(name)
-        merge = functools.lru_cache(1 << 16)(known.merge)
 
         def encoded(texts: list[list[str]]) -> list[np.ndarray]:
             """Ids of each list of words; every different word is looked up once."""
             number = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
             place = lexicon.places([word.encode() for word in number])
-            merged = [merge(word) for word, at in zip(number, place) if at < 0]
-            values = np.concatenate([lexicon.ids, *merged]).astype(np.int32)
-            ends = np.cumsum([len(lexicon.ids), *map(len, merged)])
+            merged, sizes = known.merge_all([word for word, at in zip(number, place) if at < 0])
+            values = np.concatenate([lexicon.ids, merged]).astype(np.int32)
+            ends = np.cumsum([len(lexicon.ids), *sizes])
             first, last = lexicon.starts[place], lexicon.starts[place + 1]
             first[place < 0], last[place < 0] = ends[:-1], ends[1:]
             rows = [np.fromiter(map(number.__getitem__, words), np.int64, len(words)) for words in texts]

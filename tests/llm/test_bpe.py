@@ -66,3 +66,11 @@ def test_bytes_that_form_no_character(vocabulary_file):
     known = bpe.vocabulary(vocabulary_file)
     half = known.merge("é")[:1] if len(known.merge("é")) > 1 else [known.byte_ids[0xC3]]
     assert known.spell(np.array(half)) == Tokenizer.from_file(vocabulary_file).decode(half) == "�"
+
+
+def test_words_merge_together_as_they_do_alone(vocabulary_file):
+    known = bpe.vocabulary(vocabulary_file)
+    words = [" hello", "é漢字", "<|endoftext|>", "a" * 100, "aaaaaaa", " antidisestablishmentarianism", "x", "  "]
+    ids, sizes = known.merge_all(words)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [known.merge(word) for word in words]
+    assert known.merge_all([])[0].tolist() == []
