@@ -37,7 +37,7 @@ WORDS_HELD = 500_000
 # Words that a task looks up together.
 WORDS_AT_ONCE = 500_000
 
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORD = regex.compile(r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _BORDER = regex.compile(r"(?<=\S)\s")
 # Scripts in which all versions of Unicode agree on what is a letter, a number or a space.
 _SETTLED = regex.compile(
