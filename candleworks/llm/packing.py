@@ -4,9 +4,12 @@ Each task packs its own documents online.  A level array counts the partly
 filled windows of every fill level; a document goes to the level at which the
 sum of these squared counts grows least, which keeps levels spread out and so
 leaves fitting gaps for later documents.  Parts longer than a window are cut
-first.  Windows that are still open at the end are emptied and cut into full
-ones, and the last rest is cut into sequences whose lengths are powers of two,
-which need no padding.
+first.  Levels are a hundredth of a window or so apart, so that a task has
+enough documents to fill them all.  The few tokens that this leaves free in a
+finished window are taken up by documents cut for it.  Windows that are still
+open at the end are topped up, the fullest first, from the emptiest ones, and
+the last rest is cut into sequences whose lengths are powers of two, which need
+no padding.
 """
 
 import os
@@ -25,6 +28,9 @@ from tokenizers import Tokenizer
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 
+# Fill levels of a window.
+LEVELS = 128
+
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, moved boolean, ids array<int>"
 )
@@ -43,7 +49,7 @@ class WordTokenizer:
     """
 
     # A known word takes up to 500 bytes, and workers keep their words from task to task.
-    MOST_WORDS = 600_000
+    MOST_WORDS = 250_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -109,42 +115,69 @@ def tokenizer(path: str) -> WordTokenizer:
     return _TOKENIZERS[path]
 
 
-Piece = tuple[int, int, np.ndarray, int, bool]  # document, start within it, ids, tokens of the document, moved at the end
+Piece = tuple[int, int, np.ndarray, int, bool]  # document, start within it, ids, tokens of the document, cut to complete windows
+
+
+def _tokens(held: list[Piece]) -> int:
+    return sum(len(piece[2]) for piece in held)
 
 
 class SumOfSquares:
-    """Open windows by fill level, and the rule that picks a level for the next piece."""
+    """Open windows by fill level, and the rule that picks a level for the next piece.
+
+    Pieces count in whole steps between levels, so a window at the top level
+    may have a few tokens free.  Such gaps wait for a piece that fits into all
+    of them together.
+    """
 
     def __init__(self, window: int):
         self.window = window
-        self.levels = np.zeros(window + 1, np.int64)
+        self.step = max(1, window // LEVELS)
+        self.top = window // self.step
+        self.levels = np.zeros(self.top + 1, np.int64)
         self.open: dict[int, list[list[Piece]]] = {}
-
-    def place(self, piece: Piece) -> list[Piece] | None:
-        """Put a piece into a window; returns the window if that fills it."""
-        size = len(piece[2])
-        if size == self.window:
-            return [piece]
+        self.gaps: deque[list[Piece]] = deque()
+        self.free = 0
+
+    def place(self, piece: Piece) -> list[list[Piece]]:
+        """Put a piece into a window, or into the gaps of finished ones; returns the windows that it fills."""
+        if len(piece[2]) <= self.free:
+            return self._into_gaps(piece)
+        size = min(-(-len(piece[2]) // self.step), self.top)
         # Moving a window from level h to h + size changes the sum of squares by 2 * (N[h + size] - N[h] + 1).
-        change = self.levels[size:] - self.levels[: self.window + 1 - size] + 1
-        change[0] = self.levels[size]  # a new window leaves no level
-        change[-1] = -self.levels[self.window - size]  # a full one joins none
-        change[1:][self.levels[1 : self.window + 1 - size] == 0] = np.iinfo(np.int64).max
+        change = 2 * (self.levels[size:] - self.levels[: self.top + 1 - size] + 1)
+        change[0] = 2 * self.levels[size] + 1  # a new window leaves no level
+        change[-1] = 1 - 2 * self.levels[self.top - size]  # a finished one joins none
+        change[1:][self.levels[1 : self.top + 1 - size] == 0] = np.iinfo(np.int64).max
         level = int(np.argmin(change))
         held = []
         if level:
             held = self.open[level].pop()
             self.levels[level] -= 1
         held.append(piece)
-        if level + size == self.window:
-            return held
-        self.levels[level + size] += 1
-        self.open.setdefault(level + size, []).append(held)
-        return None
+        if level + size < self.top:
+            self.levels[level + size] += 1
+            self.open.setdefault(level + size, []).append(held)
+            return []
+        if room := self.window - _tokens(held):
+            self.gaps.append(held)
+            self.free += room
+            return []
+        return [held]
+
+    def _into_gaps(self, piece: Piece) -> list[list[Piece]]:
+        full, waiting = [], [piece]
+        self.free -= len(piece[2])
+        while waiting:
+            held = self.gaps[0]
+            held += _take(waiting, self.window - _tokens(held))
+            if _tokens(held) == self.window:
+                full.append(self.gaps.popleft())
+        return full
 
     def rest(self) -> list[list[Piece]]:
-        """The windows still open, the fullest first."""
-        return [held for level in sorted(self.open, reverse=True) for held in self.open[level]]
+        """The windows that are not full yet, the fullest first."""
+        return sorted([*self.gaps, *chain.from_iterable(self.open.values())], key=_tokens, reverse=True)
 
 
 def _take(waiting: list[Piece], room: int) -> list[Piece]:
@@ -165,7 +198,7 @@ def _close(windows: list[list[Piece]], window: int) -> Iterator[list[Piece]]:
     spare: list[Piece] = []
     while windows:
         held = windows.popleft()
-        while room := window - sum(len(piece[2]) for piece in held):
+        while room := window - _tokens(held):
             if not spare:
                 if not windows:
                     break
@@ -175,7 +208,7 @@ def _close(windows: list[list[Piece]], window: int) -> Iterator[list[Piece]]:
             spare = held
         else:
             yield held
-    left = sum(len(piece[2]) for piece in spare)
+    left = _tokens(spare)
     for bit in range(window.bit_length(), -1, -1):
         if left >> bit & 1:
             yield _take(spare, 1 << bit)
@@ -213,8 +246,7 @@ def _pack(path: str, window: int, end_id: int):
                 for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
                     ids = np.append(ids, np.uint32(end_id))
                     for start in range(0, len(ids), window):
-                        full = levels.place((doc, start, ids[start : start + window], len(ids), False))
-                        if full:
+                        for full in levels.place((doc, start, ids[start : start + window], len(ids), False)):
                             ready.append((next_id, full))
                             next_id += 1
                 if len(ready) > 256:
@@ -239,8 +271,8 @@ def pack_documents(
     alone.  Returns one row per piece of a document: the document and the
     piece's ``start`` in it, its ``length``, the checksum of its ``ids`` (as
     little-endian unsigned 32-bit integers), ``doc_tokens`` and its place,
-    ``sequence_id`` and ``offset``; ``moved`` marks pieces that left the window
-    they were first placed in to complete another.  Every id is in exactly one piece, and the
+    ``sequence_id`` and ``offset``; ``moved`` marks pieces that complete a
+    window and were not placed there by the rule.  Every id is in exactly one piece, and the
     pieces of a sequence follow each other without gaps.  Sequences are full,
     or their length is a power of two.  Repeated documents are packed as often
     as they occur.

@@ -29,7 +29,7 @@ def test_most_documents_stay_where_the_rule_puts_them(spark):
     texts = [" ".join(["cat"] * int(rng.lognormvariate(6, 1))) for _ in range(2500)]
     rows = packing.pack_documents(docs(spark, texts).coalesce(1), VOCABULARY).groupBy("moved").agg(F.sum("length")).collect()
     tokens = {r["moved"]: r[1] for r in rows}
-    assert tokens[False] > 0.5 * sum(tokens.values())
+    assert tokens[False] > 0.95 * sum(tokens.values())
 
 
 def test_packing_loses_no_token_and_pads_nothing(spark):
