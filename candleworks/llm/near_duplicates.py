@@ -3,17 +3,18 @@
 A document's shingles fall into 256 buckets by their hash.  Of each bucket the
 sketch keeps the smallest hash as a leading-zero count and ten mantissa bits.
 The registers' low bits estimate the similarity of two documents, corrected for
-registers that agree by chance.  Bands of five smallest hashes propose
-candidates.  They come from four permutations with 64 buckets each, which short
-documents fill too, and no two bands share a bucket, so that each is a chance of
-its own to find a similar pair.  Sets too small for the buckets have a
+registers that agree by chance.  Bands of five such registers propose
+candidates; these registers belong to four permutations with 64 buckets each,
+which short documents fill too, and no two bands share a bucket, so that each is
+a chance of its own to find a similar pair.  Sets too small for the buckets have a
 permutation for each hash.  Full shingle sets confirm every link.
 
 Groups of copies may be large, so pairs within a group are never listed.
 Documents with equal sets form a class with one representative.  First each
 representative is compared with one hub it resembles most, which joins nearly
-all of a group.  Then only pairs in different components remain, and all of
-those that share a band are compared.
+all of a group.  Then only pairs in different components remain.  Those that
+share a band are found by comparing what lies outside the band's largest
+component with the whole band.
 """
 
 from collections.abc import Iterator
@@ -71,26 +72,30 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.n
     return out
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """Leading-zero count and inverted mantissa of the smallest hash in each bucket; 0 for an empty one.
-
-    A smaller hash has a larger register.
-    """
-    out = np.zeros(REGISTERS, np.uint16)
-    bucket = (shingles >> np.uint64(56)).astype(np.int64)
-    first = np.flatnonzero(np.diff(bucket, prepend=-1))
-    value = (shingles[first] & np.uint64((1 << 56) - 1)) | np.uint64(1)
+def compressed(hashes: np.ndarray) -> np.ndarray:
+    """Leading-zero count and inverted mantissa of hashes of 56 bits; a smaller hash has a larger register."""
+    value = hashes | np.uint64(1)
     # The exponent of a float is the place of the leading bit; 46 bits are enough to be exact.
     exponent = np.frexp((value >> np.uint64(MANTISSA_BITS)).astype(np.float64))[1] + MANTISSA_BITS
     exponent = np.maximum(exponent, MANTISSA_BITS + 1)
     mantissa = (value >> (exponent - MANTISSA_BITS - 1).astype(np.uint64)) & np.uint64((1 << MANTISSA_BITS) - 1)
     inverted = np.uint64((1 << MANTISSA_BITS) - 1) - mantissa
-    out[bucket[first]] = ((57 - exponent).astype(np.uint64) << np.uint64(MANTISSA_BITS)) | inverted
+    return ((57 - exponent).astype(np.uint64) << np.uint64(MANTISSA_BITS)) | inverted
+
+
+def registers(shingles: np.ndarray) -> np.ndarray:
+    """Register of the smallest hash in each bucket; 0 for an empty one."""
+    out = np.zeros(REGISTERS, np.uint16)
+    bucket = (shingles >> np.uint64(56)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    out[bucket[first]] = compressed(shingles[first] & np.uint64((1 << 56) - 1))
     return out
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
-    """One key for each band from the values along the last axis."""
+def band_keys(least: np.ndarray) -> np.ndarray:
+    """One key for each band from the registers of the smallest hashes along the last axis."""
+    # The low bits chose the bucket.
+    values = compressed(least >> np.uint64(8))
     packed = arrays.mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     for place in range(values.shape[-1]):
         packed = arrays.mix(packed + values[..., place] + np.uint64(1))
@@ -265,25 +270,26 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     # What is left: pairs that share a band but are not yet in one component.
     groups = joined.withColumnRenamed("child", "doc_id")
     group = F.coalesce("parent", "doc_id").alias("group")
+    places = places.join(groups, "doc_id", "left").select("doc_id", "band", group)
+    # Pairs within a band's largest group are settled, so none of them is made.
     split = stored(
-        places.join(groups, "doc_id", "left")
-        .select("band", group)
+        places.groupBy("band", "group")
+        .count()
         .groupBy("band")
-        .agg(F.min("group").alias("least"), F.max("group").alias("most"))
-        .where("least < most")
-        .select("band"),
+        .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .drop("groups"),
         "split-bands",
     )
     # Only the few places in such bands take their sketches along.
-    places = places.join(split, "band", "left_semi").select("doc_id", "band")
-    rows = stored(places.join(own, "doc_id").join(groups, "doc_id", "left").select("band", group, *own.columns), "open")
-    x, y = rows.alias("x"), rows.alias("y")
+    rows = stored(places.join(split, "band").join(own, "doc_id").select("band", "group", "main", *own.columns), "open")
+    x, y = rows.where("group <> main").alias("x"), rows.alias("y")
     first_shared = F.array_min(F.array_intersect("x.bands", "y.bands"))
     across = (
         x.join(
             y,
             (F.col("x.band") == F.col("y.band"))
-            & (F.col("x.doc_id") < F.col("y.doc_id"))
+            & ((F.col("y.group") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
             & (F.col("x.group") != F.col("y.group"))
             & _plausible("x", "y", percent)
             & (first_shared == F.col("x.band")),
