@@ -212,7 +212,9 @@ def repeated_spans(
         (F.min("content") == F.max("content")).alias("uniform"),
     )
     repeated = F.col("first_doc") < F.col("last_doc") if earlier else F.col("total") > 1
-    live = stored(runs.join(anchors.where(repeated).select("anchor", "first_doc", "uniform"), "anchor"), "live")
+    # Written first: a join that shares its partitions with an aggregate could not split a frequent anchor.
+    anchors = stored(anchors.where(repeated).select("anchor", "first_doc", "uniform"), "anchors")
+    live = stored(runs.join(anchors, "anchor"), "live")
 
     mixed = live.where(~F.col("uniform"))
     place = F.struct("doc_id", "start", "windows")
