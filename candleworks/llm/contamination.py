@@ -21,7 +21,7 @@ from candleworks.llm.suffixes import rank_suffixes
 
 WINDOW_WORDS = 13
 CONTAMINATED_SHARE = 20
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 4_000_000
 SAMPLING = 8
 
 # Words are runs of letters and digits in any script.
@@ -199,7 +199,7 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_W
     ``items`` the ids whose windows occur, as sorted strings.  A document is
     contaminated if at least a twentieth of its words is hit.
 
-    Items travel to the executors in blocks of about 32 million characters,
+    Items travel to the executors in blocks of about 4 million characters,
     whatever the size of the benchmark, and each block is searched in all
     documents.  An item without an id is searched too but not listed.
     """
