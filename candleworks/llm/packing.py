@@ -48,8 +48,8 @@ class WordTokenizer:
     Texts with characters that normalisation may change are encoded whole.
     """
 
-    # A known word takes up to 500 bytes, and workers keep their words from task to task.
-    MOST_WORDS = 250_000
+    # A known word takes up to 500 bytes.
+    MOST_WORDS = 600_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -58,9 +58,10 @@ class WordTokenizer:
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
-        self._clear()
+        self.forget()
 
-    def _clear(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of all known words."""
         self.parts: dict[str, np.ndarray] = {}
         self.words: dict[str, int] = {}
         self.starts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
@@ -90,7 +91,7 @@ class WordTokenizer:
         used = set(chain.from_iterable(split))
         fresh = used.difference(self.words)
         if len(self.words) + len(fresh) > self.MOST_WORDS:
-            self._clear()
+            self.forget()
             fresh = used
         if fresh:
             self._learn(list(fresh))
@@ -252,6 +253,8 @@ def _pack(path: str, window: int, end_id: int):
                 if len(ready) > 256:
                     yield rows(ready)
                     ready = []
+        # Workers outlive their tasks; what runs next may need the memory.
+        encoder.forget()
         for held in _close(levels.rest(), window):
             ready.append((next_id, held))
             next_id += 1
