@@ -3,6 +3,11 @@
 Each stage is a function of (spark, docs, folder) and works on what its
 predecessor kept.  ``run`` writes every stage's result to the shared folder
 and reads it back, so a stage that fails can start again from its input.
+
+Documents need ``doc_id`` (unique integers), ``text``, ``lang`` and ``n_chars``;
+further columns are passed on up to the last stage.  Documents whose text is
+null, empty or without letters go in the first stage.  An empty table gives an
+empty result.
 """
 
 import os
@@ -17,8 +22,8 @@ from candleworks.llm.scratch import stored
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in no language; fill in the language where it is missing.
 
-    If the corpus names no language to learn from, every text with a letter is
-    kept, as of unknown language.
+    A null or empty text is in none.  If the corpus names no language to learn
+    from, every text with a letter is kept, as of unknown language.
     """
     model = language.fit(docs)
     # Only a text without letters has score 0.
@@ -37,25 +42,31 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Texts without words, null ones included, are copies of nothing and stay.
+    """
     groups = near_duplicates.near_duplicate_groups(docs)
     return without(docs, groups.where("doc_id <> component_id"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Benchmark items without text match nothing; documents without text stay.
+    """
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return without(docs, contamination.benchmark_spans(docs, benchmark).where("contaminated"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data and secrets by surrogates."""
+    """Replace personal data and secrets by surrogates; a null text stays null."""
     clean = pii.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the token ids of all documents into training sequences."""
+    """Pack the token ids of all documents into training sequences; a null text counts as empty."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
