@@ -244,9 +244,9 @@ def repeated_spans(
 
     whole = F.array(span(F.lit(0), F.col("windows")))
     found = F.transform(F.col("spans"), lambda s: span(s["start"], s["end"]))
-    own = variants.select(
-        "anchor", "content", "copies", F.col("place.doc_id").alias("least_doc")
-    ).join(judged, ["anchor", "content"], "left")
+    # Written for the same reason as the anchors: one content may have very many copies.
+    own = variants.select("anchor", "content", "copies", F.col("place.doc_id").alias("least_doc"))
+    own = stored(own.join(judged, ["anchor", "content"], "left"), "resolved")
     copied = F.col("doc_id") > F.col("least_doc") if earlier else F.col("copies") > 1
     certain = live.where("uniform")
     if earlier:
