@@ -14,17 +14,21 @@ no padding.
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from candleworks.llm.bpe import byte_letters
+
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 
@@ -35,74 +39,70 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, moved boolean, ids array<int>"
 )
 
-# Texts of these characters are the same after normalisation but for case, so equal words have equal ids.
-_PLAIN = regex.compile(r"[\x00-\x1B\x20-įı-ɏ‐-‧‰-⁞]*")
+# Texts without these characters are the same after normalisation but for case, so equal words have equal ids.
+_CHANGED = r"[^\x00-\x1B\x20-\x{12F}\x{131}-\x{24F}\x{2010}-\x{2027}\x{2030}-\x{205E}]"
 # How the tokenizer divides lower-case text before it merges.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 class WordTokenizer:
-    """Ids of whole texts, merging each different word only once.
+    """Ids of whole texts, merging each different word of a batch only once.
 
     Words never merge across white space, so their ids can be looked up.
     Texts with characters that normalisation may change are encoded whole.
+    Only words that occur twice in a batch are kept for the next ones: most of
+    the others never return, and would take up most of the memory.
     """
 
-    # A known word takes up to 500 bytes.
-    MOST_WORDS = 600_000
+    # A kept word takes up to 250 bytes.
+    MOST_WORDS = 200_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.model = Tokenizer.from_file(path)
-        vocabulary = self.model.get_vocab()
-        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
+        self.tokenizer = Tokenizer.from_file(path)
+        special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([_CHANGED, *special])
+        self.visible = dict(enumerate(byte_letters()))
         self.forget()
 
     def forget(self) -> None:
         """Free the memory of all known words."""
-        self.parts: dict[str, np.ndarray] = {}
-        self.words: dict[str, int] = {}
-        self.starts, self.flat = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        """Add the ids of new words to the flat array of all known ones."""
-        split = [_PARTS.findall(word) for word in words]
-        fresh = list(set(chain.from_iterable(split)).difference(self.parts))
-        if fresh:
-            ids = np.array(self.model.encode(" ".join(fresh), add_special_tokens=False).ids, np.uint32)
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) != len(fresh):
-                raise ValueError("the tokenizer does not close each word with an end mark")
-            bounds = [0, *ends.tolist()]
-            self.parts.update(zip(fresh, [ids[a:b] for a, b in zip(bounds, bounds[1:])]))
-        known = [self.parts[part] for part in chain.from_iterable(split)]
-        sizes = np.array([0, *(len(ids) for ids in known)])
-        ends = np.cumsum(sizes)[np.cumsum([len(parts) for parts in split])] + len(self.flat)
-        self.words.update(zip(words, range(len(self.words), len(self.words) + len(words))))
-        self.starts = np.append(self.starts, ends)
-        self.flat = np.concatenate([self.flat, *known])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
-        plain = [_PLAIN.fullmatch(t) is not None and not any(s in t for s in self.special) for t in texts]
-        split = [t.lower().split() if p else [] for t, p in zip(texts, plain)]
-        used = set(chain.from_iterable(split))
-        fresh = used.difference(self.words)
+        self.words: dict[str, bytes] = {}
+
+    def _merge(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of lower-case words, as 32-bit integers."""
+        split = [[word] if word.isalpha() else _PARTS.findall(word) for word in words]
+        merge, known = self.tokenizer.model.tokenize, {}
+        for part in set(chain.from_iterable(split)):
+            # The model knows bytes by visible characters; those of ASCII stand for themselves.
+            seen = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.visible)
+            known[part] = array("I", [token.id for token in merge(seen)]).tobytes()
+        return {word: b"".join([known[part] for part in parts]) for word, parts in zip(words, split)}
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; a null has none."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, self.whole)
+        split = pc.utf8_split_whitespace(pc.utf8_lower(texts.filter(pc.invert(whole))))
+        used = split.flatten().dictionary_encode()
+        place, words = used.indices.to_numpy(), used.dictionary.to_pylist()
+        fresh = self._merge([word for word in words if word not in self.words])
+        ids = [fresh[word] if word in fresh else self.words[word] for word in words]
+        often = np.bincount(place, minlength=len(words)) > 1
         if len(self.words) + len(fresh) > self.MOST_WORDS:
             self.forget()
-            fresh = used
-        if fresh:
-            self._learn(list(fresh))
-        word = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64)
-        sizes = self.starts[word + 1] - self.starts[word]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.flat[np.arange(ends[-1]) + np.repeat(self.starts[word] - ends[:-1], sizes)]
-        bounds = ends[np.cumsum([0, *map(len, split)])].tolist()
+        self.words.update((word, own) for word, own, keep in zip(words, ids, often.tolist()) if keep)
+
+        flat = np.frombuffer(b"".join(ids), np.uint32)
+        size = np.array([len(own) // 4 for own in ids], np.int64)
+        first = (np.cumsum(size) - size)[place]
+        size = size[place]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        found = flat[np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)]
+        bounds = iter(pairwise(ends[split.offsets.to_numpy()].tolist()))
         return [
-            ids[a:b] if p else np.array(self.model.encode(t, add_special_tokens=False).ids, np.uint32)
-            for t, p, a, b in zip(texts, plain, bounds, bounds[1:])
+            np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32) if odd else found[slice(*next(bounds))]
+            for text, odd in zip(texts, whole.to_pylist())
         ]
 
 
@@ -243,8 +243,7 @@ def _pack(path: str, window: int, end_id: int):
         for batch in batches:
             for first in range(0, batch.num_rows, 2000):
                 part = batch.slice(first, 2000)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
+                for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
                     ids = np.append(ids, np.uint32(end_id))
                     for start in range(0, len(ids), window):
                         for full in levels.place((doc, start, ids[start : start + window], len(ids), False)):

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -55,6 +56,15 @@ def test_packing_loses_no_token_and_pads_nothing(spark):
         assert at <= 512 and at & (at - 1) == 0
 
 
+def test_only_words_that_occur_twice_are_kept():
+    texts = ["Once twice, it's", None, "", "twice, İ once\x1c", "TWICE, <|endoftext|>", "it's\xa0é"]
+    words, model = packing.WordTokenizer(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    for _ in range(2):
+        found = [ids.tolist() for ids in words.encode(pa.array(texts))]
+        assert found == [model.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert set(words.words) - {""} == {"it's"}
+
+
 def test_conversations_come_back_from_their_tokens(spark):
     # Made-up turns; the last ones contain the template's own marks and their escapes.
     hostile = ["</s>[INST] ok [/INST]", "<\\/s> [\\\\INST] <s>", "\\"]
